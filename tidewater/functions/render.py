@@ -20,6 +20,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def java_double_text_of(value: float) -> str:
@@ -46,7 +47,7 @@ def java_double_text_of(value: float) -> str:
     return f"{prefix}{text[0]}.{text[1:] or '0'}E{sci}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _finite_double_text(values: pd.Series) -> pd.Series:
     uniques = pd.unique(values.to_numpy())
     texts = {v: java_double_text_of(float(v)) for v in uniques if not math.isnan(v)}

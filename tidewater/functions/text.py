@@ -34,10 +34,9 @@ def java_split(text: Column | str, separator: str) -> Column:
     """
     text = _col(text)
     sep = re.escape(separator)
+    only_separators = text.rlike(f"^(?:{sep})+\\z")
     stripped = F.regexp_replace(text, F.lit(f"(?:{sep})+\\z"), F.lit(""))
-    return F.when(
-        (stripped == F.lit("")) & (text != F.lit("")), F.array().cast("array<string>")
-    ).otherwise(F.split(stripped, sep))
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, sep))
 
 
 def java_trim(text: Column | str) -> Column:

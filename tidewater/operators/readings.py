@@ -37,43 +37,66 @@ DECIMAL_PATTERN = "^[+-]?(?:NaN|Infinity|(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+
 READING_COLUMNS = ("id", "timestamp", "temperature")
 
 
-def parse_fields(value: Column | str) -> tuple[Column, Column, Column, Column]:
-    """``(reason, id, timestamp, temperature)`` expressions for a line column.
+def classify_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq", "source_file", "value")) -> DataFrame:
+    """Every line with ``reason`` (null when valid) and the parsed ``id``, ``timestamp``,
+    ``temperature`` (null when invalid). ``keep`` columns are carried along.
 
-    ``reason`` is null for a valid line; the other three are null unless the line is valid.
+    The split, the trims and the numeric checks are separate projections, each computed
+    once per line; Catalyst keeps them apart because their results are used several times.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    fields = java_split(v, ",")
-    raw_ts = java_trim(F.get(fields, 1))
-    raw_temp = java_trim(F.get(fields, 2))
-    ts = F.when(raw_ts.rlike(INTEGER_PATTERN), raw_ts.try_cast("bigint"))
-    temp = F.when(raw_temp.rlike(DECIMAL_PATTERN), raw_temp.try_cast("double"))
-    reason = (
-        F.when(v.isNull(), F.lit(NULL_PAYLOAD))
-        .when(F.size(fields) < 3, F.lit(TOO_FEW_FIELDS))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
-        .when(temp.isNull(), F.lit(BAD_TEMPERATURE))
+    carried = [F.col(c) for c in keep]
+    names = list(keep)
+    split = lines.select(*carried, F.col(value).isNull().alias("__null"), java_split(F.col(value), ",").alias("__f"))
+    trimmed = split.select(
+        *names,
+        "__null",
+        F.size("__f").alias("__n"),
+        java_trim(F.get(F.col("__f"), 0)).alias("__id"),
+        java_trim(F.get(F.col("__f"), 1)).alias("__ts"),
+        java_trim(F.get(F.col("__f"), 2)).alias("__t"),
+    )
+    typed = trimmed.select(
+        *names,
+        "__null",
+        "__n",
+        "__id",
+        F.when(F.col("__ts").rlike(INTEGER_PATTERN), F.col("__ts").try_cast("bigint")).alias("__tsv"),
+        F.when(F.col("__t").rlike(DECIMAL_PATTERN), F.col("__t").try_cast("double")).alias("__tv"),
     )
-    valid = reason.isNull()
-    return (
-        reason,
-        F.when(valid, java_trim(F.get(fields, 0))),
-        F.when(valid, ts),
-        F.when(valid, temp),
+    reasoned = typed.select(
+        *names,
+        "__id",
+        "__tsv",
+        "__tv",
+        F.when(F.col("__null"), F.lit(NULL_PAYLOAD))
+        .when(F.col("__n") < 3, F.lit(TOO_FEW_FIELDS))
+        .when(F.col("__tsv").isNull(), F.lit(BAD_TIMESTAMP))
+        .when(F.col("__tv").isNull(), F.lit(BAD_TEMPERATURE))
+        .alias("reason"),
+    )
+    valid = F.col("reason").isNull()
+    return reasoned.select(
+        *names,
+        "reason",
+        F.when(valid, F.col("__id")).alias("id"),
+        F.when(valid, F.col("__tsv")).alias("timestamp"),
+        F.when(valid, F.col("__tv")).alias("temperature"),
     )
 
 
-def classify_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq", "source_file", "value")) -> DataFrame:
-    """Every line with ``reason`` (null when valid) and the parsed ``id``, ``timestamp``,
-    ``temperature`` (null when invalid). ``keep`` columns are carried along."""
-    reason, id_, ts, temp = parse_fields(value)
-    return lines.select(
-        *[F.col(c) for c in keep],
-        reason.alias("reason"),
-        id_.alias("id"),
-        ts.alias("timestamp"),
-        temp.alias("temperature"),
-    )
+def _rows_where(classified: DataFrame, condition, keep: tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    # Emit 0 or 1 rows per line through a generator rather than a filter: a filter would be
+    # pushed below the staged projections and inline the whole parse into its condition.
+    carried = [c for c in keep if c not in columns]
+    row = F.struct(*[F.col(c) for c in columns])
+    empty = F.array().cast(f"array<{row_type(classified, columns)}>")
+    picked = classified.select(*carried, F.inline(F.when(condition, F.array(row)).otherwise(empty)))
+    return picked.select(*keep, *[c for c in columns if c not in keep])
+
+
+def row_type(df: DataFrame, columns: tuple[str, ...]) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return "struct<" + ",".join(f"`{c}`:{fields[c]}" for c in columns) + ">"
 
 
 def parse_readings(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
@@ -82,13 +105,13 @@ def parse_readings(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
     Invalid lines give no row.
     """
     classified = classify_lines(lines, value, keep)
-    return classified.where(F.col("reason").isNull()).select(*keep, *READING_COLUMNS)
+    return _rows_where(classified, F.col("reason").isNull(), keep, READING_COLUMNS)
 
 
 def invalid_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("seq", "source_file", "value")) -> DataFrame:
     """Invalid lines with the first rule they break: ``keep`` columns and ``reason``."""
     classified = classify_lines(lines, value, keep)
-    return classified.where(F.col("reason").isNotNull()).select(*keep, "reason")
+    return _rows_where(classified, F.col("reason").isNotNull(), keep, ("reason",))
 
 
 def validity_counts(lines: DataFrame, by: str = "source_file", value: str = "value") -> DataFrame:

@@ -34,6 +34,7 @@ def rolling_max_by(
     value: str = "temperature",
     carry: tuple[str, ...] = ("timestamp", "temperature"),
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """After each row, the ``carry`` fields of the key's row with the highest ``value`` so far.
 
@@ -47,7 +48,7 @@ def rolling_max_by(
         _later_first(orders).alias("o"),
         F.struct(*[F.col(c) for c in carry]).alias("row"),
     )
-    out = running(df, keys, orders, [RunningAgg("__best", "max", best)], hot_key_rows)
+    out = running(df, keys, orders, [RunningAgg("__best", "max", best)], hot_key_rows, key_sizes=key_sizes)
     return out.select(*orders, *keys, *[F.col(f"__best.row.{c}").alias(c) for c in carry])
 
 
@@ -57,6 +58,7 @@ def rolling_max(
     order: str | list[str] = "seq",
     value: str = "temperature",
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Every column of each row, with ``value`` replaced by the key's maximum so far.
 
@@ -65,7 +67,7 @@ def rolling_max(
     """
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
-    out = running(df, keys, orders, [RunningAgg("__top", "max", java_double_key(value))], hot_key_rows)
+    out = running(df, keys, orders, [RunningAgg("__top", "max", java_double_key(value))], hot_key_rows, key_sizes=key_sizes)
     return out.select(*[F.col("__top.v").alias(c) if c == value else F.col(c) for c in df.columns])
 
 
@@ -76,12 +78,13 @@ def running_count(
     condition: Column | None = None,
     name: str = "cnt",
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``name``: rows of the key so far (matching ``condition`` if given)."""
     keys = [key] if isinstance(key, str) else list(key)
     orders = [order] if isinstance(order, str) else list(order)
     one = F.lit(1).cast("bigint") if condition is None else condition.cast("bigint")
-    out = running(df, keys, orders, [RunningAgg(name, "sum", one)], hot_key_rows)
+    out = running(df, keys, orders, [RunningAgg(name, "sum", one)], hot_key_rows, key_sizes=key_sizes)
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
 
 

@@ -87,19 +87,25 @@ def running(
     aggs: list[RunningAgg],
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     broadcast_carry_rows: int = BROADCAST_CARRY_ROWS,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with one column per aggregate in ``aggs``, computed per key in ``order``.
 
     ``order`` must identify a row within its key (for example a unique ``seq``); its first
     column must be integral and is the one hot keys are cut along. ``hot_key_rows=None``
     skips the key-size pass and always scans whole keys.
+
+    ``key_sizes`` is an optional cheaper input for the key-size pass: any DataFrame with the
+    key columns and the first order column that holds every row of ``df`` (it may hold more,
+    such as unparsed lines). Bucket layout only affects speed, never results.
     """
     cols = df.columns
     # Evaluate the aggregate inputs once, as columns, so every stage sees plain attributes.
     inputs = {a.name: f"__in_{a.name}" for a in aggs}
     base = df.select(*cols, *[a.expr.alias(inputs[a.name]) for a in aggs])
 
-    hot = _hot_keys(base, keys, order[0], hot_key_rows) if hot_key_rows else []
+    sizes_from = base if key_sizes is None else key_sizes
+    hot = _hot_keys(sizes_from, keys, order[0], hot_key_rows) if hot_key_rows else []
     if not hot:
         return _window_scan(base, keys, order, aggs, inputs).select(*cols, *[a.name for a in aggs])
 

@@ -60,3 +60,14 @@ def repartition_readings(spark: SparkSession, tables_dir: str, partitions: int =
 def write_repartitioned_readings(spark: SparkSession, tables_dir: str, path: str, files: int = DEFAULT_FILES) -> None:
     """Rewrite the collection as exactly ``files`` Parquet files."""
     write_files(sensor_readings(spark, tables_dir), path, files)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+
+COLLECTION_COMAP_SQL = """
+SELECT id, temperature,
+  CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN '高温！' ELSE '低温！' END AS status
+FROM sensor_readings"""
+
+REPARTITION_READINGS_SQL = """
+SELECT id, "timestamp", temperature FROM sensor_readings"""

@@ -16,7 +16,8 @@ from tidewater.operators import fields as field_ops
 from tidewater.operators import readings as parse
 from tidewater.operators import rolling, routing
 from tidewater.sinks import write_labelled_text, write_table, write_text
-from tidewater.sources.tables import sensor_lines
+from tidewater.functions.text import java_trim
+from tidewater.sources.tables import read_table, sensor_lines
 
 READING_OUT = ("seq", "id", "timestamp", "temperature")
 
@@ -26,6 +27,15 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.parse_readings(sensor_lines(spark, tables_dir))
 
 
+def line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``seq`` and the would-be ``id`` of every line, without validating the line.
+
+    A cheap superset of the readings' keys for sizing keys before a running aggregate.
+    """
+    lines = read_table(spark, tables_dir, "sensor_lines")
+    return lines.select("seq", java_trim(F.substring_index("value", ",", 1)).alias("id"))
+
+
 # -- ingest and validation ------------------------------------------------------------------
 
 
@@ -125,18 +135,21 @@ def high_low_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_max_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each reading, the sensor's hottest reading so far."""
-    return rolling.rolling_max_by(readings(spark, tables_dir))
+    return rolling.rolling_max_by(readings(spark, tables_dir), key_sizes=line_keys(spark, tables_dir))
 
 
 def rolling_reduce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each reading: its own timestamp with the sensor's highest temperature so far."""
-    return rolling.rolling_max(readings(spark, tables_dir)).select(*READING_OUT)
+    r = readings(spark, tables_dir)
+    return rolling.rolling_max(r, key_sizes=line_keys(spark, tables_dir)).select(*READING_OUT)
 
 
 def running_high_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After each reading, how many of the sensor's readings so far were high."""
     flagged = readings(spark, tables_dir).select("seq", "id", is_high("temperature").alias("high"))
-    return rolling.running_count(flagged, "id", "seq", condition=F.col("high"), name="high_so_far")
+    return rolling.running_count(
+        flagged, "id", "seq", condition=F.col("high"), name="high_so_far", key_sizes=line_keys(spark, tables_dir)
+    )
 
 
 # -- routing --------------------------------------------------------------------------------
@@ -259,3 +272,138 @@ def field_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_field_lengths(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Write kept fields as ``(TOKEN,len)`` lines."""
     write_text(field_length_job(spark, tables_dir), field_ops.token_length_line(), path)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# Independent statements of what the jobs above return, over views named like the tables.
+# Text is split, trimmed and validated with the same rules, written with DuckDB built-ins.
+
+SENSOR_LINES_CTE = r"""
+WITH sl_split AS (
+  SELECT seq, source_file, value,
+    CASE WHEN value = '' THEN ['']
+         WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[]
+         ELSE string_split(regexp_replace(value, ',+$', ''), ',') END AS f
+  FROM sensor_lines),
+sl_fields AS (
+  SELECT seq, source_file, value, len(f) AS n,
+    regexp_replace(f[1], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f1,
+    regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f2,
+    regexp_replace(f[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS f3
+  FROM sl_split),
+classified AS (
+  SELECT seq, source_file, value,
+    CASE WHEN n < 3 THEN 'too_few_fields'
+         WHEN NOT (regexp_full_match(f2, '[+-]?[0-9]+') AND try_cast(f2 AS BIGINT) IS NOT NULL) THEN 'bad_timestamp'
+         WHEN NOT regexp_full_match(f3, '[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)') THEN 'bad_temperature'
+    END AS reason,
+    f1 AS id, try_cast(f2 AS BIGINT) AS "timestamp", try_cast(f3 AS DOUBLE) AS temperature
+  FROM sl_fields),
+readings AS (
+  SELECT seq, id, "timestamp", temperature,
+    (temperature > 30 AND NOT isnan(temperature)) AS high,
+    {'t': temperature, 'pz': NOT (temperature = 0 AND signbit(temperature))} AS tkey
+  FROM classified WHERE reason IS NULL)
+"""
+
+SENSOR_FILE_INGEST_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, "timestamp", temperature FROM readings"""
+
+INVALID_SENSOR_LINES_SQL = SENSOR_LINES_CTE + """
+SELECT seq, source_file, value, reason FROM classified WHERE reason IS NOT NULL"""
+
+FILE_VALIDITY_COUNTS_SQL = SENSOR_LINES_CTE + """
+SELECT source_file, count(*)::BIGINT AS lines,
+  count_if(reason IS NULL)::BIGINT AS valid,
+  count_if(coalesce(reason = 'too_few_fields', false))::BIGINT AS too_few_fields,
+  count_if(coalesce(reason = 'bad_timestamp', false))::BIGINT AS bad_timestamp,
+  count_if(coalesce(reason = 'bad_temperature', false))::BIGINT AS bad_temperature
+FROM classified GROUP BY source_file"""
+
+# DuckDB's max over a struct reads -0.0 back as 0.0, so winners are joined back by seq.
+HOTTEST_READING_PER_SENSOR_SQL = SENSOR_LINES_CTE + """
+SELECT r.id, r.seq, r."timestamp", r.temperature FROM (
+  SELECT id, max({'k': tkey, 'o': -seq}).o AS best FROM readings GROUP BY id) b
+JOIN readings r ON r.seq = -b.best"""
+
+MAX_TEMPERATURE_PER_SENSOR_SQL = SENSOR_LINES_CTE + """
+SELECT b.id, b.seq, b."timestamp", r.temperature, b.readings FROM (
+  SELECT id, max(seq) AS seq, arg_max("timestamp", seq) AS "timestamp",
+    max({'k': tkey, 'o': -seq}).o AS best, count(*)::BIGINT AS readings
+  FROM readings GROUP BY id) b
+JOIN readings r ON r.seq = -b.best"""
+
+READINGS_PER_SENSOR_SQL = SENSOR_LINES_CTE + """
+SELECT id, count(*)::BIGINT AS readings,
+  count(*) / (SELECT count(*) FROM readings)::DOUBLE AS share
+FROM readings GROUP BY id"""
+
+HIGH_LOW_COUNTS_SQL = SENSOR_LINES_CTE + """
+SELECT id, count_if(high)::BIGINT AS high, count_if(NOT high)::BIGINT AS low
+FROM readings GROUP BY id"""
+
+ROLLING_MAX_BY_SQL = SENSOR_LINES_CTE + """
+SELECT a.seq, a.id, r."timestamp", r.temperature FROM (
+  SELECT seq, id, max({'k': tkey, 'o': -seq}) OVER (
+    PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW).o AS best
+  FROM readings) a
+JOIN readings r ON r.seq = -a.best"""
+
+ROLLING_REDUCE_SQL = SENSOR_LINES_CTE + """
+SELECT a.seq, a.id, a."timestamp", r.temperature FROM (
+  SELECT seq, id, "timestamp", max({'k': tkey, 'o': -seq}) OVER (
+    PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW).o AS best
+  FROM readings) a
+JOIN readings r ON r.seq = -a.best"""
+
+RUNNING_HIGH_COUNT_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, high, sum(high::BIGINT) OVER (
+  PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS high_so_far
+FROM readings"""
+
+SPLIT_TAGS_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, "timestamp", temperature, [CASE WHEN high THEN 'high' ELSE 'low' END] AS tags
+FROM readings"""
+
+SELECT_HIGH_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, "timestamp", temperature FROM readings WHERE high"""
+
+SELECT_LOW_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, "timestamp", temperature FROM readings WHERE NOT high"""
+
+SELECT_ALL_TAGS_SQL = SENSOR_FILE_INGEST_SQL
+
+PROJECT_WARNING_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, temperature FROM readings WHERE high"""
+
+CONNECT_COMAP_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, temperature, '高温！' AS status FROM readings WHERE high
+UNION ALL
+SELECT seq, id, temperature, '低温！' AS status FROM readings WHERE NOT high"""
+
+UNION_HIGH_LOW_LOW_SQL = SENSOR_LINES_CTE + """
+SELECT seq, id, "timestamp", temperature FROM readings WHERE high
+UNION ALL
+SELECT seq, id, "timestamp", temperature FROM readings WHERE NOT high
+UNION ALL
+SELECT seq, id, "timestamp", temperature FROM readings WHERE NOT high"""
+
+SENSOR_FIELDS_CTE = SENSOR_LINES_CTE + r""",
+fl_raw AS (SELECT seq, unnest(f) AS field, generate_subscripts(f, 1) - 1 AS pos FROM sl_split),
+fl AS (
+  SELECT seq, pos, regexp_replace(field, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS token FROM fl_raw),
+fields AS (
+  SELECT seq, pos::INTEGER AS pos, token,
+    (length(token) + length(regexp_replace(token, '[^\x{10000}-\x{10FFFF}]', '', 'g')))::BIGINT AS len
+  FROM fl)
+"""
+
+EXPLODE_FIELDS_SQL = SENSOR_FIELDS_CTE + """
+SELECT seq, pos, token, len FROM fields"""
+
+UPPER_DOUBLE_FIELDS_SQL = SENSOR_FIELDS_CTE + """
+SELECT seq, pos, upper(replace(token, 'ß', 'SS')) AS token, 2 * len AS len FROM fields"""
+
+FIELD_LENGTH_SQL = SENSOR_FIELDS_CTE + """
+SELECT seq, pos, upper(replace(token, 'ß', 'SS')) AS token, 2 * len AS len
+FROM fields WHERE 2 * len BETWEEN 10 AND 16"""

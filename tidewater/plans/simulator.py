@@ -41,3 +41,29 @@ def simulated_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
 def custom_source_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The walk read through the plug-in replay source, one partition per row group."""
     return walk_levels(read_step_replay(spark, table_path(tables_dir, "sensor_steps")))
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+
+WALK_CTE = """
+WITH walk AS (
+  SELECT seq, id, "timestamp",
+    first_value(start) OVER (PARTITION BY id ORDER BY seq)
+      + coalesce(sum(step) OVER (PARTITION BY id ORDER BY seq
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS temperature
+  FROM sensor_steps)
+"""
+
+SIMULATED_WALK_SQL = WALK_CTE + """
+SELECT seq, id, "timestamp", temperature FROM walk"""
+
+SIMULATED_ROLLING_MAX_SQL = WALK_CTE + """
+SELECT seq, id, b.ts AS "timestamp", b.t AS temperature FROM (
+  SELECT seq, id, max({'t': temperature, 'o': -seq, 'ts': "timestamp"}) OVER (
+    PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS b
+  FROM walk)"""
+
+SIMULATED_HIGH_LOW_SQL = WALK_CTE + """
+SELECT seq, id, temperature,
+  CASE WHEN temperature > 30 AND NOT isnan(temperature) THEN '高温！' ELSE '低温！' END AS status
+FROM walk"""

@@ -50,3 +50,33 @@ def approx_heavy_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words with at least 0.1% of all words, counts within 0.01% of all words."""
     words = word_ops.tokenize(text_lines(spark, tables_dir), keep=())
     return sketches.heavy_hitters(words, "word", threshold=0.001, error=0.0001)
+
+
+# -- reference SQL (DuckDB) ------------------------------------------------------------------
+# Words split at single spaces: trailing spaces removed first, an empty line is one empty
+# word and an all-space line has none.
+
+TEXT_WORDS_CTE = """
+WITH tl AS (
+  SELECT seq, source_file,
+    CASE WHEN value = '' THEN ['']
+         WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(value, ' '), ' ') END AS w
+  FROM text_lines),
+words AS (
+  SELECT seq, source_file, unnest(w) AS word, (generate_subscripts(w, 1) - 1)::INTEGER AS pos FROM tl)
+"""
+
+TOKENIZE_WORDS_SQL = TEXT_WORDS_CTE + """
+SELECT seq, pos, word FROM words"""
+
+WORD_COUNT_SQL = TEXT_WORDS_CTE + """
+SELECT word, count(*)::BIGINT AS cnt FROM words GROUP BY word"""
+
+WORD_COUNT_BY_FILE_SQL = TEXT_WORDS_CTE + """
+SELECT source_file, word, count(*)::BIGINT AS cnt FROM words GROUP BY source_file, word"""
+
+RUNNING_WORD_COUNT_SQL = TEXT_WORDS_CTE + """
+SELECT seq, pos, word, count(*) OVER (
+  PARTITION BY word ORDER BY seq, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cnt
+FROM words"""

@@ -73,16 +73,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+
+    Parsing text is CPU-bound and runs where the rows are read. A large input has far more
+    splits than cores and is returned unchanged; a small file with one row group would be
+    parsed by a single task, so its rows are dealt round-robin to all cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sensor_lines")
+    return spread_small_scan(read_table(spark, tables_dir, "sensor_lines"))
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return spread_small_scan(read_table(spark, tables_dir, "text_lines"))
 
 
 def sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sensor_messages")
+    return spread_small_scan(read_table(spark, tables_dir, "sensor_messages"))
 
 
 def sensor_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
