@@ -4,7 +4,7 @@ A reading prints as ``SensorReading{id='x', timestamp=1, temperature=2.0}``, a p
 triple as ``(a,b)`` / ``(a,b,c)``, and a labelled record as ``label> line``.
 
 Doubles print in Java's ``Double.toString`` form: the shortest decimal that reads back to
-the same double, ``.0`` on whole numbers, plain notation for magnitudes in [1e-3, 1e7) and
+the same double (with one digit, the closest two-digit one), ``.0`` on whole numbers, plain notation for magnitudes in [1e-3, 1e7) and
 computerised scientific notation (``1.0E7``, ``1.5E-4``) outside it, and ``NaN``,
 ``Infinity``, ``-Infinity``, ``-0.0``. Spark's own ``cast(double as string)`` uses the JVM's
 ``Double.toString``, which on Java 17 is not always shortest (``1e23`` prints as
@@ -34,6 +34,14 @@ def java_double_text_of(value: float) -> str:
     sign, digits, exponent = Decimal(repr(value)).as_tuple()
     text = "".join(map(str, digits)).rstrip("0")
     exponent += len(digits) - len(text)
+    if len(text) == 1:
+        # With one shortest digit, Java picks the two-digit decimal closest to the value
+        # among those that read back to it (4.9E-324 rather than 5.0E-324).
+        two = f"{abs(value):.1e}"
+        if float(two) == abs(value):
+            _, digits2, exponent2 = Decimal(two).as_tuple()
+            text = "".join(map(str, digits2)).rstrip("0")
+            exponent = exponent2 + len(digits2) - len(text)
     # value = 0.<text> * 10 ** (point) with point = position of the decimal point
     sci = len(text) + exponent - 1
     prefix = "-" if sign else ""

@@ -1,8 +1,8 @@
 """Operators that take caller-supplied functions.
 
 Every operator accepts a ``Column`` expression first, which stays on the JVM. A Python
-callable is the fallback and runs on executors in Arrow batches (``mapInPandas`` or a
-pandas UDF), never on the driver:
+callable is the fallback and runs on executors in Arrow record batches (``mapInArrow``),
+never on the driver:
 
 * :func:`map_rows`       one row in, one row out
 * :func:`flat_map_rows`  one row in, any number out
@@ -20,32 +20,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 RowFn = Callable[[dict], Any]
 
 
-def _rows_of(pdf: pd.DataFrame) -> Iterator[dict]:
-    cols = list(pdf.columns)
-    for values in zip(*(pdf[c].tolist() for c in cols)):
-        yield dict(zip(cols, values))
+def _as_struct(schema: T.StructType | str) -> T.StructType:
+    if isinstance(schema, T.StructType):
+        return schema
+    return T._parse_datatype_string(schema)
 
 
-def _frame(rows: list, schema: T.StructType) -> pd.DataFrame:
+def _batch(rows: list, schema: T.StructType) -> pa.RecordBatch:
     names = schema.fieldNames()
-    if not rows:
-        return pd.DataFrame({n: pd.Series(dtype="object") for n in names})
     records = [r if isinstance(r, dict) else dict(zip(names, r)) for r in rows]
-    return pd.DataFrame.from_records(records, columns=names)
+    return pa.RecordBatch.from_pylist(records, schema=to_arrow_schema(schema))
 
 
-def _as_struct(schema: T.StructType | str) -> T.StructType:
-    if isinstance(schema, T.StructType):
-        return schema
-    return T._parse_datatype_string(schema)
+# Rows cross to Python as Arrow record batches and back, which keeps NaN and null apart.
 
 
 def map_rows(df: DataFrame, fn: RowFn | dict[str, Column], schema: T.StructType | str | None = None) -> DataFrame:
@@ -58,11 +54,11 @@ def map_rows(df: DataFrame, fn: RowFn | dict[str, Column], schema: T.StructType
         return df.select(*[c.alias(name) for name, c in fn.items()])
     struct = _as_struct(schema)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            yield _frame([fn(row) for row in _rows_of(pdf)], struct)
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([fn(row) for row in batch.to_pylist()], struct)
 
-    return df.mapInPandas(apply, struct)
+    return df.mapInArrow(apply, struct)
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable] | Column, schema: T.StructType | str | None = None, name: str = "item") -> DataFrame:
@@ -75,28 +71,27 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable] | Column, schema
         return df.select(*df.columns, F.explode(fn).alias(name))
     struct = _as_struct(schema)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             out: list = []
-            for row in _rows_of(pdf):
+            for row in batch.to_pylist():
                 out.extend(fn(row))
-            yield _frame(out, struct)
+            yield _batch(out, struct)
 
-    return df.mapInPandas(apply, struct)
+    return df.mapInArrow(apply, struct)
 
 
 def filter_rows(df: DataFrame, predicate: Column | Callable[[dict], bool]) -> DataFrame:
     """Keep rows where ``predicate`` is true (a boolean ``Column`` or a Python callable)."""
     if isinstance(predicate, Column):
         return df.where(predicate)
-    schema = df.schema
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            keep = [bool(predicate(row)) for row in _rows_of(pdf)]
-            yield pdf[pd.Series(keep, index=pdf.index, dtype=bool)] if len(pdf) else pdf
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = pa.array([bool(predicate(row)) for row in batch.to_pylist()], type=pa.bool_())
+            yield batch.filter(keep)
 
-    return df.mapInPandas(apply, schema)
+    return df.mapInArrow(apply, df.schema)
 
 
 def tag_rows(df: DataFrame, tagger: Column | Callable[[dict], Iterable[str]], name: str = "tags") -> DataFrame:
@@ -105,12 +100,12 @@ def tag_rows(df: DataFrame, tagger: Column | Callable[[dict], Iterable[str]], na
         return df.withColumn(name, tagger)
     schema = T.StructType([*df.schema.fields, T.StructField(name, T.ArrayType(T.StringType()))])
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            tags = [list(tagger(row)) for row in _rows_of(pdf)]
-            yield pdf.assign(**{name: pd.Series(tags, index=pdf.index, dtype="object")})
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = pa.array([list(tagger(row)) for row in batch.to_pylist()], type=pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, tags], names=[*batch.schema.names, name])
 
-    return df.mapInPandas(apply, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def fold_by_key(
@@ -125,7 +120,7 @@ def fold_by_key(
     ``acc = fn(acc, row)``; every row emits the accumulator as a dict matching ``schema``.
 
     Rows are hash-partitioned by key and sorted within partitions, then streamed through
-    ``mapInPandas`` keeping only the current key's accumulator.
+    ``mapInArrow`` keeping only the current key's accumulator.
     """
     orders = [order] if isinstance(order, str) else list(order)
     struct = _as_struct(schema)
@@ -133,19 +128,19 @@ def fold_by_key(
     parts = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
     sorted_parts = parts.sortWithinPartitions(key, *orders)
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_key: Any = object()
         acc: dict | None = None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for row in _rows_of(pdf):
+            for row in batch.to_pylist():
                 k = row[key]
-                if k != current_key or acc is None:
+                if acc is None or k != current_key:
                     current_key = k
                     acc = {n: row.get(n) for n in names}
                 else:
                     acc = fn(acc, row)
                 out.append({n: acc.get(n) for n in names})
-            yield _frame(out, struct)
+            yield _batch(out, struct)
 
-    return sorted_parts.mapInPandas(apply, struct)
+    return sorted_parts.mapInArrow(apply, struct)
