@@ -85,13 +85,16 @@ def test_java_double_text_reads_back_and_is_shortest(value):
     assert float(text) == value
     if value != 0:
         mantissa = text.split("E")[0].lstrip("-").replace(".", "").strip("0")
-        assert len(mantissa) <= len(repr(abs(value)).split("e")[0].replace(".", "").strip("0"))
+        shortest = repr(abs(value)).split("e")[0].replace(".", "").strip("0")
+        # Java may use two digits where one would do, when two are closer to the value.
+        assert len(mantissa) <= max(2, len(shortest))
 
 
 def test_java_double_text_column_handles_specials_and_null(spark):
-    rows = [(35.8,), (float("nan"),), (float("inf"),), (float("-inf"),), (-0.0,), (None,), (1e23,)]
-    out = [r["t"] for r in spark.createDataFrame(rows, "v double").select(java_double_text("v").alias("t")).collect()]
-    assert out == ["35.8", "NaN", "Infinity", "-Infinity", "-0.0", "null", "1.0E23"]
+    rows = [(35.8,), (float("nan"),), (float("inf"),), (float("-inf"),), (-0.0,), (None,), (1e23,), (0.0,), (-0.0,)]
+    df = spark.createDataFrame(rows, "v double").coalesce(1)
+    out = [r["t"] for r in df.select(java_double_text("v").alias("t")).collect()]
+    assert out == ["35.8", "NaN", "Infinity", "-Infinity", "-0.0", "null", "1.0E23", "0.0", "-0.0"]
 
 
 def _per_byte(data: bytes) -> str:

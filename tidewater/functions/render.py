@@ -22,6 +22,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.functions.order import not_negative_zero
+
 
 def java_double_text_of(value: float) -> str:
     """Java ``Double.toString`` of a finite or special double, using shortest digits."""
@@ -57,6 +59,7 @@ def java_double_text_of(value: float) -> str:
 
 @F.pandas_udf(T.StringType())
 def _finite_double_text(values: pd.Series) -> pd.Series:
+    # Only finite non-zero values reach here: unique() and dict keys treat -0.0 as 0.0.
     uniques = pd.unique(values.to_numpy())
     texts = {v: java_double_text_of(float(v)) for v in uniques if not math.isnan(v)}
     return values.map(texts)
@@ -70,6 +73,7 @@ def java_double_text(value: Column | str) -> Column:
         .when(F.isnan(v), F.lit("NaN"))
         .when(v == F.lit(float("inf")), F.lit("Infinity"))
         .when(v == F.lit(float("-inf")), F.lit("-Infinity"))
+        .when(v == F.lit(0.0), F.when(not_negative_zero(v), F.lit("0.0")).otherwise(F.lit("-0.0")))
         .otherwise(_finite_double_text(v))
     )
 
