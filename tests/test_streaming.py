@@ -215,3 +215,45 @@ def test_stateless_field_stream_keeps_plan_free_of_state(spark, scratch):
     out = f"{scratch}/out"
     run(stream, out, f"{scratch}/cp")
     assert spark.read.parquet(out).where(F.col("len").between(10, 16)).count() == spark.read.parquet(out).count()
+
+
+def test_batched_rolling_streams_equal_batch_and_survive_restart(spark, scratch):
+    rows = lines_rows(EDGE_LINES)
+    folder = f"{scratch}/in"
+    stage(spark, rows[:4], LINES_SCHEMA, folder, [2])
+    want_lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    readings = sensor.parse.parse_readings(want_lines)
+    for name, start, want in [
+        ("max_by", jobs.rolling_max_by_batches, rolling.rolling_max_by(readings)),
+        ("reduce", jobs.rolling_reduce_batches, rolling.rolling_max(readings)),
+    ]:
+        out, state, cp = f"{scratch}/{name}_out", f"{scratch}/{name}_state", f"{scratch}/{name}_cp"
+        start(read_lines(spark, folder), out, state, cp).awaitTermination()
+        if name == "max_by":
+            # A later file arrives after the first run; the restart continues from the state table.
+            spark.createDataFrame(rows[4:], LINES_SCHEMA).coalesce(1).write.parquet(f"{folder}/part900")
+            start(read_lines(spark, folder), out, state, cp).awaitTermination()
+        else:
+            start(read_lines(spark, folder), out, state, cp).awaitTermination()
+        got = sinks.read_batches(spark, out).select(*want.columns)
+        assert bag(got) == bag(want), name
+
+
+def test_batched_word_count_and_walk(spark, scratch):
+    values = ["hello world", "hello flink", "", "  ", "hello  you", "you"]
+    rows = lines_rows(values)
+    stage(spark, rows, LINES_SCHEMA, f"{scratch}/in", [1, 3])
+    out = f"{scratch}/words"
+    jobs.running_word_count_batches(read_lines(spark, f"{scratch}/in"), out, f"{scratch}/ws", f"{scratch}/wc").awaitTermination()
+    want = word_ops.running_word_count(word_ops.tokenize(spark.createDataFrame(rows, LINES_SCHEMA)))
+    assert bag(sinks.read_batches(spark, out).select(*want.columns)) == bag(want)
+
+    steps = [(i, f"s{i % 2}", 1000 + i, 60.0 + (i % 2), float(i) / 3) for i in range(12)]
+    schema = "seq bigint, id string, timestamp bigint, start double, step double"
+    stage(spark, steps, schema, f"{scratch}/steps", [3, 7])
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/steps")
+    out2 = f"{scratch}/walk"
+    jobs.simulated_walk_batches(stream, out2, f"{scratch}/ss", f"{scratch}/sc").awaitTermination()
+    want2 = {r["seq"]: r["temperature"] for r in rolling.running_level(spark.createDataFrame(steps, schema)).collect()}
+    got2 = {r["seq"]: r["temperature"] for r in sinks.read_batches(spark, out2).collect()}
+    assert set(got2) == set(want2) and all(math.isclose(got2[k], want2[k], rel_tol=1e-9) for k in want2)

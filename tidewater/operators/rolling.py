@@ -11,15 +11,50 @@ Each operator answers, for every row ``r``, a question about the rows of the sam
 Values order like Java's ``Double.compareTo``: NaN above every number, ``0.0`` above
 ``-0.0``. Timestamps never decide anything. All operators run through
 :func:`tidewater.operators.scan.running`, which spreads hot keys over many tasks.
+
+Each operator is a :class:`Rolling` spec (keys, order, aggregates, final projection), so a
+stream can apply the same spec batch by batch, carrying :func:`scan.totals` between them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.order import java_double_key
-from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS, RunningAgg, running
+from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS, RunningAgg, running, totals
+
+
+@dataclass(frozen=True)
+class Rolling:
+    """A rolling aggregate: running ``aggs`` per ``keys`` in ``order``, then ``finish``."""
+
+    keys: list[str]
+    order: list[str]
+    aggs: list[RunningAgg]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def apply(
+        self,
+        df: DataFrame,
+        hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+        key_sizes: DataFrame | None = None,
+        initial: DataFrame | None = None,
+    ) -> DataFrame:
+        """Rows of ``df`` with the running values, continuing from ``initial`` if given."""
+        out = running(df, self.keys, self.order, self.aggs, hot_key_rows, key_sizes=key_sizes, initial=initial)
+        return self.finish(out)
+
+    def state(self, df: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+        """Per key, the aggregates over ``initial`` and all of ``df``."""
+        return totals(df, self.keys, self.aggs, initial)
+
+
+def _as_list(v: str | list[str]) -> list[str]:
+    return [v] if isinstance(v, str) else list(v)
 
 
 def _later_first(order: list[str]) -> Column:
@@ -27,6 +62,56 @@ def _later_first(order: list[str]) -> Column:
     return F.struct(*[(-F.col(c)).alias(c) for c in order])
 
 
+def max_by_spec(
+    key: str | list[str] = "id",
+    order: str | list[str] = "seq",
+    value: str = "temperature",
+    carry: tuple[str, ...] = ("timestamp", "temperature"),
+) -> Rolling:
+    keys, orders = _as_list(key), _as_list(order)
+    best = F.struct(
+        java_double_key(value).alias("k"),
+        _later_first(orders).alias("o"),
+        F.struct(*[F.col(c) for c in carry]).alias("row"),
+    )
+    return Rolling(
+        keys,
+        orders,
+        [RunningAgg("__best", "max", best)],
+        lambda out: out.select(*orders, *keys, *[F.col(f"__best.row.{c}").alias(c) for c in carry]),
+    )
+
+
+def max_spec(columns: list[str], key: str | list[str] = "id", order: str | list[str] = "seq", value: str = "temperature") -> Rolling:
+    keys, orders = _as_list(key), _as_list(order)
+    return Rolling(
+        keys,
+        orders,
+        [RunningAgg("__top", "max", java_double_key(value))],
+        lambda out: out.select(*[F.col("__top.v").alias(c) if c == value else F.col(c) for c in columns]),
+    )
+
+
+def count_spec(columns: list[str], key: str | list[str], order: str | list[str] = "seq", condition: Column | None = None, name: str = "cnt") -> Rolling:
+    keys, orders = _as_list(key), _as_list(order)
+    one = F.lit(1).cast("bigint") if condition is None else condition.cast("bigint")
+    return Rolling(
+        keys,
+        orders,
+        [RunningAgg(name, "sum", one)],
+        lambda out: out.select(*[c for c in columns if c != name], F.coalesce(F.col(name), F.lit(0).cast("bigint")).alias(name)),
+    )
+
+
+def level_spec(columns: list[str], key: str = "id", order: str = "seq", start: str = "start", step: str = "step", name: str = "temperature") -> Rolling:
+    aggs = [
+        RunningAgg("__first", "min", F.struct(F.col(order).alias("o"), F.col(start).alias("s"))),
+        RunningAgg("__steps", "sum", F.col(step), exclusive=True),
+    ]
+    level = F.col("__first.s") + F.coalesce(F.col("__steps"), F.lit(0.0))
+    return Rolling([key], [order], aggs, lambda out: out.select(*columns, level.alias(name)))
+
+
 def rolling_max_by(
     df: DataFrame,
     key: str | list[str] = "id",
@@ -41,15 +126,7 @@ def rolling_max_by(
     Output: the order columns, the key columns, then ``carry`` taken from the best row. The
     reported row changes only when strictly beaten.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    orders = [order] if isinstance(order, str) else list(order)
-    best = F.struct(
-        java_double_key(value).alias("k"),
-        _later_first(orders).alias("o"),
-        F.struct(*[F.col(c) for c in carry]).alias("row"),
-    )
-    out = running(df, keys, orders, [RunningAgg("__best", "max", best)], hot_key_rows, key_sizes=key_sizes)
-    return out.select(*orders, *keys, *[F.col(f"__best.row.{c}").alias(c) for c in carry])
+    return max_by_spec(key, order, value, carry).apply(df, hot_key_rows, key_sizes)
 
 
 def rolling_max(
@@ -65,10 +142,7 @@ def rolling_max(
     This is the running reduce ``(a, b) -> (b.id, b.timestamp, max(a.t, b.t))``: the row keeps
     its own other fields, even an older timestamp.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    orders = [order] if isinstance(order, str) else list(order)
-    out = running(df, keys, orders, [RunningAgg("__top", "max", java_double_key(value))], hot_key_rows, key_sizes=key_sizes)
-    return out.select(*[F.col("__top.v").alias(c) if c == value else F.col(c) for c in df.columns])
+    return max_spec(df.columns, key, order, value).apply(df, hot_key_rows, key_sizes)
 
 
 def running_count(
@@ -81,11 +155,7 @@ def running_count(
     key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``name``: rows of the key so far (matching ``condition`` if given)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    orders = [order] if isinstance(order, str) else list(order)
-    one = F.lit(1).cast("bigint") if condition is None else condition.cast("bigint")
-    out = running(df, keys, orders, [RunningAgg(name, "sum", one)], hot_key_rows, key_sizes=key_sizes)
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
+    return count_spec([*df.columns, name], key, order, condition, name).apply(df, hot_key_rows, key_sizes)
 
 
 def running_level(
@@ -101,10 +171,4 @@ def running_level(
 
     A key's first row emits its start; each step takes effect from the next row on.
     """
-    aggs = [
-        RunningAgg("__first", "min", F.struct(F.col(order).alias("o"), F.col(start).alias("s"))),
-        RunningAgg("__steps", "sum", F.col(step), exclusive=True),
-    ]
-    out = running(df, [key], [order], aggs, hot_key_rows)
-    level = F.col("__first.s") + F.coalesce(F.col("__steps"), F.lit(0.0))
-    return out.select(*df.columns, level.alias(name))
+    return level_spec(df.columns, key, order, start, step, name).apply(df, hot_key_rows)

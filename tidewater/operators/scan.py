@@ -88,6 +88,7 @@ def running(
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     broadcast_carry_rows: int = BROADCAST_CARRY_ROWS,
     key_sizes: DataFrame | None = None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with one column per aggregate in ``aggs``, computed per key in ``order``.
 
@@ -98,6 +99,10 @@ def running(
     ``key_sizes`` is an optional cheaper input for the key-size pass: any DataFrame with the
     key columns and the first order column that holds every row of ``df`` (it may hold more,
     such as unparsed lines). Bucket layout only affects speed, never results.
+
+    ``initial`` optionally holds each key's aggregate over rows that came before ``df`` (the
+    key columns plus one column per aggregate name, as :func:`totals` returns); it is
+    combined into every row of its key. Streams use it to continue from earlier batches.
     """
     cols = df.columns
     # Evaluate the aggregate inputs once, as columns, so every stage sees plain attributes.
@@ -107,7 +112,8 @@ def running(
     sizes_from = base if key_sizes is None else key_sizes
     hot = _hot_keys(sizes_from, keys, order[0], hot_key_rows) if hot_key_rows else []
     if not hot:
-        return _window_scan(base, keys, order, aggs, inputs).select(*cols, *[a.name for a in aggs])
+        scanned = _window_scan(base, keys, order, aggs, inputs).select(*cols, *[a.name for a in aggs])
+        return _with_initial(scanned, initial, keys, aggs, cols)
 
     spark = df.sparkSession
     key_fields = [f for f in base.schema.fields if f.name in keys]
@@ -141,10 +147,39 @@ def running(
 
     scanned = _window_scan(bucketed.drop(_LO, _WIDTH), [*keys, _BUCKET], order, aggs, inputs)
     joined = _null_safe_join(scanned, carry, [*keys, _BUCKET], "left")
-    return joined.select(
+    combined = joined.select(
         *cols,
         *[_combine(a.kind, F.col(f"__carry_{a.name}"), F.col(a.name)).alias(a.name) for a in aggs],
     )
+    return _with_initial(combined, initial, keys, aggs, cols)
+
+
+def _with_initial(scanned: DataFrame, initial: DataFrame | None, keys: list[str], aggs: list[RunningAgg], cols: list[str]) -> DataFrame:
+    if initial is None:
+        return scanned
+    prior = initial.select(*keys, *[F.col(a.name).alias(f"__init_{a.name}") for a in aggs])
+    joined = _null_safe_join(scanned, prior, keys, "left")
+    return joined.select(
+        *cols,
+        *[_combine(a.kind, F.col(f"__init_{a.name}"), F.col(a.name)).alias(a.name) for a in aggs],
+    )
+
+
+def totals(df: DataFrame, keys: list[str], aggs: list[RunningAgg], initial: DataFrame | None = None) -> DataFrame:
+    """Each key's aggregate over all rows of ``df`` (combined with ``initial`` if given).
+
+    This is the value the running aggregate reaches at a key's last row: the state a stream
+    carries into its next micro-batch. Columns: the keys, then one column per aggregate.
+    """
+    batch = df.groupBy(*keys).agg(*[_agg(a.kind, a.expr).alias(a.name) for a in aggs])
+    if initial is None:
+        return batch
+    prior = initial.select(*keys, *[F.col(a.name).alias(f"__init_{a.name}") for a in aggs])
+    both = batch.join(prior, [batch[k].eqNullSafe(prior[k]) for k in keys], "full_outer")
+    return both.select(
+        *[F.coalesce(batch[k], prior[k]).alias(k) for k in keys],
+        *[_combine(a.kind, F.col(f"__init_{a.name}"), batch[a.name]).alias(a.name) for a in aggs],
+    )
 
 
 def _window_scan(df: DataFrame, partition: list[str], order: list[str], aggs: list[RunningAgg], inputs: dict[str, str]) -> DataFrame:

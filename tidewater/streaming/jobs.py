@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.order import java_double_key
 from tidewater.operators import fields as field_ops
+from tidewater.operators import rolling as rolling_ops
 from tidewater.operators import readings as parse
 from tidewater.operators import words as word_ops
 from tidewater.plans.sensor import split_merge_lines
@@ -28,7 +29,7 @@ from tidewater.sources.socket import read_socket_lines
 from tidewater.sources.tables import LINES_SCHEMA, STEP_SCHEMA
 from tidewater.sources.text import read_text_stream
 from tidewater.sources.topic import decode_records
-from tidewater.streaming import sinks, state
+from tidewater.streaming import batched, sinks, state
 
 TOPIC_ORDER = ["partition", "offset"]
 
@@ -129,6 +130,54 @@ def simulated_walk(steps: DataFrame) -> DataFrame:
     return state.running_level_state(steps, "id", "seq", "start", "step", "temperature", ["seq", "id", "timestamp"])
 
 
+# -- stateful jobs on the JVM, one micro-batch at a time -------------------------------------
+# Same results as the functions above; state is a versioned per-key table and output goes
+# to batch folders of ``out_path`` (read with ``sinks.read_batches``).
+
+
+def rolling_max_by_batches(lines: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per sensor, after each reading, its hottest reading so far."""
+    return batched.rolling_stream(lines, readings, lambda r: rolling_ops.max_by_spec(), out_path, state_path, checkpoint, trigger)
+
+
+def rolling_reduce_batches(lines: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per sensor, after each reading, its own timestamp and the highest temperature so far."""
+    return batched.rolling_stream(lines, readings, lambda r: rolling_ops.max_spec(r.columns), out_path, state_path, checkpoint, trigger)
+
+
+def topic_rolling_max_by_batches(records: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per sensor of the topic, after each valid record, the hottest reading so far."""
+    spec = rolling_ops.max_by_spec("id", TOPIC_ORDER)
+    return batched.rolling_stream(records, topic_readings, lambda r: spec, out_path, state_path, checkpoint, trigger)
+
+
+def topic_rolling_reduce_batches(records: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per sensor of the topic, the record's own timestamp and the highest temperature so far."""
+    return batched.rolling_stream(
+        records, topic_readings, lambda r: rolling_ops.max_spec(r.columns, "id", TOPIC_ORDER), out_path, state_path, checkpoint, trigger
+    )
+
+
+def running_word_count_batches(lines: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each word occurrence with how often the word has arrived so far."""
+    return batched.rolling_stream(
+        lines,
+        lambda b: word_ops.tokenize(b),
+        lambda r: rolling_ops.count_spec(["seq", "pos", "word", "cnt"], "word", ["seq", "pos"]),
+        out_path,
+        state_path,
+        checkpoint,
+        trigger,
+    )
+
+
+def simulated_walk_batches(steps: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per simulated sensor, the level emitted before each step."""
+    return batched.rolling_stream(
+        steps, lambda b: b, lambda r: rolling_ops.level_spec(["seq", "id", "timestamp"]), out_path, state_path, checkpoint, trigger
+    )
+
+
 # -- queries with table sinks ---------------------------------------------------------------
 
 

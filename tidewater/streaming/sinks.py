@@ -44,6 +44,10 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
+def version_folder(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{version}"
+
+
 def write_batches(
     stream: DataFrame,
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
@@ -102,7 +106,7 @@ def read_current(spark: SparkSession, path: str, empty: DataFrame | None = None)
     vs = versions(spark, path)
     if not vs:
         return empty
-    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION_PREFIX}{vs[-1]}")
+    return spark.read.parquet(version_folder(path, vs[-1]))
 
 
 def upsert_versions(
@@ -120,8 +124,8 @@ def upsert_versions(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         older = [v for v in versions(spark, path) if v < batch_id]
-        previous = spark.read.parquet(f"{path.rstrip('/')}/{VERSION_PREFIX}{older[-1]}") if older else None
-        merge(previous, batch).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION_PREFIX}{batch_id}")
+        previous = spark.read.parquet(version_folder(path, older[-1])) if older else None
+        merge(previous, batch).write.mode("overwrite").parquet(version_folder(path, batch_id))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

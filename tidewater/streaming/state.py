@@ -28,11 +28,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 NAN_FLAG = "__is_nan"
 
 
-def _concat(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    if not order:
-        return pdf
-    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
+def _arrays(chunks: Iterator[pd.DataFrame], cols: list[str], order: list[str]) -> dict[str, np.ndarray]:
+    """The key's rows of this micro-batch as NumPy arrays, sorted by ``order``."""
+    parts = list(chunks)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    arrays = {c: pdf[c].to_numpy() for c in cols}
+    if order:
+        idx = np.lexsort([arrays[o] for o in reversed(order)])
+        arrays = {c: a[idx] for c, a in arrays.items()}
+    return arrays
 
 
 def _rank_best(v: np.ndarray, nan: np.ndarray, orders: list[np.ndarray], earliest_wins: bool) -> np.ndarray:
@@ -42,7 +46,7 @@ def _rank_best(v: np.ndarray, nan: np.ndarray, orders: list[np.ndarray], earlies
     keys: list[np.ndarray] = []
     if earliest_wins:
         # Among equal values the earliest row wins: larger key for smaller order values.
-        keys.extend(-np.asarray(o, dtype=np.float64) if o.dtype.kind == "f" else -o for o in reversed(orders))
+        keys.extend(-np.asarray(o) for o in reversed(orders))
     keys.extend([positive_zero, filled, nan])
     ranked = np.lexsort(keys)
     rank = np.empty_like(ranked)
@@ -62,29 +66,24 @@ def running_max_by_state(df: DataFrame, key: str, order: list[str], value: str,
     out_cols = [*order, key, *carry]
     doubles = _double_columns(df, out_cols)
     out_schema = ", ".join(f"`{c}` {fields[c]}" for c in out_cols) + "".join(f", `{_flag(c)}` boolean" for c in doubles)
+    needed = list(dict.fromkeys([*state_cols, key, NAN_FLAG]))
 
     def step(key_values, chunks, state):
-        pdf = _concat(chunks, order)
-        n = len(pdf)
-        cand = pdf[[*state_cols, NAN_FLAG]]
+        rows = _arrays(chunks, needed, order)
+        n = len(rows[key])
+        cand = {c: rows[c] for c in [*state_cols, NAN_FLAG]}
         if state.exists:
-            prev = pd.DataFrame([state.get], columns=[*state_cols, NAN_FLAG])
-            cand = pd.concat([prev.astype(cand.dtypes.to_dict()), cand], ignore_index=True)
-        offset = len(cand) - n
-        best = _rank_best(
-            cand[value].to_numpy(dtype=np.float64),
-            cand[NAN_FLAG].to_numpy(dtype=bool),
-            [cand[o].to_numpy() for o in order],
-            earliest_wins=True,
-        )[offset:]
-        chosen = cand.iloc[best].reset_index(drop=True)
-        out = pd.DataFrame({c: pdf[c] for c in order})
-        out[key] = pdf[key]
+            prev = state.get
+            cand = {c: np.concatenate([np.array([prev[i]], dtype=cand[c].dtype), cand[c]]) for i, c in enumerate([*state_cols, NAN_FLAG])}
+        offset = len(cand[value]) - n
+        best = _rank_best(cand[value].astype(np.float64), cand[NAN_FLAG].astype(bool), [cand[o] for o in order], True)[offset:]
+        out = {c: rows[c] for c in order}
+        out[key] = rows[key]
         for c in carry:
-            out[c] = chosen[c].to_numpy()
-        last = chosen.iloc[-1]
-        state.update(tuple(_py(last[c]) for c in [*state_cols, NAN_FLAG]))
-        yield _add_nan_flags(out[out_cols], doubles)
+            out[c] = cand[c][best]
+        last = best[-1]
+        state.update(tuple(_py(cand[c][last]) for c in [*state_cols, NAN_FLAG]))
+        yield _add_nan_flags(pd.DataFrame(out, columns=out_cols), doubles)
 
     flagged = df.withColumn(NAN_FLAG, F.coalesce(F.isnan(value), F.lit(False)))
     result = flagged.groupBy(key).applyInPandasWithState(
@@ -105,19 +104,19 @@ def running_max_state(df: DataFrame, key: str, order: list[str], value: str) ->
     out_schema = ", ".join(f"`{c}` {fields[c]}" for c in cols) + "".join(f", `{_flag(c)}` boolean" for c in doubles)
 
     def step(key_values, chunks, state):
-        pdf = _concat(chunks, order)
-        v = pdf[value].to_numpy(dtype=np.float64)
-        nan = pdf[NAN_FLAG].to_numpy(dtype=bool)
+        rows = _arrays(chunks, [*cols, NAN_FLAG], order)
+        v = rows[value].astype(np.float64)
+        nan = rows[NAN_FLAG].astype(bool)
         if state.exists:
             sv, snan = state.get
             v = np.concatenate([[sv], v])
             nan = np.concatenate([[bool(snan)], nan])
         best = _rank_best(v, nan, [], earliest_wins=False)
-        running = np.where(nan[best], np.nan, v[best])[len(v) - len(pdf):]
-        out = pdf[cols].copy()
+        running = np.where(nan[best], np.nan, v[best])[len(v) - len(rows[value]):]
+        out = {c: rows[c] for c in cols}
         out[value] = running
         state.update((float(running[-1]), bool(np.isnan(running[-1]))))
-        yield _add_nan_flags(out, doubles)
+        yield _add_nan_flags(pd.DataFrame(out, columns=cols), doubles)
 
     flagged = df.withColumn(NAN_FLAG, F.coalesce(F.isnan(value), F.lit(False)))
     result = flagged.groupBy(key).applyInPandasWithState(
@@ -133,12 +132,12 @@ def running_count_state(df: DataFrame, key: str, order: list[str], name: str = "
     out_schema = ", ".join(f"`{c}` {fields[c]}" for c in cols) + f", `{name}` bigint"
 
     def step(key_values, chunks, state):
-        pdf = _concat(chunks, order)
+        rows = _arrays(chunks, cols, order)
+        n = len(rows[cols[0]])
         before = state.get[0] if state.exists else 0
-        out = pdf[cols].copy()
-        out[name] = before + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(before + len(pdf)),))
-        yield out
+        rows[name] = before + np.arange(1, n + 1, dtype=np.int64)
+        state.update((int(before + n),))
+        yield pd.DataFrame(rows, columns=[*cols, name])
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, "count bigint", "append", GroupStateTimeout.NoTimeout
@@ -152,19 +151,20 @@ def running_level_state(df: DataFrame, key: str, order: str, start: str, step_co
     """
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     out_schema = ", ".join(f"`{c}` {fields[c]}" for c in out_cols) + f", `{name}` double"
+    needed = list(dict.fromkeys([*out_cols, order, start, step_col]))
 
     def step(key_values, chunks, state):
-        pdf = _concat(chunks, [order])
-        steps = pdf[step_col].to_numpy(dtype=np.float64)
+        rows = _arrays(chunks, needed, [order])
+        steps = rows[step_col].astype(np.float64)
         if state.exists:
             first, total = state.get
         else:
-            first, total = float(pdf[start].iloc[0]), 0.0
+            first, total = float(rows[start][0]), 0.0
         before = np.concatenate([[0.0], np.cumsum(steps)[:-1]]) + total
-        out = pdf[out_cols].copy()
+        out = {c: rows[c] for c in out_cols}
         out[name] = first + before
         state.update((float(first), float(total + steps.sum())))
-        yield out
+        yield pd.DataFrame(out, columns=[*out_cols, name])
 
     return df.groupBy(key).applyInPandasWithState(
         step, out_schema, "first double, total double", "append", GroupStateTimeout.NoTimeout
