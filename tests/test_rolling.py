@@ -112,3 +112,15 @@ def test_running_level_emits_before_step(spark):
 def test_row_count_is_preserved(spark, sf001):
     readings = sensor.readings(spark, sf001)
     assert sensor.rolling_max_by_job(spark, sf001).count() == readings.count()
+
+
+def test_topic_order_hot_key_cut_matches_plain(spark):
+    # Made-up records of one sensor over two partitions, out of offset order across them.
+    rows = [(p, o, "s", 100 + 3 * o + p, float((o * 7 + p * 3) % 11)) for p in range(2) for o in range(30)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, id string, timestamp bigint, temperature double")
+    plain = rolling.rolling_max_by(df, "id", ["partition", "offset"], hot_key_rows=None).collect()
+    cut = rolling.rolling_max_by(df, "id", ["partition", "offset"], hot_key_rows=7).collect()
+    assert sorted(map(norm, plain)) == sorted(map(norm, cut))
+    plain_r = rolling.rolling_max(df, "id", ["partition", "offset"], hot_key_rows=None).collect()
+    cut_r = rolling.rolling_max(df, "id", ["partition", "offset"], hot_key_rows=7).collect()
+    assert sorted(map(norm, plain_r)) == sorted(map(norm, cut_r))

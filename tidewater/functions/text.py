@@ -34,8 +34,11 @@ def java_split(text: Column | str, separator: str) -> Column:
     """
     text = _col(text)
     sep = re.escape(separator)
-    only_separators = text.rlike(f"^(?:{sep})+\\z")
-    stripped = F.regexp_replace(text, F.lit(f"(?:{sep})+\\z"), F.lit(""))
+    # The regular expressions only run on lines that start or end with the separator.
+    only_separators = text.startswith(separator) & text.rlike(f"^(?:{sep})+\\z")
+    stripped = F.when(
+        text.endswith(separator), F.regexp_replace(text, F.lit(f"(?:{sep})+\\z"), F.lit(""))
+    ).otherwise(text)
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, sep))
 
 

@@ -36,6 +36,7 @@ BROADCAST_CARRY_ROWS = 2_000_000
 _BUCKET = "__bucket"
 _LO = "__lo"
 _WIDTH = "__width"
+_POSITION = "__position"
 
 _KINDS = ("sum", "max", "min")
 
@@ -89,6 +90,7 @@ def running(
     broadcast_carry_rows: int = BROADCAST_CARRY_ROWS,
     key_sizes: DataFrame | None = None,
     initial: DataFrame | None = None,
+    bucket_by: Column | None = None,
 ) -> DataFrame:
     """``df`` with one column per aggregate in ``aggs``, computed per key in ``order``.
 
@@ -100,6 +102,10 @@ def running(
     key columns and the first order column that holds every row of ``df`` (it may hold more,
     such as unparsed lines). Bucket layout only affects speed, never results.
 
+    ``bucket_by`` is an integral expression, non-decreasing in ``order`` within a key, to cut
+    hot keys along instead of the first order column (for example a single position
+    computed from a partition and an offset).
+
     ``initial`` optionally holds each key's aggregate over rows that came before ``df`` (the
     key columns plus one column per aggregate name, as :func:`totals` returns); it is
     combined into every row of its key. Streams use it to continue from earlier batches.
@@ -107,10 +113,14 @@ def running(
     cols = df.columns
     # Evaluate the aggregate inputs once, as columns, so every stage sees plain attributes.
     inputs = {a.name: f"__in_{a.name}" for a in aggs}
-    base = df.select(*cols, *[a.expr.alias(inputs[a.name]) for a in aggs])
+    extra = [] if bucket_by is None else [bucket_by.alias(_POSITION)]
+    base = df.select(*cols, *[a.expr.alias(inputs[a.name]) for a in aggs], *extra)
+    cut_col = order[0] if bucket_by is None else _POSITION
+    if bucket_by is not None and key_sizes is not None:
+        raise ValueError("key_sizes cannot be combined with bucket_by")
 
     sizes_from = base if key_sizes is None else key_sizes
-    hot = _hot_keys(sizes_from, keys, order[0], hot_key_rows) if hot_key_rows else []
+    hot = _hot_keys(sizes_from, keys, cut_col, hot_key_rows) if hot_key_rows else []
     if not hot:
         scanned = _window_scan(base, keys, order, aggs, inputs).select(*cols, *[a.name for a in aggs])
         return _with_initial(scanned, initial, keys, aggs, cols)
@@ -125,7 +135,7 @@ def running(
     bucketed = _null_safe_join(base, F.broadcast(hot_df), keys, "left").withColumn(
         _BUCKET,
         F.when(F.col(_WIDTH).isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.floor((F.col(order[0]) - F.col(_LO)) / F.col(_WIDTH)).cast("bigint")
+            F.floor((F.col(cut_col) - F.col(_LO)) / F.col(_WIDTH)).cast("bigint")
         ),
     )
 
