@@ -124,3 +124,14 @@ def test_topic_order_hot_key_cut_matches_plain(spark):
     plain_r = rolling.rolling_max(df, "id", ["partition", "offset"], hot_key_rows=None).collect()
     cut_r = rolling.rolling_max(df, "id", ["partition", "offset"], hot_key_rows=7).collect()
     assert sorted(map(norm, plain_r)) == sorted(map(norm, cut_r))
+
+
+def test_keys_by_position_and_selector(spark):
+    df = spark.createDataFrame(EDGE_ROWS, SCHEMA)
+    by_position = as_map(rolling.rolling_max_by(df, key=1))
+    check(by_position, MAX_BY)
+    # A computed key: upper-cased ids fold "a" and "A" together.
+    mixed = spark.createDataFrame([(0, "a", 1, 1.0), (1, "A", 2, 5.0), (2, "a", 3, 2.0)], SCHEMA)
+    out = rolling.rolling_max_by(mixed, key=F.upper("id"))
+    assert {r["seq"]: r["temperature"] for r in out.collect()} == {0: 1.0, 1: 5.0, 2: 5.0}
+    assert "key" in out.columns

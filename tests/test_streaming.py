@@ -257,3 +257,14 @@ def test_batched_word_count_and_walk(spark, scratch):
     want2 = {r["seq"]: r["temperature"] for r in rolling.running_level(spark.createDataFrame(steps, schema)).collect()}
     got2 = {r["seq"]: r["temperature"] for r in sinks.read_batches(spark, out2).collect()}
     assert set(got2) == set(want2) and all(math.isclose(got2[k], want2[k], rel_tol=1e-9) for k in want2)
+
+
+def test_user_fold_stream_equals_rolling_reduce(spark, scratch):
+    from tidewater.plans.user import keep_max_temperature
+
+    rows = lines_rows(EDGE_LINES)
+    stage(spark, rows, LINES_SCHEMA, f"{scratch}/in", [2, 5])
+    out = f"{scratch}/out"
+    run(jobs.fold_readings(read_lines(spark, f"{scratch}/in"), keep_max_temperature), out, f"{scratch}/cp")
+    want = rolling.rolling_max(sensor.parse.parse_readings(spark.createDataFrame(rows, LINES_SCHEMA)))
+    assert bag(spark.read.parquet(out).select(*want.columns)) == bag(want)

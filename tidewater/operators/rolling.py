@@ -60,6 +60,28 @@ def _as_list(v: str | list[str]) -> list[str]:
     return [v] if isinstance(v, str) else list(v)
 
 
+KeySpec = str | int | Column | list
+
+
+def resolve_keys(df: DataFrame, key: KeySpec, name: str = "key") -> tuple[DataFrame, list[str]]:
+    """Key columns from a name, a zero-based position, a computed ``Column`` or a list of them.
+
+    A computed key is added to ``df`` as ``name`` (``name_1``, ``name_2`` ... for more).
+    """
+    parts = key if isinstance(key, list) else [key]
+    names: list[str] = []
+    for i, part in enumerate(parts):
+        if isinstance(part, Column):
+            col_name = name if i == 0 else f"{name}_{i}"
+            df = df.withColumn(col_name, part)
+            names.append(col_name)
+        elif isinstance(part, int):
+            names.append(df.columns[part])
+        else:
+            names.append(part)
+    return df, names
+
+
 def _later_first(order: list[str]) -> Column:
     # Larger for earlier rows, so max() keeps the earliest among equal values.
     return F.struct(*[(-F.col(c)).alias(c) for c in order])
@@ -130,7 +152,7 @@ def level_spec(columns: list[str], key: str = "id", order: str = "seq", start: s
 
 def rolling_max_by(
     df: DataFrame,
-    key: str | list[str] = "id",
+    key: KeySpec = "id",
     order: str | list[str] = "seq",
     value: str = "temperature",
     carry: tuple[str, ...] = ("timestamp", "temperature"),
@@ -140,14 +162,16 @@ def rolling_max_by(
     """After each row, the ``carry`` fields of the key's row with the highest ``value`` so far.
 
     Output: the order columns, the key columns, then ``carry`` taken from the best row. The
-    reported row changes only when strictly beaten.
+    reported row changes only when strictly beaten. ``key`` is a name, a position, a
+    computed ``Column`` or a list of them.
     """
-    return max_by_spec(key, order, value, carry).apply(df, hot_key_rows, key_sizes)
+    df, keys = resolve_keys(df, key)
+    return max_by_spec(keys, order, value, carry).apply(df, hot_key_rows, key_sizes)
 
 
 def rolling_max(
     df: DataFrame,
-    key: str | list[str] = "id",
+    key: KeySpec = "id",
     order: str | list[str] = "seq",
     value: str = "temperature",
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
@@ -158,12 +182,13 @@ def rolling_max(
     This is the running reduce ``(a, b) -> (b.id, b.timestamp, max(a.t, b.t))``: the row keeps
     its own other fields, even an older timestamp.
     """
-    return max_spec(df.columns, key, order, value).apply(df, hot_key_rows, key_sizes)
+    df, keys = resolve_keys(df, key)
+    return max_spec(df.columns, keys, order, value).apply(df, hot_key_rows, key_sizes)
 
 
 def running_count(
     df: DataFrame,
-    key: str | list[str],
+    key: KeySpec,
     order: str | list[str] = "seq",
     condition: Column | None = None,
     name: str = "cnt",
@@ -171,7 +196,8 @@ def running_count(
     key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` plus ``name``: rows of the key so far (matching ``condition`` if given)."""
-    return count_spec([*df.columns, name], key, order, condition, name).apply(df, hot_key_rows, key_sizes)
+    df, keys = resolve_keys(df, key)
+    return count_spec([*df.columns, name], keys, order, condition, name).apply(df, hot_key_rows, key_sizes)
 
 
 def running_level(

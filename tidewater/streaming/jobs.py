@@ -125,6 +125,11 @@ def socket_word_count(spark: SparkSession, host: str, port: int) -> DataFrame:
     return state.running_count_state(words, "word", [])
 
 
+def fold_readings(lines: DataFrame, fn, schema: str = "seq bigint, id string, timestamp bigint, temperature double") -> DataFrame:
+    """Per sensor, a caller-supplied fold over readings in ``seq`` order, emitted per reading."""
+    return state.fold_state(readings(lines), "id", ["seq"], fn, schema)
+
+
 def simulated_walk(steps: DataFrame) -> DataFrame:
     """Per simulated sensor, the level emitted before each step."""
     return state.running_level_state(steps, "id", "seq", "start", "step", "temperature", ["seq", "id", "timestamp"])

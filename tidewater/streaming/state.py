@@ -198,3 +198,45 @@ def _py(v):
     if isinstance(v, np.generic):
         return v.item()
     return v
+
+
+def fold_state(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    fn,
+    schema: str,
+) -> DataFrame:
+    """Streaming left fold with a caller-supplied ``fn(acc, row) -> acc`` per key.
+
+    The first row of a key passes through; every row emits the accumulator (a dict with the
+    fields of ``schema``). The accumulator is kept as JSON text in the state store, so any
+    JSON-representable values survive restarts; doubles keep NaN and infinities.
+    """
+    import json
+
+    from pyspark.sql import types as T
+
+    struct = T._parse_datatype_string(schema)
+    names = struct.fieldNames()
+    doubles = [f.name for f in struct.fields if isinstance(f.dataType, T.DoubleType)]
+    out_schema = schema + "".join(f", `{_flag(c)}` boolean" for c in doubles)
+    cols = df.columns
+
+    def step(key_values, chunks, state):
+        rows = _arrays(chunks, cols, order)
+        n = len(rows[cols[0]])
+        acc = json.loads(state.get[0]) if state.exists else None
+        out = []
+        for i in range(n):
+            row = {c: _py(rows[c][i]) for c in cols}
+            acc = {k: row.get(k) for k in names} if acc is None else fn(acc, row)
+            out.append({k: acc.get(k) for k in names})
+        state.update((json.dumps(acc),))
+        frame = pd.DataFrame(out, columns=names)
+        yield _add_nan_flags(frame, doubles)
+
+    result = df.groupBy(key).applyInPandasWithState(
+        step, out_schema, "acc string", "append", GroupStateTimeout.NoTimeout
+    )
+    return _restore_nan(result, names, doubles)
