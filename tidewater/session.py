@@ -11,20 +11,45 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are written for: adaptive execution re-plans shuffles at run time,
-# splits skewed join partitions and coalesces small ones.
+# Settings the jobs are written for. Adaptive execution re-plans shuffles at run time: it
+# coalesces small shuffle partitions towards the advisory size, splits skewed join
+# partitions and turns joins into broadcasts when a side turns out small. The initial
+# partition count bounds the finest split of a large shuffle; 128 MiB file splits keep scan
+# tasks short.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Streams with many keys keep their state in RocksDB (off-heap, spills to local disk and is
+# checkpointed incrementally). Set before a query first starts; a checkpoint keeps it.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs are tuned for and return the session."""
-    for key, value in RECOMMENDED_CONF.items():
+def configure(spark: SparkSession, streaming: bool = False, shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply the runtime settings the jobs are tuned for and return the session.
+
+    ``shuffle_partitions`` sets the initial shuffle width (adaptive execution coalesces it);
+    size it so one partition of the largest shuffle fits a task's memory, for example
+    input bytes / 128 MiB.
+    """
+    settings = dict(RECOMMENDED_CONF)
+    if streaming:
+        settings.update(STREAMING_CONF)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
