@@ -139,7 +139,9 @@ def running(
         ),
     )
 
-    # Carry: per hot (key, bucket) total, accumulated over the key's earlier buckets.
+    # Carry: per hot (key, bucket) total, accumulated over the key's earlier buckets. Only hot
+    # rows are aggregated, partially before the shuffle, so this pass moves one row per
+    # (key, bucket) and task; it re-reads the input rather than holding the scan's output.
     totals = (
         bucketed.where(F.col(_WIDTH).isNotNull())
         .groupBy(*keys, _BUCKET)
