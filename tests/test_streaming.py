@@ -268,3 +268,31 @@ def test_user_fold_stream_equals_rolling_reduce(spark, scratch):
     run(jobs.fold_readings(read_lines(spark, f"{scratch}/in"), keep_max_temperature), out, f"{scratch}/cp")
     want = rolling.rolling_max(sensor.parse.parse_readings(spark.createDataFrame(rows, LINES_SCHEMA)))
     assert bag(spark.read.parquet(out).select(*want.columns)) == bag(want)
+
+
+def test_landing_continues_positions_after_restart(spark, scratch):
+    folder = _local(f"{scratch}/files")
+    os.makedirs(folder)
+    base = time.time() - 100
+
+    def add(i, name, lines):
+        path = os.path.join(folder, name)
+        with open(path, "w", newline="") as f:
+            f.write("".join(line + "\n" for line in lines))
+        os.utime(path, (base + i, base + i))
+
+    # Made-up files arriving in two waves, with a query restart in between.
+    add(0, "f-000.txt", ["a", "b"])
+    add(1, "f-001.txt", ["c"])
+    table, cp = f"{scratch}/landed", f"{scratch}/cp"
+    jobs.land_text_files(spark, f"{scratch}/files", table, cp, max_files_per_trigger=1).awaitTermination()
+    add(2, "f-002.txt", ["d", "", "e"])
+    jobs.land_text_files(spark, f"{scratch}/files", table, cp, max_files_per_trigger=1).awaitTermination()
+    got = sorted((r["seq"], r["value"]) for r in sinks.read_batches(spark, table).collect())
+    assert got == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (4, ""), (5, "e")]
+
+
+def test_work_path_needs_a_shared_checkpoint_folder(spark):
+    from tidewater.session import checkpoint_root
+
+    assert checkpoint_root(spark)
