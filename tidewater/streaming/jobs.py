@@ -186,6 +186,20 @@ def simulated_walk_batches(steps: DataFrame, out_path: str, state_path: str, che
 # -- queries with table sinks ---------------------------------------------------------------
 
 
+def decode_topic(
+    spark: SparkSession, bootstrap_servers: str, out_path: str, checkpoint: str, topic: str = "sensor", trigger: dict | None = None
+) -> StreamingQuery:
+    """Subscribe to ``topic`` and append decoded records (topic, partition, offset, key, value).
+
+    The Kafka source records consumed offsets in ``checkpoint``, and the file sink commits
+    each micro-batch once, so a restart neither skips nor repeats records.
+    """
+    from tidewater.sources.topic import read_topic_stream
+
+    records = read_topic_stream(spark, bootstrap_servers, topic)
+    return sinks.append_files(decode_records(records, topic), out_path, checkpoint, trigger)
+
+
 def ingest_sensor_lines(lines: DataFrame, readings_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append valid readings to one table and invalid lines (with reason) to another.
 
