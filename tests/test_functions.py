@@ -126,3 +126,18 @@ def test_utf8_text_matches_per_byte_decoding(spark, blobs):
     df = spark.createDataFrame([(b,) for b in blobs], "v binary")
     got = [r["t"] for r in df.select(utf8_text("v").alias("t")).collect()]
     assert got == [_per_byte(b) for b in blobs]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=50))
+def test_jvm_and_python_paths_agree(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r["t"] for r in df.select(java_double_text("v").alias("t")).collect()]
+    assert got == [java_double_text_of(v) for v in values]
+
+
+def test_jvm_path_on_short_decimals(spark):
+    values = [35.8, 51.402, 63.4770322, 3.58e1, 1e2, 0.001, 0.0011, 1234567.0, 9999999.999, 1e-3, 2.5e-5, 41.5, -7.25]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r["t"] for r in df.select(java_double_text("v").alias("t")).collect()]
+    assert got == [java_double_text_of(v) for v in values]

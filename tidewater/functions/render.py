@@ -8,8 +8,10 @@ the same double (with one digit, the closest two-digit one), ``.0`` on whole num
 computerised scientific notation (``1.0E7``, ``1.5E-4``) outside it, and ``NaN``,
 ``Infinity``, ``-Infinity``, ``-0.0``. Spark's own ``cast(double as string)`` uses the JVM's
 ``Double.toString``, which on Java 17 is not always shortest (``1e23`` prints as
-``9.999999999999999E22``), so the digits come from Python's shortest round-trip ``repr`` in
-an Arrow-batched function. Special values and nulls are decided on the JVM side.
+``9.999999999999999E22``). Its text is kept when it has at most 15 significant digits (then
+it is provably the shortest); longer ones take their digits from Python's shortest
+round-trip ``repr`` in an Arrow-batched function. Special values and nulls are decided on
+the JVM side.
 """
 
 from __future__ import annotations
@@ -59,22 +61,41 @@ def java_double_text_of(value: float) -> str:
 
 @F.pandas_udf(T.StringType())
 def _finite_double_text(values: pd.Series) -> pd.Series:
-    # Only finite non-zero values reach here: unique() and dict keys treat -0.0 as 0.0.
-    uniques = pd.unique(values.to_numpy())
+    # Only finite non-zero values (or null) reach here: unique() and dict keys treat -0.0 as 0.0.
+    uniques = pd.unique(values.dropna().to_numpy())
     texts = {v: java_double_text_of(float(v)) for v in uniques if not math.isnan(v)}
-    return values.map(texts)
+    return pd.Series([texts.get(v) for v in values.to_numpy()], index=values.index, dtype=object)
+
+
+# Smallest positive normal double; below it precision drops and the JVM text is not trusted.
+MIN_NORMAL = 2.2250738585072014e-308
+
+
+def _significant_digits(text: Column) -> Column:
+    mantissa = F.substring_index(text, "E", 1)
+    digits = F.regexp_replace(F.regexp_replace(mantissa, "[-.]", ""), "^0+", "")
+    return F.length(F.regexp_replace(digits, "0+$", ""))
 
 
 def java_double_text(value: Column | str) -> Column:
-    """Java ``Double.toString`` text of a double column; null prints as ``null``."""
+    """Java ``Double.toString`` text of a double column; null prints as ``null``.
+
+    The JVM's own text is used when it has at most 15 significant digits and the value is a
+    normal double: two different decimals of at most 15 digits never read back to the same
+    normal double, so that text is already the shortest. Only longer texts (16 or 17
+    digits) and subnormals go to the Python shortest-digits function; other rows pass it null.
+    """
     v = F.col(value) if isinstance(value, str) else value
+    jvm = v.cast("string")
+    python_needed = (F.abs(v) < F.lit(MIN_NORMAL)) | (_significant_digits(jvm) > F.lit(15))
     return (
         F.when(v.isNull(), F.lit("null"))
         .when(F.isnan(v), F.lit("NaN"))
         .when(v == F.lit(float("inf")), F.lit("Infinity"))
         .when(v == F.lit(float("-inf")), F.lit("-Infinity"))
         .when(v == F.lit(0.0), F.when(not_negative_zero(v), F.lit("0.0")).otherwise(F.lit("-0.0")))
-        .otherwise(_finite_double_text(v))
+        .when(python_needed, _finite_double_text(F.when(python_needed, v)))
+        .otherwise(jvm)
     )
 
 
