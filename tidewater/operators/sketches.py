@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import ensure_context_checkpoint
+
 # Relative standard deviation of the distinct-count sketch; 1% keeps a 5% error bound at 5 sigma.
 DISTINCT_RSD = 0.01
 
@@ -66,6 +68,7 @@ def heavy_hitters(
     """
     if not 0 < error < threshold:
         raise ValueError("need 0 < error < threshold")
+    ensure_context_checkpoint(df.sparkSession)
     capacity = math.ceil(1.0 / error - 1e-9)
     value_type = df.schema[column].dataType.simpleString()
     summaries = df.select(column).mapInPandas(

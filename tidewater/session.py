@@ -71,6 +71,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_context_checkpoint(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if the context has none."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{checkpoint_root(spark)}/rdd"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path under the shared checkpoint folder, unique to this call."""
     return "/".join([checkpoint_root(spark), "tidewater", *parts, uuid.uuid4().hex])
