@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tidewater.plans import collection, sensor, simulator, words
+from tidewater.plans import collection, quality, sensor, simulator, words
 
 TABLES = ["sensor_lines", "text_lines", "sensor_messages", "sensor_readings", "sensor_steps"]
 
@@ -45,6 +45,8 @@ CASES = {
     "simulated_walk_job": (simulator.simulated_walk_job, simulator.SIMULATED_WALK_SQL),
     "simulated_rolling_max": (simulator.simulated_rolling_max, simulator.SIMULATED_ROLLING_MAX_SQL),
     "simulated_high_low": (simulator.simulated_high_low, simulator.SIMULATED_HIGH_LOW_SQL),
+    "timestamp_units": (quality.timestamp_units, quality.TIMESTAMP_UNITS_SQL),
+    "late_readings": (quality.late_readings, quality.LATE_READINGS_SQL),
 }
 
 
