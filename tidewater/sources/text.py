@@ -47,5 +47,5 @@ def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def _file_lines(text):
     # A file's lines: split at LF; a final LF ends the last line and adds no empty line.
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
+    body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
     return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n"))

@@ -273,6 +273,8 @@ def upsert_hottest(lines: DataFrame, table_path: str, checkpoint: str, trigger:
 # -- landing raw text files -----------------------------------------------------------------
 
 TOTALS = "_totals"
+# Largest per-file offset table joined by broadcast.
+BROADCAST_FILES = 100_000
 
 
 def land_text_files(
@@ -308,7 +310,9 @@ def land_text_files(
                 running += row["n"]
             starts = s.createDataFrame(offsets, "source_file string, start bigint") if offsets else None
             if starts is not None:
-                landed = batch.join(F.broadcast(starts), "source_file").select(
+                if len(offsets) <= BROADCAST_FILES:
+                    starts = F.broadcast(starts)
+                landed = batch.join(starts, "source_file").select(
                     (F.col("start") + F.col("line_no")).alias("seq"), "source_file", "value"
                 )
                 landed.write.mode("overwrite").parquet(sinks.batch_folder(table_path, batch_id))
