@@ -48,3 +48,21 @@ def test_split_merge_labelled_output(spark, sf0001, scratch):
     got = {r["label"]: r["count"] for r in labels.collect()}
     assert got["allStream"] == got["combine"] == readings
     assert got.get("highStream", 0) + got.get("lowStream", 0) == readings
+
+
+def test_max_temperature_zero_signs_and_nan(spark, scratch):
+    from tidewater.sources.tables import LINES_SCHEMA
+
+    # Made-up sensor lines: one sensor with both zeros, one with only -0.0, one with NaN.
+    values = ["a, 1, -0.0", "a, 2, 0.0", "a, 3, -0.0", "b, 4, -0.0", "c, 5, 1.5", "c, 6, NaN", "c, 7, 2.5"]
+    rows = [(i, "f.txt", v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, LINES_SCHEMA).write.parquet(f"{scratch}/sensor_lines.parquet")
+    got = {r["id"]: r for r in sensor.max_temperature_per_sensor(spark, scratch).collect()}
+    import math
+
+    assert got["a"]["temperature"] == 0.0 and math.copysign(1, got["a"]["temperature"]) > 0
+    assert math.copysign(1, got["b"]["temperature"]) < 0
+    assert math.isnan(got["c"]["temperature"])
+    assert (got["a"]["seq"], got["a"]["timestamp"], got["a"]["readings"]) == (2, 3, 3)
+    hottest = {r["id"]: r for r in sensor.hottest_reading_per_sensor(spark, scratch).collect()}
+    assert hottest["a"]["seq"] == 1 and hottest["b"]["seq"] == 3 and hottest["c"]["seq"] == 5

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.order import is_high, java_double_key
+from tidewater.functions.order import is_high, java_double_key, not_negative_zero
 from tidewater.functions.render import java_double_text, sensor_reading_line, tuple_line
 from tidewater.operators import fields as field_ops
 from tidewater.operators import readings as parse
@@ -99,17 +99,24 @@ def hottest_reading_per_sensor(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def max_temperature_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per sensor: last reading's seq and timestamp, highest temperature, reading count."""
-    return (
-        readings(spark, tables_dir)
-        .groupBy("id")
-        .agg(
-            F.max(F.struct("seq", "timestamp")).alias("last"),
-            F.max(java_double_key("temperature")).alias("top"),
-            F.count(F.lit(1)).alias("readings"),
-        )
-        .select("id", "last.seq", "last.timestamp", F.col("top.v").alias("temperature"), "readings")
+    """Per sensor: last reading's seq and timestamp, highest temperature, reading count.
+
+    Every aggregate has a fixed-width buffer, so Spark aggregates by hashing, without sorting
+    a task's rows. ``max`` already puts NaN on top; when the maximum is a zero, it is ``0.0``
+    if any reading is ``0.0`` and ``-0.0`` otherwise.
+    """
+    t = F.col("temperature")
+    positive_zero = (t == F.lit(0.0)) & not_negative_zero(t)
+    agg = readings(spark, tables_dir).groupBy("id").agg(
+        F.max("seq").alias("seq"),
+        F.max_by("timestamp", "seq").alias("timestamp"),
+        F.max(t).alias("__max"),
+        F.max(positive_zero.cast("int")).alias("__pz"),
+        F.count(F.lit(1)).alias("readings"),
     )
+    top = F.col("__max")
+    temperature = F.when(top == F.lit(0.0), F.when(F.col("__pz") == 1, F.lit(0.0)).otherwise(F.lit(-0.0))).otherwise(top)
+    return agg.select("id", "seq", "timestamp", temperature.alias("temperature"), "readings")
 
 
 def readings_per_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
