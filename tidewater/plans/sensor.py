@@ -115,7 +115,9 @@ def max_temperature_per_sensor(spark: SparkSession, tables_dir: str) -> DataFram
         F.count(F.lit(1)).alias("readings"),
     )
     top = F.col("__max")
-    temperature = F.when(top == F.lit(0.0), F.when(F.col("__pz") == 1, F.lit(0.0)).otherwise(F.lit(-0.0))).otherwise(top)
+    # Signed zeros come from the column: Catalyst folds the literals 0.0 and -0.0 together.
+    signed_zero = F.when(F.col("__pz") == 1, F.abs(top)).otherwise(-F.abs(top))
+    temperature = F.when(top == F.lit(0.0), signed_zero).otherwise(top)
     return agg.select("id", "seq", "timestamp", temperature.alias("temperature"), "readings")
 
 
