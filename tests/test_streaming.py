@@ -296,3 +296,25 @@ def test_work_path_needs_a_shared_checkpoint_folder(spark):
     from tidewater.session import checkpoint_root
 
     assert checkpoint_root(spark)
+
+
+def test_landing_a_file_read_in_many_splits(spark, scratch):
+    folder = _local(f"{scratch}/files")
+    os.makedirs(folder)
+    # A made-up file big enough to be cut into many splits, with empty and CR lines.
+    lines = [("" if i % 17 == 0 else f"line {i}" + ("\r" if i % 23 == 0 else "")) for i in range(2000)]
+    with open(os.path.join(folder, "big.txt"), "w", newline="") as f:
+        f.write("".join(line + "\n" for line in lines))
+    with open(os.path.join(folder, "small.txt"), "w", newline="") as f:
+        f.write("x\ny\n")
+    os.utime(os.path.join(folder, "big.txt"), (time.time() - 50, time.time() - 50))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        table = f"{scratch}/landed"
+        jobs.land_text_files(spark, f"{scratch}/files", table, f"{scratch}/cp").awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    got = sorted((r["seq"], r["source_file"], r["value"]) for r in sinks.read_batches(spark, table).collect())
+    want = [(i, "big.txt", v) for i, v in enumerate(lines)] + [(2000, "small.txt", "x"), (2001, "small.txt", "y")]
+    assert got == want

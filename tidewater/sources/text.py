@@ -8,6 +8,8 @@ across splits. Streams read each arriving file whole and number its lines with
 writer's rollover size.
 
 Lines split only at ``\\n``, so a trailing CR stays in the line as the source wrote it.
+:func:`read_text_split_stream` keeps large files splittable: inside a micro-batch, a line's
+position is its split's offset plus its place within the split.
 """
 
 from __future__ import annotations
@@ -30,6 +32,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_text_split_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of arriving text files, one row per line, with the file split it came from.
+
+    Columns: ``source_file``, ``block`` (byte offset of the split in the file), ``value``.
+    Large files are read in parallel splits; lines keep their file order within a split.
+    """
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path).select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+    )
+
+
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of arriving text files, one row per line.
 
