@@ -75,3 +75,25 @@ def test_labelled_text_sink(spark, scratch):
     write_labelled_text(df, scratch)
     back = sorted(r["value"] for r in spark.read.text(scratch).collect())
     assert back == ["combine> (a,1.0,高温！)", "highStream> x"]
+
+
+def test_step_replay_source_as_a_stream(spark, sf0001, scratch):
+    from tidewater.sources.custom import read_step_replay_stream
+
+    path = table_path(sf0001, "sensor_steps")
+    stream = read_step_replay_stream(spark, path)
+    assert stream.isStreaming
+    query = (
+        stream.writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/cp")
+        .trigger(processingTime="1 second")
+        .start()
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{scratch}/out")
+    table = spark.read.parquet(path)
+    assert got.count() == table.count() and got.exceptAll(table).count() == 0
