@@ -5,7 +5,8 @@
   partial sketches merge in the shuffle.
 * :func:`heavy_hitters` finds values with at least a ``threshold`` share of all rows with a
   Misra-Gries summary (Misra and Gries 1982; mergeable summaries, Agarwal et al. 2012). Every
-  task keeps at most ``k = ceil(1/error)`` counters while it streams its Arrow batches, and
+  task keeps at most ``k = ceil(1/error)`` counters while it streams its Arrow batches
+  (counted and merged with Arrow's C++ kernels, so words never become Python objects), and
   emits them; the summaries merge by adding counters in one small aggregation. Each
   estimate is at most the true count and at most ``error * N`` below it, so reporting
   estimates of at least ``(threshold - error) * N`` returns every value with share
@@ -17,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +32,47 @@ def approx_distinct(df: DataFrame, column: str, rsd: float = DISTINCT_RSD, name:
     return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
+def _misra_gries(capacity: int):
+    # Per task: keep at most ``capacity`` counters. Each Arrow batch is counted and merged
+    # with Arrow's C++ kernels; when more than ``capacity`` counters remain, the
+    # (capacity + 1)-th largest count is subtracted from all and non-positive ones dropped.
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def merge(a, b):
+        if a is None:
+            return b
+        both = pa.concat_tables([a, b]).group_by("value").aggregate([("cnt", "sum")])
+        return pa.table({"value": both["value"], "cnt": both["cnt_sum"]})
+
+    def summarise(batches: Iterator) -> Iterator:
+        counters = None
         seen = 0
         for batch in batches:
-            values = batch[column]
-            seen += len(values)
-            counters = counters.add(values.value_counts(dropna=True), fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame(
-            {
-                "value": list(counters.index) + [None],
-                "cnt": list(counters.to_numpy()) + [0],
-                "seen": [0] * len(counters) + [seen],
-            }
+            values = batch.column(0)
+            seen += len(values) - values.null_count
+            counted = pc.value_counts(values.drop_null())
+            counters = merge(
+                counters,
+                pa.table({"value": counted.field("values"), "cnt": pc.cast(counted.field("counts"), pa.int64())}),
+            )
+            if counters.num_rows > capacity:
+                top = pc.select_k_unstable(counters, k=capacity + 1, sort_keys=[("cnt", "descending")])
+                cut = pc.min(pc.take(counters["cnt"], top)).as_py()
+                counters = counters.filter(pc.greater(counters["cnt"], cut))
+                counters = pa.table({"value": counters["value"], "cnt": pc.subtract(counters["cnt"], cut)})
+        if counters is None:
+            counters = pa.table({"value": pa.array([], type=pa.string()), "cnt": pa.array([], type=pa.int64())})
+        value_type = counters.schema.field("value").type
+        batch_type = pa.schema([("value", value_type), ("cnt", pa.int64()), ("seen", pa.int64())])
+        n = counters.num_rows
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.concat_arrays([counters["value"].combine_chunks(), pa.array([None], type=value_type)]),
+                pa.concat_arrays([counters["cnt"].combine_chunks(), pa.array([0], type=pa.int64())]),
+                pa.array([0] * n + [seen], type=pa.int64()),
+            ],
+            schema=batch_type,
         )
 
     return summarise
@@ -71,9 +94,7 @@ def heavy_hitters(
     ensure_context_checkpoint(df.sparkSession)
     capacity = math.ceil(1.0 / error - 1e-9)
     value_type = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInPandas(
-        _misra_gries(column, capacity), f"value {value_type}, cnt bigint, seen bigint"
-    )
+    summaries = df.select(column).mapInArrow(_misra_gries(capacity), f"value {value_type}, cnt bigint, seen bigint")
     merged = (
         summaries.groupBy("value")
         .agg(F.sum("cnt").alias("cnt"), F.sum("seen").alias("seen"))
