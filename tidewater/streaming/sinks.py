@@ -27,14 +27,27 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table at ``path`` with exactly-once file commits."""
+def append_files(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+    partition_by: list[str] | None = None,
+) -> StreamingQuery:
+    """Append a stream to a Parquet table at ``path`` with exactly-once file commits.
+
+    ``partition_by`` gives every value its own folder (one sink per label, for example)
+    while the stream is still read once.
+    """
     writer = (
         stream.writeStream.format("parquet")
         .outputMode("append")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     return _start(writer, trigger)
