@@ -47,8 +47,8 @@ def rolling_stream(
         rows = prepare(batch).persist()
         try:
             spec = spec_for(rows)
-            older = [v for v in sinks.versions(spark, state_path) if v < batch_id]
-            previous = spark.read.parquet(sinks.version_folder(state_path, older[-1])) if older else None
+            before = sinks.previous_version(spark, state_path, batch_id)
+            previous = spark.read.parquet(sinks.version_folder(state_path, before)) if before is not None else None
             out = spec.apply(rows, hot_key_rows, initial=previous)
             out.write.mode("overwrite").parquet(sinks.batch_folder(out_path, batch_id))
             spec.state(rows, previous).write.mode("overwrite").parquet(sinks.version_folder(state_path, batch_id))

@@ -114,6 +114,18 @@ def versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
+def previous_version(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    """The newest committed version older than ``batch_id``.
+
+    Micro-batch ids are consecutive and every batch writes a version, so ``batch_id - 1`` is
+    checked first; the folder is listed only when it is missing.
+    """
+    if batch_id > 0 and _committed(spark, version_folder(path, batch_id - 1)):
+        return batch_id - 1
+    older = [v for v in versions(spark, path) if v < batch_id]
+    return older[-1] if older else None
+
+
 def read_current(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame | None:
     """The newest committed version of a versioned table (``empty`` if there is none)."""
     vs = versions(spark, path)
@@ -136,8 +148,8 @@ def upsert_versions(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        older = [v for v in versions(spark, path) if v < batch_id]
-        previous = spark.read.parquet(version_folder(path, older[-1])) if older else None
+        before = previous_version(spark, path, batch_id)
+        previous = spark.read.parquet(version_folder(path, before)) if before is not None else None
         merge(previous, batch).write.mode("overwrite").parquet(version_folder(path, batch_id))
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
