@@ -9,14 +9,16 @@ be cut into ``seq`` ranges and scanned in parallel:
 1. **Key sizes.** One aggregation gives each key's row count and ``seq`` range. Keys with more
    than ``hot_key_rows`` rows are hot; there are at most ``N / hot_key_rows`` of them, so the
    collected list is bounded by construction.
-2. **Buckets.** A hot key's ``seq`` range is cut into ``OVERSPLIT * count / hot_key_rows``
-   buckets of equal width (four times finer than needed, so bursts up to four times the
-   key's average density still fit); every other key is one bucket. The hot-key table joins
-   by broadcast.
+2. **Buckets.** A hot key's ``seq`` range is cut into buckets of equal width: at least
+   ``OVERSPLIT * count / hot_key_rows`` of them, and never wider than ``hot_key_rows`` seq
+   values. As ``seq`` is unique, no bucket can hold more than ``hot_key_rows`` rows, however
+   the key's rows cluster in time; a dense key (a third of all rows) gets about
+   ``OVERSPLIT * count / hot_key_rows`` buckets, a sparse one up to ``span / hot_key_rows``.
+   Every other key is one bucket. The hot-key table joins by broadcast.
 3. **Carry.** For hot keys only, each bucket's total is aggregated and accumulated over the
-   key's earlier buckets. That table has at most ``sum(buckets)`` rows (about
-   ``OVERSPLIT * rows / hot_key_rows``), known on the driver before it is built; it is
-   broadcast when that bound is small and shuffled otherwise.
+   key's earlier buckets. That table has at most ``sum(buckets)`` rows, known exactly on
+   the driver before it is built; it is broadcast when that is at most
+   ``broadcast_carry_rows`` and shuffled otherwise.
 4. **Scan.** One window over ``(key, bucket)`` ordered by the order columns computes the
    in-bucket running value, which is combined with the bucket's carry.
 
@@ -35,8 +37,7 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_KEY_ROWS = 4_000_000
 # Largest carry table (rows) joined by broadcast.
 BROADCAST_CARRY_ROWS = 2_000_000
-# Hot keys are cut this many times finer than their row count alone requires, so a burst up
-# to this many times denser than the key's average still fits one task.
+# Hot keys are cut at least this many times finer than their row count alone requires.
 OVERSPLIT = 4
 
 _BUCKET = "__bucket"
@@ -228,7 +229,9 @@ def _hot_keys(df: DataFrame, keys: list[str], bucket_col: str, hot_key_rows: int
     for row in stats:
         span = int(row["hi"]) - int(row["lo"]) + 1
         buckets = max(1, math.ceil(OVERSPLIT * row["n"] / hot_key_rows))
-        width = max(1, math.ceil(span / buckets))
+        # A bucket never spans more than hot_key_rows cut values: with unique cut values it
+        # then holds at most hot_key_rows rows, however bursty the key.
+        width = max(1, min(hot_key_rows, math.ceil(span / buckets)))
         hot.append(
             {
                 **{k: row[k] for k in keys},
