@@ -8,7 +8,9 @@ in the query checkpoint so a restart resumes where it stopped.
 :class:`StepReplaySource` is the producer behind the simulated-sensor jobs: it replays a
 recorded random walk (``seq``, ``id``, ``timestamp``, ``start``, ``step``) stored as Parquet,
 one partition per row group, yielding Arrow record batches. As a stream its offset is the
-number of rows delivered, so a trigger picks up whole row groups added since the last one.
+number of rows delivered, so a trigger picks up whole row groups added since the last one;
+files are taken in path order, so new files must sort after existing ones (for example
+names that start with a timestamp or a sequence number).
 Turning steps into levels is Spark's work (``operators.rolling.running_level``). The path is
 opened with pyarrow on the driver (to plan row groups) and on executors (to read them), so
 it must be a filesystem pyarrow can reach from both, such as a shared mount, HDFS or S3.
