@@ -32,7 +32,7 @@ RowFn = Callable[[dict], Any]
 def _as_struct(schema: T.StructType | str) -> T.StructType:
     if isinstance(schema, T.StructType):
         return schema
-    return T._parse_datatype_string(schema)
+    return T.DataType.fromDDL(schema)
 
 
 def _batch(rows: list, schema: T.StructType) -> pa.RecordBatch:

@@ -217,7 +217,7 @@ def fold_state(
 
     from pyspark.sql import types as T
 
-    struct = T._parse_datatype_string(schema)
+    struct = T.DataType.fromDDL(schema)
     names = struct.fieldNames()
     doubles = [f.name for f in struct.fields if isinstance(f.dataType, T.DoubleType)]
     out_schema = schema + "".join(f", `{_flag(c)}` boolean" for c in doubles)
