@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.plans import collection, sensor, simulator, topic, words
+from tidewater.plans import collection, quality, sensor, simulator, topic, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -30,6 +30,8 @@ JVM_ONLY = {
     "collection_comap": collection.collection_comap,
     "simulated_walk_job": simulator.simulated_walk_job,
     "simulated_rolling_max": simulator.simulated_rolling_max,
+    "timestamp_units": quality.timestamp_units,
+    "late_readings": quality.late_readings,
 }
 
 
@@ -72,3 +74,8 @@ def test_rolling_job_shuffles_once_by_sensor(spark, sf001):
 def test_counts_aggregate_before_the_shuffle(spark, sf001):
     plan = plan_text(words.word_count_job(spark, sf001))
     assert "partial_count" in plan
+
+
+def test_per_sensor_maximum_hash_aggregates(spark, sf001):
+    plan = plan_text(sensor.max_temperature_per_sensor(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
