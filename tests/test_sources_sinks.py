@@ -97,3 +97,31 @@ def test_step_replay_source_as_a_stream(spark, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     table = spark.read.parquet(path)
     assert got.count() == table.count() and got.exceptAll(table).count() == 0
+
+
+def test_numbered_lines_from_raw_files_feed_the_jobs(spark, scratch):
+    from tidewater.operators import words as word_ops
+    from tidewater.sources.text import read_numbered_lines
+
+    folder = _local(scratch)
+    os.makedirs(folder)
+    # The five-line text sample split over two files, and a big made-up file read in splits.
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write("hello world\nhello flink\nhello everyone\n")
+    with open(os.path.join(folder, "b.txt"), "w", newline="") as f:
+        f.write("how are you\nthank you")
+    big = [f"row {i}" + ("\r" if i % 9 == 0 else "") for i in range(1500)]
+    with open(os.path.join(folder, "c.txt"), "w", newline="") as f:
+        f.write("".join(line + "\n" for line in big))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        lines = read_numbered_lines(spark, scratch)
+        got = sorted((r["seq"], r["source_file"], r["value"]) for r in lines.collect())
+        counts = {r["word"]: r["cnt"] for r in word_ops.word_counts(word_ops.tokenize(lines.where(F.col("source_file") != "c.txt"))).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    sample = ["hello world", "hello flink", "hello everyone", "how are you", "thank you"]
+    want = [(i, "a.txt" if i < 3 else "b.txt", v) for i, v in enumerate(sample)] + [(5 + i, "c.txt", v) for i, v in enumerate(big)]
+    assert got == want
+    assert counts == {"hello": 3, "you": 2, "world": 1, "flink": 1, "everyone": 1, "how": 1, "are": 1, "thank": 1}

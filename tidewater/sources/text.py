@@ -14,7 +14,7 @@ position is its split's offset plus its place within the split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -48,6 +48,54 @@ def read_text_split_stream(spark: SparkSession, path: str, max_files_per_trigger
     )
 
 
+def read_text_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of text files: ``source_file``, ``block`` (split start), ``value``."""
+    raw = spark.read.option("lineSep", "\n").text(path)
+    return raw.select(
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        "value",
+    )
+
+
+def number_lines(lines: DataFrame, start: int = 0) -> DataFrame:
+    """Give split-read lines their arrival position ``seq`` (file name order, then line order).
+
+    ``lines`` has ``source_file``, ``block`` and ``value`` as read from text files (batch,
+    or one micro-batch of a stream). Each row gets ``monotonically_increasing_id``, which
+    runs without gaps through one split; one aggregation gives every split its line count
+    and first id, a window over those split rows (one per split, so a small table) turns the
+    counts into running offsets, and ``seq = start + offset + (id - first id)``. No file has
+    to fit in one task. Output: ``seq``, ``source_file``, ``value``.
+    """
+    tagged = lines.withColumn("__row", F.monotonically_increasing_id())
+    splits = tagged.groupBy("source_file", "block").agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first")
+    )
+    ordered = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file",
+        "block",
+        "__first",
+        (F.lit(start) + F.coalesce(F.sum("__n").over(ordered), F.lit(0))).alias("__start"),
+    )
+    numbered = tagged.join(offsets, ["source_file", "block"])
+    return numbered.select(
+        (F.col("__start") + F.col("__row") - F.col("__first")).cast("bigint").alias("seq"),
+        "source_file",
+        "value",
+    )
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as a lines table: ``seq``, ``source_file``, ``value``, each line once.
+
+    The batch form of landing arriving files: the result has the columns the sensor and
+    word jobs read, so they run directly on raw files.
+    """
+    return number_lines(read_text_split_lines(spark, path))
+
+
 def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of arriving text files, one row per line.
 

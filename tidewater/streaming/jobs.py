@@ -27,7 +27,7 @@ from tidewater.plans.sensor import split_merge_lines
 from tidewater.plans.topic import parse_records
 from tidewater.sources.socket import read_socket_lines
 from tidewater.sources.tables import LINES_SCHEMA, STEP_SCHEMA
-from tidewater.sources.text import read_text_split_stream
+from tidewater.sources.text import number_lines, read_text_split_stream
 from tidewater.sources.topic import decode_records
 from tidewater.streaming import batched, sinks, state
 
@@ -273,8 +273,6 @@ def upsert_hottest(lines: DataFrame, table_path: str, checkpoint: str, trigger:
 # -- landing raw text files -----------------------------------------------------------------
 
 TOTALS = "_totals"
-# Largest per-split offset table joined by broadcast.
-BROADCAST_FILES = 100_000
 
 
 def land_text_files(
@@ -289,12 +287,9 @@ def land_text_files(
 
     Lines keep their text exactly (no trimming; a CR before the LF stays). ``seq`` is the
     arrival position: the lines of all earlier files, then the line's place in its file;
-    files of one micro-batch arrive in name order.
-
-    Files are read in splits, so no file has to fit in one task. Within a micro-batch each
-    row gets ``monotonically_increasing_id``, which runs without gaps through one split. One
-    small aggregation gives every split its line count and first id (one row per split); the
-    splits' running offsets then place each line. Each micro-batch's lines go to their own
+    files of one micro-batch arrive in name order. Files are read in splits and numbered by
+    :func:`tidewater.sources.text.number_lines`, continuing from the running total of earlier
+    micro-batches, so no file has to fit in one task. Each micro-batch's lines go to their own
     ``batch_id`` folder and the running line total to ``_totals``, so a replay after a
     restart rewrites the same rows.
     """
@@ -306,27 +301,10 @@ def land_text_files(
         before = 0
         if batch_id > 0:
             before = s.read.parquet(sinks.batch_folder(totals, batch_id - 1)).first()["lines"]
-        lines = batch.withColumn("__row", F.monotonically_increasing_id()).persist()
+        lines = batch.persist()
         try:
-            # One row per file split in this micro-batch: bounded by batch bytes / split size.
-            splits = (
-                lines.groupBy("source_file", "block")
-                .agg(F.count(F.lit(1)).alias("n"), F.min("__row").alias("first"))
-                .orderBy("source_file", "block")
-                .collect()
-            )
-            offsets, running = [], before
-            for row in splits:
-                offsets.append((row["source_file"], row["block"], row["first"], running))
-                running += row["n"]
-            if offsets:
-                starts = s.createDataFrame(offsets, "source_file string, block bigint, first bigint, start bigint")
-                if len(offsets) <= BROADCAST_FILES:
-                    starts = F.broadcast(starts)
-                landed = lines.join(starts, ["source_file", "block"]).select(
-                    (F.col("start") + F.col("__row") - F.col("first")).alias("seq"), "source_file", "value"
-                )
-                landed.write.mode("overwrite").parquet(sinks.batch_folder(table_path, batch_id))
+            number_lines(lines, before).write.mode("overwrite").parquet(sinks.batch_folder(table_path, batch_id))
+            running = before + lines.count()
             s.createDataFrame([(running,)], "lines bigint").coalesce(1).write.mode("overwrite").parquet(
                 sinks.batch_folder(totals, batch_id)
             )
