@@ -133,9 +133,8 @@ def parse_readings_strict(lines: DataFrame, value: str = "value", order: str = "
     """Readings of every line, or an error naming a bad line if any line is invalid.
 
     All lines are validated by one distributed job before the DataFrame is returned, so no
-    output can be produced from a partly valid input. The returned plan keeps a
-    ``raise_error`` guard in a filter as well, which column pruning cannot remove, for
-    inputs that change after validation.
+    output can be produced from a partly valid input. The returned plan also raises on an
+    invalid line, for inputs that change after validation.
     """
     classified = classify_lines(lines, value, keep=(order, value))
     bad = classified.where(F.col("reason").isNotNull()).select(order, value, "reason").limit(1).collect()
@@ -144,8 +143,13 @@ def parse_readings_strict(lines: DataFrame, value: str = "value", order: str = "
         raise InvalidLineError(
             f"invalid sensor line at {order}={row[order]}: {row[value]!r} ({row['reason']})"
         )
-    guard = F.when(
-        F.col("reason").isNotNull(),
-        F.raise_error(F.concat(F.lit(f"invalid sensor line at {order}="), F.col(order).cast("string"), F.lit(": "), F.col(value))),
+    # The guard sits in the generator rather than a filter, so the parse runs once per line
+    # and column pruning cannot drop it: a valid line emits its reading, an invalid one fails.
+    row = F.struct(*[F.col(c) for c in READING_COLUMNS])
+    failure = F.raise_error(
+        F.concat(F.lit(f"invalid sensor line at {order}="), F.col(order).cast("string"), F.lit(": "), F.col(value))
     )
-    return classified.where(F.coalesce(guard.cast("boolean"), F.lit(True))).select(order, *READING_COLUMNS)
+    emitted = F.when(F.col("reason").isNull(), F.array(row)).otherwise(
+        failure.cast(f"array<{row_type(classified, READING_COLUMNS)}>")
+    )
+    return classified.select(order, F.inline(emitted))

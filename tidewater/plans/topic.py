@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import readings as parse
 from tidewater.sources.tables import sensor_messages
@@ -22,8 +21,11 @@ def parse_records(decoded: DataFrame) -> DataFrame:
 
 
 def topic_readings(records: DataFrame) -> DataFrame:
-    """Valid records as readings: ``partition``, ``offset``, ``id``, ``timestamp``, ``temperature``."""
-    return parse_records(decode_records(records)).where(F.col("reason").isNull()).drop("reason")
+    """Valid records as readings: ``partition``, ``offset``, ``id``, ``timestamp``, ``temperature``.
+
+    Valid rows come out of the parse's generator, so the decode and parse run once per record.
+    """
+    return parse.parse_readings(decode_records(records), "value", keep=("partition", "offset"))
 
 
 def topic_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
