@@ -79,3 +79,20 @@ def test_counts_aggregate_before_the_shuffle(spark, sf001):
 def test_per_sensor_maximum_hash_aggregates(spark, sf001):
     plan = plan_text(sensor.max_temperature_per_sensor(spark, sf001))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+PARSED_ONCE = {
+    "sensor_file_ingest": sensor.sensor_file_ingest,
+    "invalid_sensor_lines": sensor.invalid_sensor_lines,
+    "select_high": sensor.select_high,
+    "connect_comap": sensor.connect_comap,
+    "topic_readings": topic.topic_readings_job,
+    "split_merge_job": sensor.split_merge_job,
+}
+
+
+@pytest.mark.parametrize("name", sorted(PARSED_ONCE))
+def test_lines_are_parsed_once(spark, sf001, name):
+    # The temperature pattern appears once: no filter re-evaluates the parse below the projections.
+    plan = plan_text(PARSED_ONCE[name](spark, sf001))
+    assert plan.count("NaN|Infinity") == 1, name
