@@ -318,3 +318,23 @@ def test_landing_a_file_read_in_many_splits(spark, scratch):
     got = sorted((r["seq"], r["source_file"], r["value"]) for r in sinks.read_batches(spark, table).collect())
     want = [(i, "big.txt", v) for i, v in enumerate(lines)] + [(2000, "small.txt", "x"), (2001, "small.txt", "y")]
     assert got == want
+
+
+def test_raw_text_files_landed_then_rolled(spark, scratch):
+    folder = _local(f"{scratch}/raw")
+    os.makedirs(folder)
+    base = time.time() - 100
+    # Made-up sensor files arriving one after another.
+    for i, chunk in enumerate([EDGE_LINES[:3], EDGE_LINES[3:6], EDGE_LINES[6:]]):
+        path = os.path.join(folder, f"part-{i:03d}.txt")
+        with open(path, "w", newline="") as f:
+            f.write("".join(line + "\n" for line in chunk))
+        os.utime(path, (base + i, base + i))
+    landed = f"{scratch}/landed"
+    jobs.land_text_files(spark, f"{scratch}/raw", landed, f"{scratch}/cp_land", max_files_per_trigger=1).awaitTermination()
+    lines = jobs.read_lines_stream(spark, landed, max_files_per_trigger=1)
+    out = f"{scratch}/rolled"
+    jobs.rolling_max_by_batches(lines, out, f"{scratch}/state", f"{scratch}/cp_roll").awaitTermination()
+    want = rolling.rolling_max_by(sensor.parse.parse_readings(spark.createDataFrame(lines_rows(EDGE_LINES), LINES_SCHEMA)))
+    got = sinks.read_batches(spark, out).select(*want.columns)
+    assert bag(got) == bag(want)
