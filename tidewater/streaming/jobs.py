@@ -8,8 +8,17 @@ query into a sink), so the same code runs over files, a topic or a socket:
 * topic streams have the Kafka source's columns;
 * step streams have the simulator's ``seq``, ``id``, ``timestamp``, ``start``, ``step``.
 
-Stateless jobs reuse the batch operators unchanged. Rolling jobs keep per-key state (see
-:mod:`tidewater.streaming.state`). Sinks are exactly-once (see :mod:`tidewater.streaming.sinks`).
+Stateless jobs reuse the batch operators unchanged. Rolling jobs come in two forms:
+
+* ``*_batches`` run each micro-batch through the batch running scan on the JVM, seeded with
+  a versioned per-key state table (:mod:`tidewater.streaming.batched`); no row crosses into
+  Python and hot keys are still split. This is the form for throughput.
+* the others keep per-key state in Spark's state store through ``applyInPandasWithState``
+  (:mod:`tidewater.streaming.state`); state updates touch only the keys of a batch, which
+  suits very many keys and small, frequent batches.
+
+Sinks are exactly-once (see :mod:`tidewater.streaming.sinks`). Raw text files are landed with
+:func:`land_text_files` and the landed table is streamed into the other jobs.
 """
 
 from __future__ import annotations
