@@ -1,15 +1,17 @@
 """Text files as line tables, in batch and as a stream.
 
 A line's arrival position matters to the running aggregates, and Spark's text reader has
-no line number. Batch reads therefore derive a sortable position on the scan itself:
-``(file path, split start, monotonically increasing id)`` keeps file order and line order
-across splits. Streams read each arriving file whole and number its lines with
-``posexplode``; a file must then fit in one task's memory, which holds for files cut by a
-writer's rollover size.
+no line number. Files are therefore read in splits with the split's start offset, and
+:func:`number_lines` numbers them: every split gets its line count and first row id from one
+small aggregation, the splits' running offsets place each line, and no file has to fit in
+one task. :func:`read_numbered_lines` does this in batch, and ``land_text_files`` (in
+:mod:`tidewater.streaming.jobs`) does it per micro-batch of :func:`read_text_split_stream`.
+
+:func:`read_text_lines` gives a sortable position instead, without numbering:
+``(file path, split start, monotonically increasing id)``. :func:`read_text_stream` reads
+each arriving file whole, for small files only.
 
 Lines split only at ``\\n``, so a trailing CR stays in the line as the source wrote it.
-:func:`read_text_split_stream` keeps large files splittable: inside a micro-batch, a line's
-position is its split's offset plus its place within the split.
 """
 
 from __future__ import annotations
