@@ -125,3 +125,14 @@ def test_numbered_lines_from_raw_files_feed_the_jobs(spark, scratch):
     want = [(i, "a.txt" if i < 3 else "b.txt", v) for i, v in enumerate(sample)] + [(5 + i, "c.txt", v) for i, v in enumerate(big)]
     assert got == want
     assert counts == {"hello": 3, "you": 2, "world": 1, "flink": 1, "everyone": 1, "how": 1, "are": 1, "thank": 1}
+
+
+def test_live_sources_build_without_connecting(spark):
+    from tidewater.sources.topic import kafka_options
+    from tidewater.streaming.jobs import socket_word_count
+
+    opts = kafka_options("broker:9092")
+    assert opts["subscribe"] == "sensor" and opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["startingOffsets"] == "earliest" and opts["failOnDataLoss"] == "true"
+    counts = socket_word_count(spark, "localhost", 9999)
+    assert counts.isStreaming and counts.columns == ["pos", "word", "cnt"]
