@@ -95,6 +95,11 @@ class _StepStreamReader(DataSourceStreamReader):
         yield from _read_row_group(partition, self.columns)
 
     def commit(self, end):
+        # Row groups are immutable files; nothing to release once a batch is committed.
+        return None
+
+    def stop(self):
+        # Each read opens and closes its own file, so no connection outlives a batch.
         return None
 
 
