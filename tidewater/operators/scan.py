@@ -35,8 +35,9 @@ from pyspark.sql import functions as F
 
 # Rows one task scans for one key before the key is cut into buckets.
 DEFAULT_HOT_KEY_ROWS = 4_000_000
-# Largest carry table (rows) joined by broadcast.
-BROADCAST_CARRY_ROWS = 2_000_000
+# Largest carry table (rows) joined by broadcast: a carry row is about 100 bytes, so about
+# 20 MB to ship to every executor. Larger carry tables are joined by a shuffle.
+BROADCAST_CARRY_ROWS = 200_000
 # Hot keys are cut at least this many times finer than their row count alone requires.
 OVERSPLIT = 4
 
