@@ -135,3 +135,14 @@ def test_keys_by_position_and_selector(spark):
     out = rolling.rolling_max_by(mixed, key=F.upper("id"))
     assert {r["seq"]: r["temperature"] for r in out.collect()} == {0: 1.0, 1: 5.0, 2: 5.0}
     assert "key" in out.columns
+
+
+def test_carry_joined_by_shuffle_when_large(spark):
+    from tidewater.functions.order import java_double_key
+    from tidewater.operators.scan import RunningAgg, running
+
+    df = spark.createDataFrame(EDGE_ROWS * 1, SCHEMA)
+    agg = [RunningAgg("top", "max", java_double_key("temperature")), RunningAgg("n", "sum", F.lit(1))]
+    shuffled = running(df, ["id"], ["seq"], agg, hot_key_rows=1, broadcast_carry_rows=0)
+    plain = running(df, ["id"], ["seq"], agg, hot_key_rows=None)
+    assert sorted(map(norm, shuffled.select("seq", "top.v", "n").collect())) == sorted(map(norm, plain.select("seq", "top.v", "n").collect()))
