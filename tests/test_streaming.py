@@ -338,3 +338,19 @@ def test_raw_text_files_landed_then_rolled(spark, scratch):
     want = rolling.rolling_max_by(sensor.parse.parse_readings(spark.createDataFrame(lines_rows(EDGE_LINES), LINES_SCHEMA)))
     got = sinks.read_batches(spark, out).select(*want.columns)
     assert bag(got) == bag(want)
+
+
+def test_session_configure_sets_scale_settings(spark):
+    from tidewater import session
+
+    before = {k: spark.conf.get(k, None) for k in [*session.RECOMMENDED_CONF, "spark.sql.shuffle.partitions"]}
+    try:
+        session.configure(spark, shuffle_partitions=24)
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "24"
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "24"
+    finally:
+        for k, v in before.items():
+            if v is not None:
+                spark.conf.set(k, v)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
