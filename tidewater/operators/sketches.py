@@ -7,7 +7,8 @@
   Misra-Gries summary (Misra and Gries 1982; mergeable summaries, Agarwal et al. 2012). Every
   task keeps at most ``k = ceil(1/error)`` counters while it streams its Arrow batches
   (counted and merged with Arrow's C++ kernels, so words never become Python objects), and
-  emits them; the summaries merge by adding counters in one small aggregation. Each
+  emits them; tasks are coalesced to one per core, so there are as many summaries as cores,
+  not input splits. The summaries merge by adding counters in one small aggregation. Each
   estimate is at most the true count and at most ``error * N`` below it, so reporting
   estimates of at least ``(threshold - error) * N`` returns every value with share
   ``threshold`` and none below ``threshold - error``.
@@ -94,7 +95,13 @@ def heavy_hitters(
     ensure_context_checkpoint(df.sparkSession)
     capacity = math.ceil(1.0 / error - 1e-9)
     value_type = df.schema[column].dataType.simpleString()
-    summaries = df.select(column).mapInArrow(_misra_gries(capacity), f"value {value_type}, cnt bigint, seen bigint")
+    # One summary per core rather than per input split: coalescing (no shuffle) lets each task
+    # read many splits in turn, so the merge shuffle holds at most ``capacity + 1`` rows per
+    # core however many splits the input has, while every core still scans.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    summaries = df.select(column).coalesce(cores).mapInArrow(
+        _misra_gries(capacity), f"value {value_type}, cnt bigint, seen bigint"
+    )
     merged = (
         summaries.groupBy("value")
         .agg(F.sum("cnt").alias("cnt"), F.sum("seen").alias("seen"))
