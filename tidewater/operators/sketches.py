@@ -1,8 +1,8 @@
 """Approximate word statistics in bounded memory.
 
 * :func:`approx_distinct` estimates the number of distinct values with HyperLogLog++
-  (Spark's ``approx_count_distinct``); each task keeps a fixed-size register array and
-  partial sketches merge in the shuffle.
+  (Spark's ``approx_count_distinct``); each task keeps a fixed-size register array, tasks are
+  coalesced to one per core, and the partial sketches merge in one small final step.
 * :func:`heavy_hitters` finds values with at least a ``threshold`` share of all rows with a
   Misra-Gries summary (Misra and Gries 1982; mergeable summaries, Agarwal et al. 2012). Every
   task keeps at most ``k = ceil(1/error)`` counters while it streams its Arrow batches
@@ -29,8 +29,14 @@ DISTINCT_RSD = 0.01
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = DISTINCT_RSD, name: str = "distinct_words") -> DataFrame:
-    """One row: ``name`` = HyperLogLog++ estimate of distinct values of ``column`` (double)."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
+    """One row: ``name`` = HyperLogLog++ estimate of distinct values of ``column`` (double).
+
+    The final merge runs in one task, one partial sketch (about 13 KB at 1%) per upstream
+    task; coalescing the scan to one task per core (no shuffle) keeps that merge at cores x
+    13 KB however many splits the input has.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.select(column).coalesce(cores).agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
 
 
 def _misra_gries(capacity: int):
