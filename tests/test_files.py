@@ -1,4 +1,4 @@
-"""The jobs over raw text files reproduce the sample programs' output."""
+"""The jobs over raw text files give the expected rows for the two sample files."""
 
 from __future__ import annotations
 
