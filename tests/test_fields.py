@@ -10,6 +10,7 @@ def lines(spark, values):
 
 
 def test_length_bounds_keep_five_and_eight(spark):
+    # Made-up fields of lengths 4, 5, 8 and 9.
     out = fields.field_lengths(lines(spark, ["abcd,abcde,abcdefgh,abcdefghi"])).orderBy("pos").collect()
     assert [(r["pos"], r["token"], r["len"]) for r in out] == [(1, "ABCDE", 10), (2, "ABCDEFGH", 16)]
 
@@ -28,5 +29,6 @@ def test_sharp_s_grows_but_length_is_measured_before(spark):
 
 
 def test_trailing_and_only_commas(spark):
+    # Made-up lines with trailing, only and padded commas.
     out = fields.explode_fields(lines(spark, ["a,b,", ",,,", "", " , "])).orderBy("seq", "pos").collect()
     assert [(r["seq"], r["pos"], r["token"]) for r in out] == [(0, 0, "a"), (0, 1, "b"), (2, 0, ""), (3, 0, ""), (3, 1, "")]

@@ -110,6 +110,7 @@ def _per_byte(data: bytes) -> str:
 
 
 def test_utf8_text_replaces_each_stray_byte(spark):
+    # Made-up byte strings: stray, truncated and byte-order-marked payloads.
     cases = [b"a\xff", b"a\xe2\x82A", b"\xf0\x90\x8d", b"\xef\xbb\xbfsensor_1", b"5\xb0C", "héllo😀".encode(), b""]
     df = spark.createDataFrame([(c,) for c in cases] + [(None,)], "v binary")
     got = [r["t"] for r in df.select(utf8_text("v").alias("t")).collect()]

@@ -43,6 +43,7 @@ def test_extra_fields_are_ignored(spark):
 
 
 def test_reasons_follow_rule_order(spark):
+    # Made-up dirty lines, one per rule.
     got = classified(spark, ["a,1", "a,x,1", "a,1.5,1", "", "   ", "a, 1, hot", "a, 1, 2,", "a, 1,"])
     assert [g[0] for g in got] == [
         "too_few_fields",
@@ -57,6 +58,7 @@ def test_reasons_follow_rule_order(spark):
 
 
 def test_number_spellings(spark):
+    # Made-up lines with every number spelling the rules accept or reject.
     values = [
         "s, +12, +41.5",
         "s, -3, -0.0",
@@ -93,6 +95,7 @@ def test_number_spellings(spark):
 
 
 def test_ids_keep_case_quotes_and_inner_spaces(spark):
+    # Made-up ids with padding, quotes and case.
     got = classified(spark, ['  "Sensor_1" ,\t12 , 1.0\r', "SENSOR 2,1,1"])
     assert [g[1] for g in got] == ['"Sensor_1"', "SENSOR 2"]
 

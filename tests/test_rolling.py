@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import rolling
 from tidewater.plans import sensor
 
-# Two keys, a tie, a late timestamp and a NaN: seq, id, timestamp, temperature.
+# Made-up readings with two keys, a tie, a late timestamp and a NaN: seq, id, timestamp, temperature.
 EDGE_ROWS = [
     (0, "a", 10, 5.0),
     (1, "a", 11, 9.0),

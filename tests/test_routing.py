@@ -13,6 +13,7 @@ SAMPLE = [(0, "sensor_1", 1547718199, 35.8), (1, "sensor_1", 1547718201, 150.4),
 
 
 def test_tag_boundaries(spark):
+    # Made-up temperatures at and around the boundary.
     df = spark.createDataFrame([(0, 30.0), (1, 30.01), (2, float("nan")), (3, None), (4, float("inf")), (5, float("-inf"))], "seq bigint, temperature double")
     got = {r["seq"]: r["tags"] for r in routing.split_tags(df).collect()}
     assert got == {0: ["low"], 1: ["high"], 2: ["low"], 3: ["low"], 4: ["high"], 5: ["low"]}

@@ -32,6 +32,7 @@ def test_sample_running_word_count(spark):
 
 
 def test_tokenize_edge_cases(spark):
+    # Made-up lines with doubled, leading and trailing spaces, a tab and non-ASCII words.
     values = ["a  b  ", " a", "", "   ", "a\tb", "Straße, ß's 😀"]
     out = word_ops.tokenize(lines(spark, values)).orderBy("seq", "pos").collect()
     by_line = {}
