@@ -14,8 +14,8 @@ import re
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tidewater.functions.order import is_high
 from tidewater.operators import routing, udf
 from tidewater.plans.sensor import readings
 from tidewater.sources.tables import sensor_lines, text_lines
@@ -142,9 +142,9 @@ def user_comap(
     """Two differently shaped inputs (warnings ``seq, id, temperature`` from high readings
     and whole low readings) mapped by one Python function each and merged."""
     r = readings(spark, tables_dir)
-    high = F.col("temperature") > 30.0
-    warnings = r.where(high & ~F.isnan("temperature")).select("seq", "id", "temperature")
-    low = r.where(~(high & ~F.isnan("temperature")))
+    high = is_high("temperature")
+    warnings = r.where(high).select("seq", "id", "temperature")
+    low = r.where(~high)
     return routing.co_map(
         warnings,
         low,
