@@ -14,6 +14,14 @@ from tidewater.sources.tables import (
     table_path,
     text_lines,
 )
+from tidewater.sources.text import (
+    number_lines,
+    read_numbered_lines,
+    read_text_lines,
+    read_text_split_lines,
+    read_text_split_stream,
+    read_text_stream,
+)
 
 __all__ = [
     "LINES_SCHEMA",
@@ -28,4 +36,10 @@ __all__ = [
     "sensor_steps",
     "table_path",
     "text_lines",
+    "number_lines",
+    "read_numbered_lines",
+    "read_text_lines",
+    "read_text_split_lines",
+    "read_text_split_stream",
+    "read_text_stream",
 ]
