@@ -17,12 +17,14 @@ turns NaN into null, so outputs carry NaN flags that are turned back into NaN on
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 NAN_FLAG = "__is_nan"
@@ -213,10 +215,6 @@ def fold_state(
     fields of ``schema``). The accumulator is kept as JSON text in the state store, so any
     JSON-representable values survive restarts; doubles keep NaN and infinities.
     """
-    import json
-
-    from pyspark.sql import types as T
-
     struct = T.DataType.fromDDL(schema)
     names = struct.fieldNames()
     doubles = [f.name for f in struct.fields if isinstance(f.dataType, T.DoubleType)]
