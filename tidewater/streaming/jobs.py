@@ -37,7 +37,7 @@ from tidewater.plans.topic import parse_records
 from tidewater.sources.socket import read_socket_lines
 from tidewater.sources.tables import LINES_SCHEMA, STEP_SCHEMA
 from tidewater.sources.text import number_lines, read_text_split_stream
-from tidewater.sources.topic import decode_records
+from tidewater.sources.topic import decode_records, read_topic_stream
 from tidewater.streaming import batched, sinks, state
 
 TOPIC_ORDER = ["partition", "offset"]
@@ -203,8 +203,6 @@ def decode_topic(
     The Kafka source records consumed offsets in ``checkpoint``, and the file sink commits
     each micro-batch once, so a restart neither skips nor repeats records.
     """
-    from tidewater.sources.topic import read_topic_stream
-
     records = read_topic_stream(spark, bootstrap_servers, topic)
     return sinks.append_files(decode_records(records, topic), out_path, checkpoint, trigger)
 
