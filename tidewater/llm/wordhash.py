@@ -104,7 +104,7 @@ def words_of(texts: pa.Array, lower: bool = False, bare: bool = False) -> Words:
     return Words(run_hashes(_BYTE_VALUE[data], starts, ends), np.searchsorted(starts, offsets))
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice's texts hold about `most_bytes` at most, and one text at least."""
     if not batch.num_rows:
         return
