@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tidewater.operators import rolling
-from tidewater.plans import sensor
+from tidewater.plans import quality, sensor
 
 # Made-up readings with two keys, a tie, a late timestamp and a NaN: seq, id, timestamp, temperature.
 EDGE_ROWS = [
@@ -146,3 +146,20 @@ def test_carry_joined_by_shuffle_when_large(spark):
     shuffled = running(df, ["id"], ["seq"], agg, hot_key_rows=1, broadcast_carry_rows=0)
     plain = running(df, ["id"], ["seq"], agg, hot_key_rows=None)
     assert sorted(map(norm, shuffled.select("seq", "top.v", "n").collect())) == sorted(map(norm, plain.select("seq", "top.v", "n").collect()))
+
+
+def test_topic_order_holds_beyond_large_offsets(spark):
+    far = 1 << 41
+    rows = [("s", p, o, o, float((o * 7 + p) % 11)) for p in (0, 1) for o in (1, 2, far, far + 1, far + 2)]
+    df = spark.createDataFrame(rows, "id string, partition int, offset bigint, timestamp bigint, temperature double")
+    order = ["partition", "offset"]
+    for job in (rolling.rolling_max_by, rolling.rolling_max):
+        whole = job(df, order=order, hot_key_rows=None).collect()
+        for size in (1, 2, 3):
+            assert sorted(job(df, order=order, hot_key_rows=size).collect()) == sorted(whole)
+
+
+def test_timestamp_units_at_the_limits_of_64_bits(spark):
+    limits = spark.createDataFrame([(-(2**63),), (2**63 - 1,), (-1,)], "ts bigint")
+    found = [r[0] for r in limits.select(quality.epoch_seconds(F.col("ts"))).collect()]
+    assert found == [-(2**63) // 1000, (2**63 - 1) // 1000, -1]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import simulator, topic
@@ -11,7 +12,7 @@ from tidewater.sinks import write_files, write_labelled_text
 from tidewater.sources import literal
 from tidewater.sources.custom import read_step_replay
 from tidewater.sources.tables import READING_SCHEMA, table_path
-from tidewater.sources.text import read_text_lines
+from tidewater.sources.text import read_numbered_lines, read_text_lines
 
 
 def _local(path):
@@ -70,6 +71,24 @@ def test_write_files_makes_exactly_n_files(spark, sf001, scratch):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+@pytest.mark.parametrize("rows, partitions, files", [(8, 8, 8), (20, 10, 20), (21, 3, 4)])
+def test_write_files_leaves_no_file_empty(spark, scratch, rows, partitions, files):
+    df = spark.range(0, rows, 1, partitions)
+    write_files(df, scratch, files)
+    sizes = spark.read.parquet(scratch).groupBy(F.input_file_name()).count()
+    assert sizes.count() == files
+    assert sorted(r[0] for r in spark.read.parquet(scratch).collect()) == list(range(rows))
+
+
+def test_lines_of_equally_named_files_get_positions_of_their_own(spark, scratch):
+    for folder, lines in (("a", ["1", "2"]), ("b", ["3", "4", "5"])):
+        os.makedirs(os.path.join(_local(scratch), folder))
+        with open(os.path.join(_local(scratch), folder, "part.txt"), "w") as out:
+            out.write("\n".join(lines))
+    rows = read_numbered_lines(spark, f"{scratch}/*").orderBy("seq").collect()
+    assert [(r["seq"], r["value"]) for r in rows] == [(i, str(i + 1)) for i in range(5)]
+
+
 def test_labelled_text_sink(spark, scratch):
     df = spark.createDataFrame([("highStream", "x"), ("combine", "(a,1.0,高温！)")], "label string, line string")
     write_labelled_text(df, scratch)

@@ -36,7 +36,7 @@ class Rolling:
     order: list[str]
     aggs: list[RunningAgg]
     finish: Callable[[DataFrame], DataFrame]
-    bucket_by: Column | None = None
+    cut_within: str | None = None
 
     def apply(
         self,
@@ -47,7 +47,7 @@ class Rolling:
     ) -> DataFrame:
         """Rows of ``df`` with the running values, continuing from ``initial`` if given."""
         out = running(
-            df, self.keys, self.order, self.aggs, hot_key_rows, key_sizes=key_sizes, initial=initial, bucket_by=self.bucket_by
+            df, self.keys, self.order, self.aggs, hot_key_rows, key_sizes=key_sizes, initial=initial, cut_within=self.cut_within
         )
         return self.finish(out)
 
@@ -87,15 +87,9 @@ def _later_first(order: list[str]) -> Column:
     return F.struct(*[(-F.col(c)).alias(c) for c in order])
 
 
-def position_of(order: list[str]) -> Column | None:
-    """A single integral position for cutting hot keys along ``order``.
-
-    ``(partition, offset)`` becomes ``partition * 2**40 + offset``, which keeps the order
-    while offsets stay below 2**40 (about 10**12 records per partition).
-    """
-    if order == ["partition", "offset"]:
-        return F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")
-    return None
+def outer_order(order: list[str]) -> str | None:
+    """The column whose values keep hot-key buckets of their own: a topic's partition."""
+    return "partition" if order == ["partition", "offset"] else None
 
 
 def max_by_spec(
@@ -115,7 +109,7 @@ def max_by_spec(
         orders,
         [RunningAgg("__best", "max", best)],
         lambda out: out.select(*orders, *keys, *[F.col(f"__best.row.{c}").alias(c) for c in carry]),
-        position_of(orders),
+        outer_order(orders),
     )
 
 
@@ -126,7 +120,7 @@ def max_spec(columns: list[str], key: str | list[str] = "id", order: str | list[
         orders,
         [RunningAgg("__top", "max", java_double_key(value))],
         lambda out: out.select(*[F.col("__top.v").alias(c) if c == value else F.col(c) for c in columns]),
-        position_of(orders),
+        outer_order(orders),
     )
 
 

@@ -44,7 +44,6 @@ OVERSPLIT = 4
 _BUCKET = "__bucket"
 _LO = "__lo"
 _WIDTH = "__width"
-_POSITION = "__position"
 
 _KINDS = ("sum", "max", "min")
 
@@ -98,7 +97,7 @@ def running(
     broadcast_carry_rows: int = BROADCAST_CARRY_ROWS,
     key_sizes: DataFrame | None = None,
     initial: DataFrame | None = None,
-    bucket_by: Column | None = None,
+    cut_within: str | None = None,
 ) -> DataFrame:
     """``df`` with one column per aggregate in ``aggs``, computed per key in ``order``.
 
@@ -110,9 +109,8 @@ def running(
     key columns and the first order column that holds every row of ``df`` (it may hold more,
     such as unparsed lines). Bucket layout only affects speed, never results.
 
-    ``bucket_by`` is an integral expression, non-decreasing in ``order`` within a key, to cut
-    hot keys along instead of the first order column (for example a single position
-    computed from a partition and an offset).
+    ``cut_within`` names an integral first order column whose values keep buckets of their own, such
+    as a topic's partition: hot keys are then cut along the second order column, the offset.
 
     ``initial`` optionally holds each key's aggregate over rows that came before ``df`` (the
     key columns plus one column per aggregate name, as :func:`totals` returns); it is
@@ -121,14 +119,13 @@ def running(
     cols = df.columns
     # Evaluate the aggregate inputs once, as columns, so every stage sees plain attributes.
     inputs = {a.name: f"__in_{a.name}" for a in aggs}
-    extra = [] if bucket_by is None else [bucket_by.alias(_POSITION)]
-    base = df.select(*cols, *[a.expr.alias(inputs[a.name]) for a in aggs], *extra)
-    cut_col = order[0] if bucket_by is None else _POSITION
-    if bucket_by is not None and key_sizes is not None:
-        raise ValueError("key_sizes cannot be combined with bucket_by")
+    base = df.select(*cols, *[a.expr.alias(inputs[a.name]) for a in aggs])
+    cut_col = order[0] if cut_within is None else order[1]
+    if cut_within is not None and (key_sizes is not None or cut_within != order[0]):
+        raise ValueError("cut_within must be the first order column and cannot be combined with key_sizes")
 
     sizes_from = base if key_sizes is None else key_sizes
-    hot = _hot_keys(sizes_from, keys, cut_col, hot_key_rows) if hot_key_rows else []
+    hot = _hot_keys(sizes_from, keys, cut_col, hot_key_rows, cut_within) if hot_key_rows else []
     if not hot:
         scanned = _window_scan(base, keys, order, aggs, inputs).select(*cols, *[a.name for a in aggs])
         return _with_initial(scanned, initial, keys, aggs, cols)
@@ -140,10 +137,13 @@ def running(
         schema=", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
         + f", {_LO} bigint, {_WIDTH} bigint",
     )
+    bucket = F.expr(f"(`{cut_col}` - {_LO}) div {_WIDTH}")
+    outer = F.lit(0) if cut_within is None else F.col(cut_within)
     bucketed = _null_safe_join(base, F.broadcast(hot_df), keys, "left").withColumn(
         _BUCKET,
-        F.when(F.col(_WIDTH).isNull(), F.lit(0).cast("bigint")).otherwise(
-            F.floor((F.col(cut_col) - F.col(_LO)) / F.col(_WIDTH)).cast("bigint")
+        F.struct(
+            F.when(F.col(_WIDTH).isNull(), 0).otherwise(outer).cast("bigint").alias("outer"),
+            F.when(F.col(_WIDTH).isNull(), 0).otherwise(bucket).cast("bigint").alias("inner"),
         ),
     )
 
@@ -215,14 +215,15 @@ def _window_scan(df: DataFrame, partition: list[str], order: list[str], aggs: li
     )
 
 
-def _hot_keys(df: DataFrame, keys: list[str], bucket_col: str, hot_key_rows: int) -> list[dict]:
+def _hot_keys(df: DataFrame, keys: list[str], bucket_col: str, hot_key_rows: int, within: str | None = None) -> list[dict]:
     """Keys with more than ``hot_key_rows`` rows, with their bucket layout.
 
     At most ``rows / hot_key_rows`` keys qualify, so the collected list is bounded.
     """
+    outer = F.lit(1) if within is None else F.max(within) - F.min(within) + 1
     stats = (
         df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"), F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(bucket_col).alias("lo"), F.max(bucket_col).alias("hi"), outer.alias("outer"))
         .where(F.col("n") > F.lit(hot_key_rows))
         .collect()
     )
@@ -238,7 +239,7 @@ def _hot_keys(df: DataFrame, keys: list[str], bucket_col: str, hot_key_rows: int
                 **{k: row[k] for k in keys},
                 "lo": int(row["lo"]),
                 "width": width,
-                "buckets": math.ceil(span / width),
+                "buckets": math.ceil(span / width) * row["outer"],
             }
         )
     return hot

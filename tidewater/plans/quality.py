@@ -23,12 +23,13 @@ MILLIS_FROM = 10**11
 
 
 def is_millis(ts: Column) -> Column:
-    return F.abs(ts) >= F.lit(MILLIS_FROM)
+    return (ts >= MILLIS_FROM) | (ts <= -MILLIS_FROM)
 
 
 def epoch_seconds(ts: Column) -> Column:
     """A timestamp in whole epoch seconds, whatever unit it was written in."""
-    return F.when(is_millis(ts), F.floor(ts / F.lit(1000)).cast("bigint")).otherwise(ts)
+    whole = F.call_function("div", ts, F.lit(1000)) - F.when(ts % 1000 < 0, 1).otherwise(0)
+    return F.when(is_millis(ts), whole).otherwise(ts)
 
 
 def timestamp_units(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ partial output, and ``overwrite`` replaces an earlier result as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.render import labelled_line
@@ -35,7 +35,13 @@ def write_labelled_text(df: DataFrame, path: str, label: str = "label", line: st
 def write_files(df: DataFrame, path: str, files: int, mode: str = "overwrite") -> None:
     """Write ``df`` as exactly ``files`` Parquet files (non-empty when there are enough rows).
 
-    Round-robin repartitioning spreads rows evenly; a fixed partition count is not coalesced
-    by adaptive execution.
+    Rows are numbered without gaps, by the row counts of the input's partitions, and dealt to
+    the files in turn.
     """
-    df.repartition(files).write.mode(mode).parquet(path)
+    tagged = df.select("*", F.spark_partition_id().alias("__part"), F.monotonically_increasing_id().alias("__row"))
+    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("__part", (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first")).alias("__start"))
+    number = (F.col("__row") + F.col("__start")) % files
+    numbered = tagged.join(starts, "__part").withColumn("__file", number.cast("int"))
+    numbered.repartitionById(files, "__file").select(df.columns).write.mode(mode).parquet(path)

@@ -16,7 +16,7 @@ Lines split only at ``\\n``, so a trailing CR stays in the line as the source wr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -34,10 +34,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _split() -> Column:
+    # Files of the same name may lie in several folders, so a split is known by its file's path.
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")).alias("block")
+
+
 def read_text_split_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of arriving text files, one row per line, with the file split it came from.
 
-    Columns: ``source_file``, ``block`` (byte offset of the split in the file), ``value``.
+    Columns: ``source_file``, ``block`` (file path and byte offset of the split), ``value``.
     Large files are read in parallel splits; lines keep their file order within a split.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n")
@@ -45,23 +50,23 @@ def read_text_split_stream(spark: SparkSession, path: str, max_files_per_trigger
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        _split(),
         "value",
     )
 
 
 def read_text_split_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of text files: ``source_file``, ``block`` (split start), ``value``."""
+    """Batch read of text files: ``source_file``, ``block`` (file path and start of the split), ``value``."""
     raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(
         F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block"),
+        _split(),
         "value",
     )
 
 
 def number_lines(lines: DataFrame, start: int = 0) -> DataFrame:
-    """Give split-read lines their arrival position ``seq`` (file name order, then line order).
+    """Give split-read lines their arrival position ``seq`` (file path order, then line order).
 
     ``lines`` has ``source_file``, ``block`` and ``value`` as read from text files (batch,
     or one micro-batch of a stream). Each row gets ``monotonically_increasing_id``, which
@@ -74,7 +79,7 @@ def number_lines(lines: DataFrame, start: int = 0) -> DataFrame:
     splits = tagged.groupBy("source_file", "block").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first")
     )
-    ordered = Window.orderBy("source_file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "source_file",
         "block",
