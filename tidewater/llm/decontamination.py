@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.wordhash import slices, words_of
+from tidewater.llm.wordhash import Words, slices, words_of
 from tidewater.sources.tables import read_table
 
 # Items of one index. More items are searched in several passes, so that an index stays small.
@@ -30,6 +31,11 @@ COMMON = 0.05
 COLUMNS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def _words(texts: pa.Array) -> Words:
+    """Words without case and punctuation."""
+    return words_of(pc.utf8_lower(texts), bare=True)
+
+
 def _ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     """The n-grams of a sequence of word hashes."""
     grams = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
@@ -49,7 +55,7 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], texts: list[str], share: float, k1: float = 1.2, b: float = 0.75) -> None:
         self.ids = ids
-        words = words_of(pa.array(texts, pa.string()), lower=True, bare=True)
+        words = _words(pa.array(texts, pa.string()))
         owner = np.repeat(np.arange(len(ids)), words.counts)
         self.terms, index = np.unique(words.hashes, return_inverse=True)
         pairs, counts = np.unique(index * len(ids) + owner, return_counts=True)
@@ -73,7 +79,7 @@ class ItemIndex:
         for i, text in enumerate(texts):
             own = words.hashes[words.bounds[i] : words.bounds[i + 1]]
             body, _, answer = text.rstrip(" .!?\n").rpartition(". ")
-            size = len(words_of(pa.array([answer], pa.string()), bare=True).hashes) if body else 0
+            size = len(_words(pa.array([answer], pa.string())).hashes) if body else 0
             self.parts.append((own[: len(own) - size], own[len(own) - size :]))
         # A passage is two blocks of words, each as long as the longest item: every item lies whole in one.
         self.half = max(32, int(words.counts.max(initial=0)))
@@ -89,7 +95,7 @@ class ItemIndex:
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, overlap: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            words = words_of(part.column("text"), lower=True, bare=True)
+            words = _words(part.column("text"))
             place = np.minimum(np.searchsorted(index.terms, words.hashes), len(index.terms) - 1)
             known = index.terms[place] == words.hashes
             # Every word of a block counts once, with the best it gives to any item of an index block.

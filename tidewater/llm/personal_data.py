@@ -94,7 +94,9 @@ def _nearby(text: Column, span: Column) -> Column:
     """The words around a span, in lower case; words cut by the window's edge are left out."""
     before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
     after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-    whole = F.concat(F.regexp_replace(before, r"^\S*+", ""), F.lit(" "), F.regexp_replace(after, r"(?<!\S)\S++$", ""))
+    before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, r"^\S*+", "")).otherwise(before)
+    after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"(?<!\S)\S++$", "")).otherwise(after)
+    whole = F.concat(before, F.lit(" "), after)
     return F.array_distinct(F.regexp_extract_all(F.lower(whole), F.lit(_WORD), F.lit(0)))
 
 
