@@ -87,7 +87,7 @@ def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def _shares(docs: DataFrame, key: str, languages: list[str], above: Column) -> Column:
+def _shares(above: Column) -> Column:
     """Smoothed shares of the languages within a group, leaning on the shares of the level above."""
     return F.transform("counts", lambda n, i: (n + LEVEL_WEIGHT * F.element_at(above, i + 1)) / (F.col("total") + LEVEL_WEIGHT))
 
@@ -104,10 +104,10 @@ def host_priors(docs: DataFrame, languages: list[str]) -> tuple[DataFrame, list[
     whole = [(n + 1) / (row["total"] + len(languages)) for n in row["counts"]]
     start = F.array(*map(F.lit, whole))
     suffixes = _counts(docs.where("suffix is not null"), ["suffix"], languages)
-    suffixes = suffixes.select("suffix", _shares(suffixes, "suffix", languages, start).alias("above"))
+    suffixes = suffixes.select("suffix", _shares(start).alias("above"))
     hosts = _counts(docs.where("host is not null"), ["host", "suffix"], languages).join(suffixes, "suffix", "left")
     hosts = hosts.withColumn("above", F.coalesce("above", start))
-    return hosts.select("host", "suffix", _shares(hosts, "host", languages, F.col("above")).alias("prior")), whole
+    return hosts.select("host", "suffix", _shares(F.col("above")).alias("prior")), whole
 
 
 def identify_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:

@@ -118,7 +118,7 @@ def _search_block(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
 def usable_vectors(table: DataFrame, vector_id: str, vector: str, scale: int = 1024) -> DataFrame:
     """(id, vector): components become floor(scale * x); vectors that are null or hold null or non-finite ones go."""
     whole = F.transform(vector, lambda x: x.cast("double"))
-    odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
+    odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     usable = table.select(F.col(vector_id).cast("long").alias("id"), whole.alias("vector"))
     usable = usable.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", odd))
     return usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x * scale)))
