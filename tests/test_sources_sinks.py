@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import simulator, topic
 from tidewater.sinks import write_files, write_labelled_text
 from tidewater.sources import literal
-from tidewater.sources.custom import read_step_replay
+from tidewater.sources.custom import StepReplaySource, read_step_replay, read_step_replay_stream
 from tidewater.sources.tables import READING_SCHEMA, table_path
 from tidewater.sources.text import read_numbered_lines, read_text_lines
+from tidewater.streaming.sinks import append_files
 
 
 def _local(path):
@@ -59,7 +62,8 @@ def test_topic_readings_skip_invalid_records(spark, sf001):
     readings = topic.topic_readings_job(spark, sf001)
     keys = readings.select("partition", "offset")
     assert keys.distinct().count() == keys.count()
-    assert readings.where(F.col("id").startswith("﻿")).count() >= 0
+    raw = [(r["partition"], r["offset"]) for r in topic.topic_decode_job(spark, sf001).where("value IS NULL").collect()]
+    assert raw and not set(raw) & {tuple(r) for r in keys.collect()}
 
 
 def test_write_files_makes_exactly_n_files(spark, sf001, scratch):
@@ -96,26 +100,33 @@ def test_labelled_text_sink(spark, scratch):
     assert back == ["combine> (a,1.0,高温！)", "highStream> x"]
 
 
-def test_step_replay_source_as_a_stream(spark, sf0001, scratch):
-    from tidewater.sources.custom import read_step_replay_stream
-
-    path = table_path(sf0001, "sensor_steps")
-    stream = read_step_replay_stream(spark, path)
-    assert stream.isStreaming
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", f"{scratch}/out")
-        .option("checkpointLocation", f"{scratch}/cp")
-        .trigger(processingTime="1 second")
-        .start()
-    )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    got = spark.read.parquet(f"{scratch}/out")
-    table = spark.read.parquet(path)
-    assert got.count() == table.count() and got.exceptAll(table).count() == 0
+def test_step_replay_stream_reads_every_file_once_whatever_its_name(spark, sf0001, scratch):
+    steps = spark.read.parquet(table_path(sf0001, "sensor_steps"))
+    low, high = steps.where("seq < 100"), steps.where("seq >= 100")
+
+    def replayed():
+        stream = read_step_replay_stream(spark, f"{scratch}/steps")
+        append_files(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+        return sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+
+    low.write.parquet(f"{scratch}/steps/m")
+    assert replayed() == sorted(map(tuple, low.collect()))
+    # The next file's name sorts before the one already read, and the stream starts anew.
+    high.write.parquet(f"{scratch}/steps/a")
+    assert replayed() == sorted(map(tuple, steps.collect()))
+    assert replayed() == sorted(map(tuple, steps.collect()))
+
+
+def test_changed_file_stops_the_step_replay_stream(tmp_path):
+    file = tmp_path / "a.parquet"
+    pq.write_table(pa.table({"seq": [1]}), file)
+    reader = StepReplaySource({"path": str(tmp_path)}).streamReader(None)
+    read = reader.latestOffset()
+    assert len(reader.partitions(reader.initialOffset(), read)) == 1
+    os.utime(file, (1, 1))
+    pq.write_table(pa.table({"seq": [1, 2]}), file)
+    with pytest.raises(ValueError, match="a.parquet"):
+        reader.partitions(read, reader.latestOffset())
 
 
 def test_numbered_lines_from_raw_files_feed_the_jobs(spark, scratch):

@@ -7,13 +7,11 @@ in the query checkpoint so a restart resumes where it stopped.
 
 :class:`StepReplaySource` is the producer behind the simulated-sensor jobs: it replays a
 recorded random walk (``seq``, ``id``, ``timestamp``, ``start``, ``step``) stored as Parquet,
-one partition per row group, yielding Arrow record batches. As a stream its offset is the
-number of rows delivered, so a trigger picks up whole row groups added since the last one;
-files are taken in path order, so new files must sort after existing ones (for example
-names that start with a timestamp or a sequence number).
-Turning steps into levels is Spark's work (``operators.rolling.running_level``). The path is
-opened with pyarrow on the driver (to plan row groups) and on executors (to read them), so
-it must be a filesystem pyarrow can reach from both, such as a shared mount, HDFS or S3.
+one partition per row group, yielding Arrow record batches. As a stream it delivers every file
+once, by modification time and whatever its name, and opens only files that are new.
+Turning steps into levels is Spark's work (``operators.rolling.running_level``). The path is a
+plain path or a URI that pyarrow can open on the driver and on executors, such as a shared
+mount, HDFS or S3.
 """
 
 from __future__ import annotations
@@ -21,6 +19,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import (
     DataSource,
@@ -34,34 +35,48 @@ from tidewater.sources.tables import STEP_SCHEMA
 STEP_REPLAY_FORMAT = "step_replay"
 
 
+# How long after the newest file an older one may still appear, in nanoseconds: writers that run
+# side by side, or a job that publishes its files one by one, don't keep the order of their times.
+LATE_FILES = 3600 * 10**9
+
+
 @dataclass
 class RowGroupPartition(InputPartition):
-    """One Parquet row group: file, row group index, first row position overall."""
+    """One row group of a Parquet file below ``root``."""
 
+    root: str
     path: str
     row_group: int
-    first_row: int
-    rows: int
 
 
-def _row_groups(path: str) -> list[RowGroupPartition]:
-    import pyarrow.dataset as ds
+def _open(root: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(root)
+
 
-    parts: list[RowGroupPartition] = []
-    first = 0
-    dataset = ds.dataset(path, format="parquet")
-    for fragment in sorted(dataset.get_fragments(), key=lambda f: f.path):
-        for rg in fragment.row_groups:
-            parts.append(RowGroupPartition(fragment.path, rg.id, first, rg.num_rows))
-            first += rg.num_rows
-    return parts
+def _files(root: str) -> list[tuple[int, str]]:
+    """(modification time, path) of every data file, oldest first."""
+    store, folder = _open(root)
+    if store.get_file_info(folder).type == fs.FileType.File:
+        found = [store.get_file_info(folder)]
+    else:
+        found = store.get_file_info(fs.FileSelector(folder, recursive=True, allow_not_found=True))
+    hidden = lambda path: any(part[:1] in ("_", ".") for part in path[len(folder):].split("/"))
+    return sorted((f.mtime_ns, f.path) for f in found if f.type == fs.FileType.File and not hidden(f.path))
 
 
-def _read_row_group(part: RowGroupPartition, columns: list[str]) -> Iterator:
-    import pyarrow.parquet as pq
+def _row_groups(root: str, paths: list[str]) -> list[RowGroupPartition]:
+    store, _ = _open(root)
+    return [
+        RowGroupPartition(root, path, group)
+        for path in paths
+        for group in range(pq.read_metadata(path, filesystem=store).num_row_groups)
+    ]
 
-    table = pq.ParquetFile(part.path).read_row_group(part.row_group, columns=columns)
-    yield from table.to_batches()
+
+def _read_row_group(part: RowGroupPartition, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    store, _ = _open(part.root)
+    with pq.ParquetFile(part.path, filesystem=store) as file:
+        yield from file.iter_batches(row_groups=[part.row_group], columns=columns)
 
 
 class _StepReader(DataSourceReader):
@@ -70,32 +85,46 @@ class _StepReader(DataSourceReader):
         self.columns = columns
 
     def partitions(self):
-        return _row_groups(self.path)
+        return _row_groups(self.path, [path for _, path in _files(self.path)])
 
     def read(self, partition):
         yield from _read_row_group(partition, self.columns)
 
 
 class _StepStreamReader(DataSourceStreamReader):
+    """An offset names the files of the last hour and stands for all older ones.
+
+    ``since`` is the time from which files are named, ``files`` their times and paths.
+    """
+
     def __init__(self, path: str, columns: list[str]):
         self.path = path
         self.columns = columns
 
     def initialOffset(self):
-        return {"rows": 0}
+        return {"since": 0, "files": []}
 
     def latestOffset(self):
-        return {"rows": sum(p.rows for p in _row_groups(self.path))}
+        files = _files(self.path)
+        since = max(0, files[-1][0] - LATE_FILES) if files else 0
+        return {"since": since, "files": [[time, path] for time, path in files if time >= since]}
 
     def partitions(self, start, end):
-        lo, hi = start["rows"], end["rows"]
-        return [p for p in _row_groups(self.path) if lo <= p.first_row < hi]
+        read = {path: time for time, path in start["files"]}
+        ready = {path: time for time, path in end["files"]}
+        present = {path: time for time, path in _files(self.path) if time >= start["since"]}
+        changed = sorted(path for time, path in [*start["files"], *end["files"]] if present.get(path, time) != time)
+        missing = sorted(ready.keys() - read.keys() - present.keys())
+        if changed or missing:
+            raise ValueError(f"files must not change while they are read as a stream: {(changed + missing)[0]}")
+        new = [path for path, time in present.items() if path not in read and (path in ready or time < end["since"])]
+        return _row_groups(self.path, new)
 
     def read(self, partition):
         yield from _read_row_group(partition, self.columns)
 
     def commit(self, end):
-        # Row groups are immutable files; nothing to release once a batch is committed.
+        # The files stay where they are; nothing to release once a batch is committed.
         return None
 
     def stop(self):
