@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tidewater.plans import collection, quality, sensor, simulator, words
+from tidewater.plans import collection, history, quality, sensor, simulator, words
 
 TABLES = ["sensor_lines", "text_lines", "sensor_messages", "sensor_readings", "sensor_steps"]
 
@@ -41,6 +41,8 @@ CASES = {
     "tokenize_words": (words.tokenize_words, words.TOKENIZE_WORDS_SQL),
     "word_count_job": (words.word_count_job, words.WORD_COUNT_SQL),
     "word_count_by_file": (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
+    "file_keywords": (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    "sensor_history_job": (history.sensor_history_job, history.SENSOR_HISTORY_SQL),
     "running_word_count": (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
     "simulated_walk_job": (simulator.simulated_walk_job, simulator.SIMULATED_WALK_SQL),
     "simulated_rolling_max": (simulator.simulated_rolling_max, simulator.SIMULATED_ROLLING_MAX_SQL),

@@ -65,61 +65,6 @@ def read_lines(spark, folder):
     return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(folder)
 
 
-def test_rolling_streams_equal_batch_over_cuts(spark, scratch):
-    rows = lines_rows(EDGE_LINES)
-    stage(spark, rows, LINES_SCHEMA, f"{scratch}/in", [2, 4])
-    batch_lines = spark.createDataFrame(rows, LINES_SCHEMA)
-    readings = sensor.parse.parse_readings(batch_lines)
-    for name, job, want in [
-        ("max_by", jobs.rolling_max_by, rolling.rolling_max_by(readings)),
-        ("reduce", jobs.rolling_reduce, rolling.rolling_max(readings)),
-    ]:
-        out = f"{scratch}/{name}"
-        run(job(read_lines(spark, f"{scratch}/in")), out, f"{scratch}/cp_{name}")
-        got = spark.read.parquet(out).select(*want.columns)
-        assert bag(got) == bag(want), name
-
-
-def test_rolling_stream_survives_restart(spark, scratch):
-    rows = lines_rows(EDGE_LINES)
-    folder = f"{scratch}/in"
-    stage(spark, rows[:3], LINES_SCHEMA, folder, [1])
-    out, cp = f"{scratch}/out", f"{scratch}/cp"
-    run(jobs.rolling_max_by(read_lines(spark, folder)), out, cp)
-    first = spark.read.parquet(out).count()
-    assert first == 3
-    # More files arrive; the restarted query continues from its checkpoint and state.
-    later = spark.createDataFrame(rows[3:], LINES_SCHEMA)
-    later.coalesce(1).write.parquet(f"{folder}/part900")
-    run(jobs.rolling_max_by(read_lines(spark, folder)), out, cp)
-    want = rolling.rolling_max_by(sensor.parse.parse_readings(spark.createDataFrame(rows, LINES_SCHEMA)))
-    got = spark.read.parquet(out).select(*want.columns)
-    assert bag(got) == bag(want)
-
-
-def test_running_word_count_stream_equals_batch(spark, scratch):
-    values = ["hello world", "hello flink", "", "  ", "hello  you", "you"]
-    rows = lines_rows(values)
-    stage(spark, rows, LINES_SCHEMA, f"{scratch}/in", [1, 3])
-    out = f"{scratch}/out"
-    run(jobs.running_word_count(read_lines(spark, f"{scratch}/in")), out, f"{scratch}/cp")
-    want = word_ops.running_word_count(word_ops.tokenize(spark.createDataFrame(rows, LINES_SCHEMA)))
-    assert bag(spark.read.parquet(out).select(*want.columns)) == bag(want)
-
-
-def test_simulated_walk_stream_equals_batch(spark, scratch):
-    rows = [(i, f"s{i % 2}", 1000 + i, 60.0 + (i % 2), float(i) / 3) for i in range(12)]
-    schema = "seq bigint, id string, timestamp bigint, start double, step double"
-    stage(spark, rows, schema, f"{scratch}/in", [3, 7])
-    steps = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
-    out = f"{scratch}/out"
-    run(jobs.simulated_walk(steps), out, f"{scratch}/cp")
-    want = {r["seq"]: r["temperature"] for r in rolling.running_level(spark.createDataFrame(rows, schema)).collect()}
-    got = {r["seq"]: r["temperature"] for r in spark.read.parquet(out).collect()}
-    assert set(got) == set(want)
-    assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
-
-
 def test_ingest_writes_every_line_once_across_restart(spark, scratch):
     rows = lines_rows(EDGE_LINES)
     folder = f"{scratch}/in"
@@ -141,9 +86,36 @@ def test_upserts_equal_batch_totals(spark, scratch):
     stage(spark, rows, LINES_SCHEMA, f"{scratch}/in", [1, 2])
     table = f"{scratch}/totals"
     jobs.upsert_word_totals(read_lines(spark, f"{scratch}/in"), table, f"{scratch}/cp").awaitTermination()
-    got = {r["word"]: r["cnt"] for r in sinks.read_current(spark, table).collect()}
+    got = {r["word"]: r["cnt"] for r in jobs.read_word_totals(spark, table).collect()}
     assert got == {"a": 3, "b": 2, "c": 1, "": 1}
-    assert len(sinks.versions(spark, table)) == 3
+
+
+def test_totals_survive_replays_and_compaction(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
+    merge = lambda parts: parts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+    for batch_id in [0, 1, 1, 2, 2, 3, 4, 5, 5, 6]:  # some batches are written, but not committed, and run again
+        counts = spark.createDataFrame([("all", 1), (f"only {batch_id}", 1)], "word string, cnt bigint")
+        sinks.write_totals(counts, scratch, batch_id, merge)
+    got = {r["word"]: r["cnt"] for r in sinks.read_totals(spark, scratch, merge).collect()}
+    assert got == {"all": 7} | {f"only {n}": 1 for n in range(7)}
+    # A batch writes its own keys only, unless it compacts.
+    assert spark.read.parquet(sinks.batch_folder(scratch, 6)).count() == 2
+    assert spark.read.parquet(sinks.batch_folder(scratch, 5)).count() == 7
+
+
+def test_retries_are_dropped_across_a_restart(spark, scratch):
+    # Made-up records: (offset, payload, producer, its sequence number).
+    sent = [(0, b"s, 1, 5.0", 7, 1), (1, b"s, 1, 5.0", 7, 2), (2, b"s, 1, 5.0", 7, 1), (3, b"bad", 7, 3), (4, b"s, 1, 5.0", None, 1)]
+    late = [(5, b"s, 1, 5.0", 7, 2), (6, b"bad", 7, 3), (7, b"s, 1, 5.0", None, 1), (8, b"s, 2, 6.0", 8, 1)]
+    schema = "topic string, partition int, offset bigint, key binary, value binary, producer_id bigint, producer_seq bigint"
+    readings, rejected = f"{scratch}/readings", f"{scratch}/rejected"
+    for part in (sent, late):
+        rows = [("sensor", 0, offset, None, value, producer, number) for offset, value, producer, number in part]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        records = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+        jobs.ingest_sent_once(records, readings, rejected, f"{scratch}/stamps", f"{scratch}/checkpoint").awaitTermination()
+    assert sorted(r["offset"] for r in sinks.read_batches(spark, readings).collect()) == [0, 1, 4, 7, 8]
+    assert [r["offset"] for r in sinks.read_batches(spark, rejected).collect()] == [3]
 
 
 def test_hottest_upsert_equals_batch(spark, scratch):
@@ -151,7 +123,7 @@ def test_hottest_upsert_equals_batch(spark, scratch):
     stage(spark, rows, LINES_SCHEMA, f"{scratch}/in", [2, 5])
     table = f"{scratch}/hottest"
     jobs.upsert_hottest(read_lines(spark, f"{scratch}/in"), table, f"{scratch}/cp").awaitTermination()
-    got = {r["id"]: (r["seq"], r["temperature"]) for r in sinks.read_current(spark, table).collect()}
+    got = {r["id"]: (r["seq"], r["temperature"]) for r in jobs.read_hottest(spark, table).collect()}
     assert got["a"] == (1, 9.0)
     assert got["b"][0] == 6 and math.isnan(got["b"][1])
 
@@ -180,8 +152,8 @@ def test_topic_rolling_orders_by_partition_then_offset(spark, scratch):
     stage(spark, rows, MESSAGE_SCHEMA, f"{scratch}/in", [2, 4])
     stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
     out = f"{scratch}/out"
-    run(jobs.topic_rolling_max_by(stream), out, f"{scratch}/cp")
-    got = {(r["partition"], r["offset"]): (r["timestamp"], r["temperature"]) for r in spark.read.parquet(out).collect()}
+    jobs.topic_rolling_max_by_batches(stream, out, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
+    got = {(r["partition"], r["offset"]): (r["timestamp"], r["temperature"]) for r in sinks.read_batches(spark, out).collect()}
     assert got == {(0, 0): (1, 5.0), (0, 1): (2, 7.0), (0, 2): (2, 7.0), (1, 0): (2, 7.0), (1, 3): (5, 8.0)}
 
 

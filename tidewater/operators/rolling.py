@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.order import java_double_key
-from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS, RunningAgg, running, totals
+from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS, RunningAgg, merge_totals, running, totals
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,13 @@ class Rolling:
         )
         return self.finish(out)
 
-    def state(self, df: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-        """Per key, the aggregates over ``initial`` and all of ``df``."""
-        return totals(df, self.keys, self.aggs, initial)
+    def state(self, df: DataFrame) -> DataFrame:
+        """Per key, the aggregates over all of ``df``."""
+        return totals(df, self.keys, self.aggs)
+
+    def merge(self, states: DataFrame) -> DataFrame:
+        """One row per key from the states of several batches."""
+        return merge_totals(states, self.keys, self.aggs)
 
 
 def _as_list(v: str | list[str]) -> list[str]:

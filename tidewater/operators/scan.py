@@ -185,21 +185,17 @@ def _with_initial(scanned: DataFrame, initial: DataFrame | None, keys: list[str]
     )
 
 
-def totals(df: DataFrame, keys: list[str], aggs: list[RunningAgg], initial: DataFrame | None = None) -> DataFrame:
-    """Each key's aggregate over all rows of ``df`` (combined with ``initial`` if given).
+def totals(df: DataFrame, keys: list[str], aggs: list[RunningAgg]) -> DataFrame:
+    """Each key's aggregate over all rows of ``df``: the keys, then one column per aggregate.
 
-    This is the value the running aggregate reaches at a key's last row: the state a stream
-    carries into its next micro-batch. Columns: the keys, then one column per aggregate.
+    This is the value the running aggregate reaches at a key's last row.
     """
-    batch = df.groupBy(*keys).agg(*[_agg(a.kind, a.expr).alias(a.name) for a in aggs])
-    if initial is None:
-        return batch
-    prior = initial.select(*keys, *[F.col(a.name).alias(f"__init_{a.name}") for a in aggs])
-    both = batch.join(prior, [batch[k].eqNullSafe(prior[k]) for k in keys], "full_outer")
-    return both.select(
-        *[F.coalesce(batch[k], prior[k]).alias(k) for k in keys],
-        *[_combine(a.kind, F.col(f"__init_{a.name}"), batch[a.name]).alias(a.name) for a in aggs],
-    )
+    return df.groupBy(*keys).agg(*[_agg(a.kind, a.expr).alias(a.name) for a in aggs])
+
+
+def merge_totals(parts: DataFrame, keys: list[str], aggs: list[RunningAgg]) -> DataFrame:
+    """One row per key from several results of :func:`totals`."""
+    return parts.groupBy(*keys).agg(*[_agg(a.kind, F.col(a.name)).alias(a.name) for a in aggs])
 
 
 def _window_scan(df: DataFrame, partition: list[str], order: list[str], aggs: list[RunningAgg], inputs: dict[str, str]) -> DataFrame:

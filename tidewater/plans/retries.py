@@ -10,6 +10,8 @@ from tidewater.operators import readings as parse
 from tidewater.sources.tables import read_table
 from tidewater.sources.topic import SENSOR_TOPIC
 
+PRODUCER_STAMP = ["topic", "partition", "producer_id", "producer_seq"]
+
 
 def mark_retries(records: DataFrame) -> DataFrame:
     """Add ``retry``: whether an earlier record of the partition bears the same producer's stamp.
@@ -19,7 +21,7 @@ def mark_retries(records: DataFrame) -> DataFrame:
     """
     stamped = F.col("producer_id").isNotNull() & F.col("producer_seq").isNotNull()
     alone = F.when(~stamped, F.col("offset"))
-    stamp = Window.partitionBy("topic", "partition", "producer_id", "producer_seq", alone)
+    stamp = Window.partitionBy(*PRODUCER_STAMP, alone)
     return records.withColumn("retry", stamped & (F.col("offset") > F.min("offset").over(stamp)))
 
 

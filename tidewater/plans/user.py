@@ -83,6 +83,12 @@ def keep_max_temperature(acc: dict, row: dict) -> dict:
     }
 
 
+def dead_band(last: dict, row: dict, width: float = 5.0) -> dict:
+    """Fold step: keep the last reading until one differs from it by more than ``width`` degrees."""
+    moved = abs(row["temperature"] - last["temperature"]) > width
+    return dict(row) if moved else last | {"seq": row["seq"]}
+
+
 def temperature_band(row: dict) -> list[str]:
     """``["high"]`` above 30 degrees, else ``["low"]``."""
     return [routing.HIGH] if is_hot(row) else [routing.LOW]

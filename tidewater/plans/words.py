@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidewater.operators import sketches
 from tidewater.operators import words as word_ops
 from tidewater.sinks import write_table, write_text
-from tidewater.sources.tables import text_lines
+from tidewater.sources.tables import read_table, text_lines
 
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,6 +36,18 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_ops.word_counts(words, by=("source_file",))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, most: int = 10) -> DataFrame:
+    """The words that set each file apart most: frequent in it, and found in few other files."""
+    counts = word_count_by_file(spark, tables_dir)
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    total = read_table(spark, tables_dir, "text_lines").select(F.count_distinct("source_file")).scalar()
+    scored = counts.join(spread, "word").withColumn("total", total).where("files < total")
+    scored = scored.withColumn("score", F.col("cnt") * F.log(F.col("total") / F.col("files")))
+    best = Window.partitionBy("source_file").orderBy(F.round("score", 6).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    return ranked.select("source_file", "rank", "word", "cnt", "score")
+
+
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word occurrence with how often the word has occurred so far."""
     return word_ops.running_word_count(tokenize_words(spark, tables_dir))
@@ -76,6 +89,17 @@ SELECT word, count(*)::BIGINT AS cnt FROM words GROUP BY word"""
 WORD_COUNT_BY_FILE_SQL = TEXT_WORDS_CTE + """
 SELECT source_file, word, count(*)::BIGINT AS cnt FROM words GROUP BY source_file, word"""
 
+FILE_KEYWORDS_SQL = TEXT_WORDS_CTE + """,
+counts AS (SELECT source_file, word, count(*)::BIGINT AS cnt FROM words GROUP BY source_file, word),
+spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word),
+scored AS (
+  SELECT source_file, word, cnt, cnt * ln(total / files) AS score
+  FROM counts JOIN spread USING (word), (SELECT count(DISTINCT source_file) AS total FROM text_lines)
+  WHERE files < total)
+SELECT source_file, rank, word, cnt, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY round(score, 6) DESC, word)::INTEGER AS rank FROM scored)
+WHERE rank <= 10"""
+
 RUNNING_WORD_COUNT_SQL = TEXT_WORDS_CTE + """
 SELECT seq, pos, word, count(*) OVER (
   PARTITION BY word ORDER BY seq, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cnt

@@ -5,16 +5,14 @@ scanned with the same skew-safe running aggregate as the batch jobs, and seeded
 key's totals from before the batch. Two things are written per batch ``N``:
 
 * the output rows, to ``out/batch_id=N`` (overwrite);
-* the new per-key totals, to ``state/version=N`` (overwrite), built from the newest state
-  version older than ``N`` and the batch.
+* the totals of the batch's own keys, to ``state/batch_id=N`` (overwrite); they are merged when
+  a later batch reads them (:func:`tidewater.streaming.sinks.totals_before`).
 
 A batch replayed after a failure reads the same older state and rewrites the same
-folders, so every output row is written once. The state is a table with one row per key:
-it is joined to the batch by key (broadcast when Spark's size estimate is small, a shuffle
-join otherwise) and rewritten once per batch.
+folders, so every output row is written once. Earlier totals are joined to the batch by key,
+by broadcast when Spark's size estimate is small and by a shuffle otherwise.
 
-Compared with the Python stateful operators in :mod:`tidewater.streaming.state`, no row
-crosses into Python, and a key that is hot within a micro-batch is still split across
+No row crosses into Python, and a key that is hot within a micro-batch is still split across
 tasks. Micro-batches must arrive in order (files or offsets in arrival order).
 """
 
@@ -43,15 +41,13 @@ def rolling_stream(
     """Run ``spec_for(prepare(batch))`` over every micro-batch, carrying per-key state."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = prepare(batch).persist()
         try:
             spec = spec_for(rows)
-            before = sinks.previous_version(spark, state_path, batch_id)
-            previous = spark.read.parquet(sinks.version_folder(state_path, before)) if before is not None else None
-            out = spec.apply(rows, hot_key_rows, initial=previous)
+            earlier = sinks.totals_before(batch.sparkSession, state_path, batch_id, spec.merge)
+            out = spec.apply(rows, hot_key_rows, initial=earlier)
             out.write.mode("overwrite").parquet(sinks.batch_folder(out_path, batch_id))
-            spec.state(rows, previous).write.mode("overwrite").parquet(sinks.version_folder(state_path, batch_id))
+            sinks.write_totals(spec.state(rows), state_path, batch_id, spec.merge)
         finally:
             rows.unpersist()
 

@@ -8,14 +8,10 @@ query into a sink), so the same code runs over files, a topic or a socket:
 * topic streams have the Kafka source's columns;
 * step streams have the simulator's ``seq``, ``id``, ``timestamp``, ``start``, ``step``.
 
-Stateless jobs reuse the batch operators unchanged. Rolling jobs come in two forms:
-
-* ``*_batches`` run each micro-batch through the batch running scan on the JVM, seeded with
-  a versioned per-key state table (:mod:`tidewater.streaming.batched`); no row crosses into
-  Python and hot keys are still split. This is the form for throughput.
-* the others keep per-key state in Spark's state store through ``applyInPandasWithState``
-  (:mod:`tidewater.streaming.state`); state updates touch only the keys of a batch, which
-  suits very many keys and small, frequent batches.
+Stateless jobs reuse the batch operators unchanged. Rolling jobs (``*_batches``) run each
+micro-batch through the batch running scan, continued from the totals of earlier batches
+(:mod:`tidewater.streaming.batched`). Caller-supplied folds and the socket count keep their
+state in Spark's state store (:mod:`tidewater.streaming.state`).
 
 Sinks are exactly-once (see :mod:`tidewater.streaming.sinks`). Raw text files are landed with
 :func:`land_text_files` and the landed table is streamed into the other jobs.
@@ -31,13 +27,17 @@ from tidewater.functions.order import java_double_key
 from tidewater.operators import fields as field_ops
 from tidewater.operators import readings as parse
 from tidewater.operators import rolling as rolling_ops
+from tidewater.operators import routing
 from tidewater.operators import words as word_ops
+from tidewater.plans.history import start_of
+from tidewater.plans.quality import epoch_seconds
+from tidewater.plans.retries import PRODUCER_STAMP, mark_retries
 from tidewater.plans.sensor import split_merge_lines
 from tidewater.plans.topic import parse_records
 from tidewater.sources.socket import read_socket_lines
 from tidewater.sources.tables import LINES_SCHEMA, STEP_SCHEMA
 from tidewater.sources.text import number_lines, read_text_split_stream
-from tidewater.sources.topic import decode_records, read_topic_stream
+from tidewater.sources.topic import decode_records
 from tidewater.streaming import batched, sinks, state
 
 TOPIC_ORDER = ["partition", "offset"]
@@ -95,32 +95,17 @@ def topic_split_merge(records: DataFrame) -> DataFrame:
     return split_merge_lines(topic_readings(records), order=tuple(TOPIC_ORDER))
 
 
-# -- stateful jobs --------------------------------------------------------------------------
-
-
-def rolling_max_by(lines: DataFrame) -> DataFrame:
-    """Per sensor, after each reading, its hottest reading so far."""
-    return state.running_max_by_state(readings(lines), "id", ["seq"], "temperature", ["timestamp", "temperature"])
-
-
-def rolling_reduce(lines: DataFrame) -> DataFrame:
-    """Per sensor, after each reading, its own timestamp and the highest temperature so far."""
-    return state.running_max_state(readings(lines), "id", ["seq"], "temperature")
-
-
-def topic_rolling_max_by(records: DataFrame) -> DataFrame:
-    """Per sensor of the topic, after each valid record, the hottest reading so far."""
-    return state.running_max_by_state(topic_readings(records), "id", TOPIC_ORDER, "temperature", ["timestamp", "temperature"])
-
-
-def topic_rolling_reduce(records: DataFrame) -> DataFrame:
-    """Per sensor of the topic, the record's own timestamp and the highest temperature so far."""
-    return state.running_max_state(topic_readings(records), "id", TOPIC_ORDER, "temperature")
+def connect_feeds(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Readings of the sensor files and of the topic as one stream: ``origin``, ``id``, ``temperature``, ``status``."""
+    mapped = lambda rows, origin: rows.select(
+        F.lit(origin).alias("origin"), "id", "temperature", routing.status_text().alias("status")
+    )
+    return routing.co_map(
+        lines, records, lambda rows: mapped(readings(rows), "file"), lambda rows: mapped(topic_readings(rows), "topic")
+    )
 
 
-def running_word_count(lines: DataFrame) -> DataFrame:
-    """Each word occurrence with how often the word has arrived so far."""
-    return state.running_count_state(word_ops.tokenize(lines), "word", ["seq", "pos"])
+# -- stateful jobs --------------------------------------------------------------------------
 
 
 def socket_word_count(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -139,14 +124,8 @@ def fold_readings(lines: DataFrame, fn, schema: str = "seq bigint, id string, ti
     return state.fold_state(readings(lines), "id", ["seq"], fn, schema)
 
 
-def simulated_walk(steps: DataFrame) -> DataFrame:
-    """Per simulated sensor, the level emitted before each step."""
-    return state.running_level_state(steps, "id", "seq", "start", "step", "temperature", ["seq", "id", "timestamp"])
-
-
 # -- stateful jobs on the JVM, one micro-batch at a time -------------------------------------
-# Same results as the functions above; state is a versioned per-key table and output goes
-# to batch folders of ``out_path`` (read with ``sinks.read_batches``).
+# Output goes to batch folders of ``out_path`` (read with ``sinks.read_batches``).
 
 
 def rolling_max_by_batches(lines: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -196,14 +175,14 @@ def simulated_walk_batches(steps: DataFrame, out_path: str, state_path: str, che
 
 
 def decode_topic(
-    spark: SparkSession, bootstrap_servers: str, out_path: str, checkpoint: str, topic: str = "sensor", trigger: dict | None = None
+    records: DataFrame, out_path: str, checkpoint: str, topic: str = "sensor", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Subscribe to ``topic`` and append decoded records (topic, partition, offset, key, value).
+    """Append the decoded records of ``topic`` (topic, partition, offset, key, value).
 
-    The Kafka source records consumed offsets in ``checkpoint``, and the file sink commits
-    each micro-batch once, so a restart neither skips nor repeats records.
+    ``records`` is a live topic (:func:`tidewater.sources.topic.read_topic_stream`) or recorded
+    ones. Their consumed offsets are kept in ``checkpoint``, and the file sink commits each
+    micro-batch once, so a restart neither skips nor repeats records.
     """
-    records = read_topic_stream(spark, bootstrap_servers, topic)
     return sinks.append_files(decode_records(records, topic), out_path, checkpoint, trigger)
 
 
@@ -240,41 +219,93 @@ def ingest_topic(records: DataFrame, readings_path: str, quarantine_path: str, c
     )
 
 
-def _merge_word_totals(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    counts = word_ops.word_counts(word_ops.tokenize(batch, keep=()))
-    if previous is None:
-        return counts
-    joined = previous.alias("p").join(counts.alias("b"), F.col("p.word").eqNullSafe(F.col("b.word")), "full_outer")
-    return joined.select(
-        F.coalesce(F.col("p.word"), F.col("b.word")).alias("word"),
-        (F.coalesce(F.col("p.cnt"), F.lit(0)) + F.coalesce(F.col("b.cnt"), F.lit(0))).cast("bigint").alias("cnt"),
-    )
+def ingest_sent_once(
+    records: DataFrame, readings_path: str, quarantine_path: str, stamps_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """As :func:`ingest_topic` for records with producer stamps, without producer retries.
+
+    The stamps seen so far are kept at ``stamps_path``, so a retry is recognised however late it
+    comes. Records of a partition must arrive in offset order.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sent = sinks.totals_before(batch.sparkSession, stamps_path, batch_id, DataFrame.distinct)
+        first = mark_retries(batch).where("NOT retry")
+        fresh = first if sent is None else first.join(sent, PRODUCER_STAMP, "left_anti")
+        classified = topic_classified(fresh).persist()
+        try:
+            valid = classified.where("reason IS NULL").select(*TOPIC_ORDER, "id", "timestamp", "temperature")
+            valid.write.mode("overwrite").parquet(sinks.batch_folder(readings_path, batch_id))
+            rejected = classified.where("reason IS NOT NULL").select(*TOPIC_ORDER, "reason")
+            rejected.write.mode("overwrite").parquet(sinks.batch_folder(quarantine_path, batch_id))
+        finally:
+            classified.unpersist()
+        stamps = batch.select(PRODUCER_STAMP).dropna().distinct()
+        sinks.write_totals(stamps, stamps_path, batch_id, DataFrame.distinct)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _sum_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
 def upsert_word_totals(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``word``, ``cnt`` totals in a versioned table, merged per micro-batch."""
-    return sinks.upsert_versions(lines, table_path, checkpoint, _merge_word_totals, trigger)
+    """Keep ``word``, ``cnt`` totals up to date; read them with :func:`read_word_totals`."""
+    counts = lambda batch: word_ops.word_counts(word_ops.tokenize(batch, keep=()))
+    return sinks.keep_totals(lines, table_path, checkpoint, counts, _sum_counts, trigger)
 
 
-def _best_key():
-    return F.struct(java_double_key("temperature").alias("k"), (-F.col("seq")).alias("o"))
+def read_word_totals(spark: SparkSession, table_path: str) -> DataFrame | None:
+    return sinks.read_totals(spark, table_path, _sum_counts)
 
 
-def _merge_hottest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    r = parse.parse_readings(batch)
-    best = r.groupBy("id").agg(F.max(F.struct(_best_key().alias("key"), F.struct("seq", "timestamp", "temperature").alias("row"))).alias("b"))
-    best = best.select("id", "b.row.seq", "b.row.timestamp", "b.row.temperature")
-    if previous is None:
-        return best
-    both = previous.unionByName(best)
-    top = both.groupBy("id").agg(F.max(F.struct(_best_key().alias("key"), F.struct("seq", "timestamp", "temperature").alias("row"))).alias("b"))
-    return top.select("id", "b.row.seq", "b.row.timestamp", "b.row.temperature")
+def _hottest(rows: DataFrame) -> DataFrame:
+    """Each sensor's hottest reading; the earliest of equally hot ones."""
+    key = F.struct(java_double_key("temperature").alias("k"), (-F.col("seq")).alias("o"))
+    best = F.max(F.struct(key.alias("key"), F.struct("seq", "timestamp", "temperature").alias("row")))
+    return rows.groupBy("id").agg(best.alias("b")).select("id", "b.row.seq", "b.row.timestamp", "b.row.temperature")
 
 
 def upsert_hottest(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each sensor's hottest reading in a versioned table; a row changes only when a
-    strictly hotter reading arrives."""
-    return sinks.upsert_versions(lines, table_path, checkpoint, _merge_hottest, trigger)
+    """Keep each sensor's hottest reading; it changes only when a strictly hotter one arrives."""
+    return sinks.keep_totals(lines, table_path, checkpoint, lambda batch: _hottest(readings(batch)), _hottest, trigger)
+
+
+def read_hottest(spark: SparkSession, table_path: str) -> DataFrame | None:
+    return sinks.read_totals(spark, table_path, _hottest)
+
+
+def _by_hour(rows: DataFrame) -> DataFrame:
+    hour = start_of(epoch_seconds(F.col("timestamp")), 3600)
+    return rows.groupBy("id", hour.alias("hour_start")).agg(
+        F.count("*").alias("readings"),
+        F.min("temperature").alias("min_temp"),
+        F.sum("temperature").alias("total"),
+        F.max("temperature").alias("max_temp"),
+    )
+
+
+def _merge_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("id", "hour_start").agg(
+        F.sum("readings").alias("readings"),
+        F.min("min_temp").alias("min_temp"),
+        F.sum("total").alias("total"),
+        F.max("max_temp").alias("max_temp"),
+    )
+
+
+def upsert_hourly_summary(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep temperatures per sensor and UTC hour of the readings' own time, however late they arrive."""
+    return sinks.keep_totals(lines, table_path, checkpoint, lambda batch: _by_hour(readings(batch)), _merge_hours, trigger)
+
+
+def read_hourly_summary(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """``id``, ``hour_start`` in epoch seconds, ``readings``, ``min_temp``, ``mean_temp``, ``max_temp``."""
+    hours = sinks.read_totals(spark, table_path, _merge_hours)
+    mean = (F.col("total") / F.col("readings")).alias("mean_temp")
+    return None if hours is None else hours.select("id", "hour_start", "readings", "min_temp", mean, "max_temp")
 
 
 # -- landing raw text files -----------------------------------------------------------------

@@ -5,9 +5,9 @@
 * :func:`write_batches` ``foreachBatch`` writers that put each micro-batch into its own
   ``batch_id=N`` folder with overwrite: a batch replayed after a restart replaces its own
   output, so every row is written once. Several tables can be fed from one read.
-* :func:`upsert_versions` keyed tables updated per micro-batch by copy-on-write: version
-  ``N`` is built from the newest version before ``N`` and the batch, so a replay rebuilds
-  the same version. Readers take the newest complete version.
+* :func:`keep_totals` keyed tables of totals. A micro-batch writes the totals of its own rows
+  only, again to a folder of its own, and readers merge them. Every ``COMPACT_EVERY``-th batch
+  writes the totals of all rows so far instead, so a reader never needs more folders than that.
 
 Folders starting with ``_`` (such as ``_totals``) are ignored by Spark's file readers.
 """
@@ -20,7 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
-VERSION_PREFIX = "version="
+
+# A longer interval rewrites old totals less often and leaves readers more folders to merge.
+COMPACT_EVERY = 20
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -57,10 +61,6 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def version_folder(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION_PREFIX}{version}"
-
-
 def write_batches(
     stream: DataFrame,
     outputs: dict[str, Callable[[DataFrame], DataFrame]],
@@ -105,52 +105,35 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
-def versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of a table written by :func:`upsert_versions`, ascending."""
-    out = []
-    for name in _hadoop_children(spark, path):
-        if name.startswith(VERSION_PREFIX) and _committed(spark, f"{path.rstrip('/')}/{name}"):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
+def totals_before(spark: SparkSession, path: str, batch_id: int, merge: Merge) -> DataFrame | None:
+    """Totals over all micro-batches before ``batch_id``; ``None`` before the first."""
+    first = max(0, batch_id // COMPACT_EVERY * COMPACT_EVERY - 1)
+    folders = [batch_folder(path, n) for n in range(first, batch_id)]
+    return merge(spark.read.parquet(*folders)) if folders else None
 
 
-def previous_version(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """The newest committed version older than ``batch_id``.
-
-    Micro-batch ids are consecutive and every batch writes a version, so ``batch_id - 1`` is
-    checked first; the folder is listed only when it is missing.
-    """
-    if batch_id > 0 and _committed(spark, version_folder(path, batch_id - 1)):
-        return batch_id - 1
-    older = [v for v in versions(spark, path) if v < batch_id]
-    return older[-1] if older else None
+def write_totals(totals: DataFrame, path: str, batch_id: int, merge: Merge) -> None:
+    """Write the totals of one micro-batch. A replay of the batch replaces them."""
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        earlier = totals_before(totals.sparkSession, path, batch_id, merge)
+        totals = totals if earlier is None else merge(earlier.unionByName(totals))
+    totals.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def read_current(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame | None:
-    """The newest committed version of a versioned table (``empty`` if there is none)."""
-    vs = versions(spark, path)
-    if not vs:
-        return empty
-    return spark.read.parquet(version_folder(path, vs[-1]))
+def read_totals(spark: SparkSession, path: str, merge: Merge) -> DataFrame | None:
+    """Totals over all micro-batches written so far; ``None`` if there are none."""
+    prefix = f"{BATCH_COLUMN}="
+    ids = [int(name[len(prefix):]) for name in _hadoop_children(spark, path) if name.startswith(prefix)]
+    newest = next((n for n in sorted(ids, reverse=True) if _committed(spark, batch_folder(path, n))), None)
+    return None if newest is None else totals_before(spark, path, newest + 1, merge)
 
 
-def upsert_versions(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    trigger: dict | None = None,
+def keep_totals(
+    stream: DataFrame, path: str, checkpoint: str, summarise: Merge, merge: Merge, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep a keyed table at ``path`` updated by ``merge(previous, batch)`` per micro-batch.
-
-    ``previous`` is the newest committed version older than the batch (``None`` at first).
-    """
+    """Keep totals per key at ``path``: ``summarise`` gives a micro-batch's, ``merge`` combines several."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = previous_version(spark, path, batch_id)
-        previous = spark.read.parquet(version_folder(path, before)) if before is not None else None
-        merge(previous, batch).write.mode("overwrite").parquet(version_folder(path, batch_id))
+        write_totals(summarise(batch), path, batch_id, merge)
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)

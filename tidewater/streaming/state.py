@@ -10,8 +10,7 @@ many keys. No watermark is used, so late timestamps are processed like any other
 Rows must reach the query in order across micro-batches (files or offsets in arrival
 order); within a micro-batch they may come in any order and in several Arrow chunks.
 
-Comparisons follow Java's ``Double.compareTo``: NaN above every number, ``0.0`` above
-``-0.0``. NaN crosses to pandas as NaN (readings never hold null), but pandas-to-Arrow
+NaN crosses to pandas as NaN (readings never hold null), but pandas-to-Arrow
 turns NaN into null, so outputs carry NaN flags that are turned back into NaN on the JVM.
 """
 
@@ -27,9 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-NAN_FLAG = "__is_nan"
-
-
 def _arrays(chunks: Iterator[pd.DataFrame], cols: list[str], order: list[str]) -> dict[str, np.ndarray]:
     """The key's rows of this micro-batch as NumPy arrays, sorted by ``order``."""
     parts = list(chunks)
@@ -41,92 +37,6 @@ def _arrays(chunks: Iterator[pd.DataFrame], cols: list[str], order: list[str]) -
     return arrays
 
 
-def _rank_best(v: np.ndarray, nan: np.ndarray, orders: list[np.ndarray], earliest_wins: bool) -> np.ndarray:
-    """Index of the best row among rows ``0..i`` for every ``i`` (Java double order)."""
-    filled = np.where(nan, 0.0, v)
-    positive_zero = ~((filled == 0.0) & np.signbit(filled))
-    keys: list[np.ndarray] = []
-    if earliest_wins:
-        # Among equal values the earliest row wins: larger key for smaller order values.
-        keys.extend(-np.asarray(o) for o in reversed(orders))
-    keys.extend([positive_zero, filled, nan])
-    ranked = np.lexsort(keys)
-    rank = np.empty_like(ranked)
-    rank[ranked] = np.arange(len(ranked))
-    best_rank = np.maximum.accumulate(rank)
-    return ranked[best_rank]
-
-
-def running_max_by_state(df: DataFrame, key: str, order: list[str], value: str, carry: list[str]) -> DataFrame:
-    """Streaming rolling arg-max: per row, ``carry`` fields of the key's best row so far.
-
-    Output: ``order``, ``key``, ``carry`` (from the best row). State: the best row.
-    """
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    state_cols = [value, *order, *[c for c in carry if c != value and c not in order]]
-    state_schema = ", ".join(f"`{c}` {fields[c]}" for c in state_cols) + f", `{NAN_FLAG}` boolean"
-    out_cols = [*order, key, *carry]
-    doubles = _double_columns(df, out_cols)
-    out_schema = ", ".join(f"`{c}` {fields[c]}" for c in out_cols) + "".join(f", `{_flag(c)}` boolean" for c in doubles)
-    needed = list(dict.fromkeys([*state_cols, key, NAN_FLAG]))
-
-    def step(key_values, chunks, state):
-        rows = _arrays(chunks, needed, order)
-        n = len(rows[key])
-        cand = {c: rows[c] for c in [*state_cols, NAN_FLAG]}
-        if state.exists:
-            prev = state.get
-            cand = {c: np.concatenate([np.array([prev[i]], dtype=cand[c].dtype), cand[c]]) for i, c in enumerate([*state_cols, NAN_FLAG])}
-        offset = len(cand[value]) - n
-        best = _rank_best(cand[value].astype(np.float64), cand[NAN_FLAG].astype(bool), [cand[o] for o in order], True)[offset:]
-        out = {c: rows[c] for c in order}
-        out[key] = rows[key]
-        for c in carry:
-            out[c] = cand[c][best]
-        last = best[-1]
-        state.update(tuple(_py(cand[c][last]) for c in [*state_cols, NAN_FLAG]))
-        yield _add_nan_flags(pd.DataFrame(out, columns=out_cols), doubles)
-
-    flagged = df.withColumn(NAN_FLAG, F.coalesce(F.isnan(value), F.lit(False)))
-    result = flagged.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    return _restore_nan(result, out_cols, doubles)
-
-
-def running_max_state(df: DataFrame, key: str, order: list[str], value: str) -> DataFrame:
-    """Streaming running maximum: every column of each row, ``value`` = the key's max so far.
-
-    State: the maximum so far.
-    """
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    cols = df.columns
-    state_schema = f"`{value}` double, `{NAN_FLAG}` boolean"
-    doubles = _double_columns(df, cols)
-    out_schema = ", ".join(f"`{c}` {fields[c]}" for c in cols) + "".join(f", `{_flag(c)}` boolean" for c in doubles)
-
-    def step(key_values, chunks, state):
-        rows = _arrays(chunks, [*cols, NAN_FLAG], order)
-        v = rows[value].astype(np.float64)
-        nan = rows[NAN_FLAG].astype(bool)
-        if state.exists:
-            sv, snan = state.get
-            v = np.concatenate([[sv], v])
-            nan = np.concatenate([[bool(snan)], nan])
-        best = _rank_best(v, nan, [], earliest_wins=False)
-        running = np.where(nan[best], np.nan, v[best])[len(v) - len(rows[value]):]
-        out = {c: rows[c] for c in cols}
-        out[value] = running
-        state.update((float(running[-1]), bool(np.isnan(running[-1]))))
-        yield _add_nan_flags(pd.DataFrame(out, columns=cols), doubles)
-
-    flagged = df.withColumn(NAN_FLAG, F.coalesce(F.isnan(value), F.lit(False)))
-    result = flagged.groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    return _restore_nan(result, cols, doubles)
-
-
 def running_count_state(df: DataFrame, key: str, order: list[str], name: str = "cnt") -> DataFrame:
     """Streaming running count: every column plus ``name`` = rows of the key so far."""
     fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -146,33 +56,6 @@ def running_count_state(df: DataFrame, key: str, order: list[str], name: str = "
     )
 
 
-def running_level_state(df: DataFrame, key: str, order: str, start: str, step_col: str, name: str, out_cols: list[str]) -> DataFrame:
-    """Streaming level: first ``start`` plus the sum of earlier ``step`` s, per row.
-
-    State: the first start and the sum of steps seen so far.
-    """
-    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    out_schema = ", ".join(f"`{c}` {fields[c]}" for c in out_cols) + f", `{name}` double"
-    needed = list(dict.fromkeys([*out_cols, order, start, step_col]))
-
-    def step(key_values, chunks, state):
-        rows = _arrays(chunks, needed, [order])
-        steps = rows[step_col].astype(np.float64)
-        if state.exists:
-            first, total = state.get
-        else:
-            first, total = float(rows[start][0]), 0.0
-        before = np.concatenate([[0.0], np.cumsum(steps)[:-1]]) + total
-        out = {c: rows[c] for c in out_cols}
-        out[name] = first + before
-        state.update((float(first), float(total + steps.sum())))
-        yield pd.DataFrame(out, columns=[*out_cols, name])
-
-    return df.groupBy(key).applyInPandasWithState(
-        step, out_schema, "first double, total double", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def _double_columns(df: DataFrame, cols: list[str]) -> list[str]:
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     return [c for c in cols if types[c] == "double"]
