@@ -130,6 +130,19 @@ def test_a_word_that_stands_only_near_an_address_reveals_it(spark):
     assert "wrote about" in clean[-1]["text"]
 
 
+def test_a_name_that_stands_once_beside_an_address_reveals_it(spark):
+    # Made-up people and addresses; the last text with an address is there in many exact copies.
+    rows = [(i, f"the report of day {i} was sent on to all") for i in range(300)]
+    rows += [(300, "the report was sent to Kim at k1@example.org on day"), (301, "the report was sent to 李明 at k2@example.org on day")]
+    rows += [(400 + i, "the report was sent to Wu at k3@example.org on day") for i in range(50)]
+    found = personal_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 300")
+    hidden = defaultdict(set)
+    for i, text, own in found.select("doc_id", "text", "spans").collect():
+        hidden[i] = {(text[s["start"] : s["end"]], s["kind"]) for s in own if s["kind"] != "email"}
+    assert {word for word, _ in hidden[300]} == {"Kim"} and {word for word, _ in hidden[301]} == {"李明"}
+    assert {kind for _, kind in hidden[400]} == {kind for _, kind in hidden[300]} and len(hidden) == 52
+
+
 def test_random_strings_are_secrets_and_words_are_not(spark):
     # Made-up credentials.
     rows = [(1, 'x password = "hunter2hunter2" y'), (2, "key kJ8x0Qz7Vb3nWm5Lp9Rt end"), (3, "internationalisation_of_everything"), (4, None), (5, "token=abc")]

@@ -2,13 +2,15 @@
 
 E-mail and IP addresses, card and phone numbers are found by their form. Masking them may not be
 enough: a word that occurs almost only near one address reveals it. The corpus tells which words do.
-For a word t and a protected value e, counts of t near e and of t anywhere estimate how much of the
-information in e the word discloses:
+For a word t and a protected value e, the numbers of texts with t near e and with t anywhere estimate
+how much of the information in e the word discloses:
 
     disclosure = log(P(e | t) / P(e)) / -log(P(e))
 
-It is 0 for an unrelated word and 1 for one that never occurs without e. Words above a threshold
-are generalised, and above a higher one removed, in the documents that hold e.
+It is 0 for an unrelated word and near 1 for one that never occurs without e. The estimate is smoothed,
+so a name that stands once beside an address counts, and one that stands there often counts more.
+Exact copies of a text count once. Words above a threshold are generalised, and above a higher one
+removed, in the documents that hold e.
 """
 
 from __future__ import annotations
@@ -32,10 +34,12 @@ _EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?+[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_WORD = r"(?<!\p{L})\p{L}{4,}+"
+_WORD = r"\p{L}++"
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 CONTEXT_CHARS = 100
+# For so many texts counts what is known of a value before any text with the word is seen.
+PRIOR_TEXTS = 0.2
 
 
 def _digits(found: Column) -> Column:
@@ -90,50 +94,61 @@ def known_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
 def _nearby(text: Column, span: Column) -> Column:
     """The words around a span, in lower case; words cut by the window's edge are left out."""
     before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
     after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-    before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, r"^\S*+", "")).otherwise(before)
-    after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"(?<!\S)\S++$", "")).otherwise(after)
-    whole = F.concat(before, F.lit(" "), after)
-    return F.array_distinct(F.regexp_extract_all(F.lower(whole), F.lit(_WORD), F.lit(0)))
+    before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, r"^\p{L}*+", "")).otherwise(before)
+    after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
+    return _words(F.concat(before, F.lit(" "), after))
 
 
-def revealing_words(docs: DataFrame, found: DataFrame, least: float, contexts: int) -> DataFrame:
+def revealing_words(docs: DataFrame, found: DataFrame, least: float) -> DataFrame:
     """(value, word, disclosure) of the words that reveal a protected value.
 
-    `found` has (value, words) for each place of a protected value. A word counts only if it stands
-    near the value in at least `contexts` different surroundings, so that copies of one text prove
-    nothing.
+    `found` has (value, words, copy) for each place of a protected value; `copy` is the same for exact
+    copies of a text.
     """
-    near = found.select("value", F.xxhash64("words").alias("context"), F.explode("words").alias("word"))
-    pairs = near.groupBy("value", "word", "context").agg(F.count("*").alias("places"))
-    pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("contexts"), F.sum("places").alias("together"))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("word"))
-    words = words.groupBy("word").agg(F.count("*").alias("everywhere"))
-    values = found.groupBy("value").agg(F.count("*").alias("value_places"))
-    known = pairs.where(F.col("contexts") >= contexts).join(words, "word").join(values, "value")
-    share = F.least(F.col("together") / F.col("everywhere"), F.lit(1.0))
-    rarity = -F.log(F.col("value_places") / F.lit(found.count() + 1))
-    return known.select("value", "word", (1 + F.log(share) / rarity).alias("disclosure")).where(F.col("disclosure") >= least)
-
-
-def _revealing_by_document(docs: DataFrame, least: float, contexts: int) -> DataFrame:
+    near = found.select("value", "copy", F.explode("words").alias("word")).distinct()
+    pairs = near.groupBy("value", "word").agg(F.count("*").alias("together"))
+    # Stored, so that Spark can split the joins for words near many values and values near many words.
+    words = docs.select("text").distinct().select(F.explode(_words(F.col("text"))).alias("word"))
+    words = stored(words.groupBy("word").agg(F.count("*").alias("everywhere")), "texts-by-word")
+    values = found.select("value", "copy").distinct().groupBy("value").agg(F.count("*").alias("value_texts"))
+    known = pairs.join(words, "word").join(stored(values, "texts-by-value"), "value")
+    texts = docs.select(F.xxhash64("text")).distinct().count()
+    chance = F.col("value_texts") / F.lit(texts + 1)
+    share = (F.col("together") + PRIOR_TEXTS * chance) / (F.col("everywhere") + PRIOR_TEXTS)
+    return known.select("value", "word", (1 - F.log(share) / F.log(chance)).alias("disclosure")).where(F.col("disclosure") >= least)
+
+
+def _revealing_by_document(docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, revealing): for documents with protected values, a map from revealing words to their disclosure."""
     text = F.col("text")
     value = lambda s: F.struct(
         F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"), _nearby(text, s).alias("words")
     )
-    found = stored(docs.select("doc_id", F.inline(F.transform(known_spans(text), value))), "protected-values")
-    revealing = stored(revealing_words(docs, found, least, contexts), "revealing-words")
-    held = found.select("doc_id", "value").distinct().join(revealing, "value")
+    places = docs.select("doc_id", "text", known_spans(text).alias("places")).select(
+        "doc_id", F.xxhash64("text").alias("copy"), F.transform("places", value).alias("places"),
+        F.when(F.size("places") > 0, _words(text)).alias("own_words"),
+    )
+    places = stored(places, "protected-values").where(F.size("places") > 0)
+    found = places.select("doc_id", "copy", F.inline("places"))
+    revealing = stored(revealing_words(docs, found, least), "revealing-words")
+    # By word first: a word reveals few values, but a common value can have many words.
+    held = places.select("doc_id", F.explode("own_words").alias("word")).distinct().join(revealing, "word")
+    held = held.join(found.select("doc_id", "value").distinct(), ["doc_id", "value"])
     held = held.groupBy("doc_id", "word").agg(F.max("disclosure").alias("disclosure"))
     held = held.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "disclosure"))).alias("revealing"))
     return stored(held, "revealing-by-document")
 
 
-def with_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float = 0.98, contexts: int = 3) -> DataFrame:
+def with_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float = 0.98) -> DataFrame:
     """Add a column `spans` to documents: where personal data and the words that reveal it stand.
 
     `docs` has doc_id (integer) and text; a column `spans` of its own is replaced. Spans are (kind,
@@ -145,7 +160,7 @@ def with_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float =
     an empty result.
     """
     own = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    held = _revealing_by_document(own, generalise, contexts).select(
+    held = _revealing_by_document(own, generalise).select(
         F.col("doc_id").alias("_held_by"), F.col("revealing").alias("_revealing")
     )
     disclosure = lambda word: F.try_element_at("_revealing", F.lower(word))
