@@ -182,6 +182,22 @@ def test_declared_languages_are_recognised(spark, sf001):
     assert sum(row["language"] == row["lang"] for row in found) >= 0.95 * len(found)
 
 
+def test_texts_in_unknown_languages_are_not_accepted(spark, sf001):
+    known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", F.col("lang").alias("declared"))
+    draw = random.Random(5)
+    texts = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах",
+        "人人生而自由在尊严和权利上一律平等他们赋有理性和良心",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler",
+        "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=200)),  # made-up random letters
+    ]
+    other = spark.createDataFrame([(-1 - i, text, None) for i, text in enumerate(texts)], known.schema)
+    docs = known.union(other).select("*", F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("suffix"))
+    found = {row["doc_id"]: row["accepted"] for row in language_id.identify_languages(docs).collect()}
+    assert not any(found[-1 - i] for i in range(len(texts)))
+    assert sum(found.values()) >= 0.99 * (len(found) - len(texts))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     items = spark.createDataFrame([], "item_id long, text string")

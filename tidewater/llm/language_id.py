@@ -4,6 +4,9 @@
 - The language that the document's markup or metadata declares, which is sometimes wrong.
 - The address: what its host and its suffix usually hold. Hosts with few documents lean on their
   suffix, and rare suffixes on the whole corpus. All counts come from grouped aggregation.
+
+A text may also be in none of these languages. It then has far less likely trigrams than the language's
+own texts, or is no better explained than by chance, and this alternative wins.
 """
 
 from __future__ import annotations
@@ -29,15 +32,21 @@ TRIGRAM_WEIGHT = 0.2
 # How often a declared language is right, and how many documents a level above counts for.
 DECLARED_RIGHT = 0.9
 LEVEL_WEIGHT = 20.0
+# A text in an unknown language: how often one is expected, and how much less likely its trigrams are on
+# average (natural logarithm) than those of texts in the language that it resembles most.
+UNKNOWN_SHARE = 0.01
+UNKNOWN_GAP = 2.5
 
 _LETTER = np.array([chr(b).lower().encode()[0] if b < 128 and chr(b).isalpha() else b if b >= 128 else 32 for b in range(256)], np.int64)
 
+_BLANKS = (32 * 1_000_003 + 32 * 8191 + 32 * 31) % FEATURES  # three blanks say nothing
+
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed trigrams of letters, and where each text's begin; other characters count as blanks."""
     data, offsets = text_bytes(texts)
     letters = _LETTER[data]
-    grams = np.zeros(len(letters), np.int64)
+    grams = np.full(len(letters), _BLANKS, np.int64)
     if len(letters) > 2:
         grams[:-2] = (letters[:-2] * 1_000_003 + letters[1:-1] * 8191 + letters[2:] * 31) % FEATURES
     return grams, offsets
@@ -56,24 +65,28 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Replace the text by the weighted log-likelihood of each language, and its number of letters."""
+    """Replace the text by the weighted log-likelihood of each language, and its numbers of letters and trigrams."""
     for batch in batches:
         for part in slices(batch, "text"):
             grams, offsets = _trigrams(part.column("text"))
             data, _ = text_bytes(part.column("text"))
             ends = np.append(0, np.cumsum(_LETTER[data] != 32))[offsets]
+            told = np.diff(np.append(0, np.cumsum(grams != _BLANKS))[offsets])
             sums = []
             for row in table:
                 total = np.append(0.0, np.cumsum(row[grams], dtype=np.float64))[offsets]
                 sums.append(TRIGRAM_WEIGHT * np.diff(total))
             lists = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(sums, axis=1).ravel()), len(table)).cast(pa.list_(pa.float64()))
             names = [name for name in part.schema.names if name != "text"]
-            arrays = [*(part.column(name) for name in names), lists, pa.array(np.diff(ends), pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, [*names, "likelihoods", "letters"])
+            arrays = [*(part.column(name) for name in names), lists, pa.array(np.diff(ends), pa.int64()), pa.array(told, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, [*names, "likelihoods", "letters", "trigrams"])
 
 
-def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities of trigrams, from a sample drawn by a hash of the text."""
+def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, their log-probabilities of trigrams, and the average that marks a text as none of theirs.
+
+    They are learned from a sample drawn by a hash of the text.
+    """
     declared = docs.where("declared is not null and text is not null")
     share = min(1.0, SAMPLE_DOCS / max(1, declared.count()))
     sample = declared.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
@@ -81,10 +94,18 @@ def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     counts = stored(counts.groupBy("language", "feature").agg(F.sum("found").alias("found")), "trigrams")
     common = counts.groupBy("language").agg(F.sum("found").alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
     languages = sorted(row["language"] for row in common.collect())
-    table = np.full((max(1, len(languages)), FEATURES), 0.5)
+    table = np.zeros((max(1, len(languages)), FEATURES))
     for row in counts.where(F.col("language").isin(languages)).toLocalIterator():
-        table[languages.index(row["language"]), row["feature"]] += row["found"]
-    return languages, np.log(table / table.sum(axis=1, keepdims=True)).astype(np.float32)
+        table[languages.index(row["language"]), row["feature"]] = row["found"]
+    table[:, _BLANKS] = 0
+    total = np.maximum(1, table.sum(axis=1, keepdims=True))
+    # The more kinds of trigrams a language's sample has for its size, the more are still to come.
+    new = np.maximum(1, np.count_nonzero(table, axis=1, keepdims=True))
+    # What its own texts reach on average: every trigram is rated by the others of the sample.
+    own = (table / total * np.log((np.maximum(table - 1, 0) + new / FEATURES) / (total - 1 + new))).sum(axis=1)
+    logs = np.log((table + new / FEATURES) / (total + new))
+    logs[:, _BLANKS] = 0
+    return languages, logs.astype(np.float32), np.maximum(own - UNKNOWN_GAP, -np.log(FEATURES))
 
 
 def _shares(above: Column) -> Column:
@@ -115,17 +136,18 @@ def identify_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     `docs` has text, declared (a language code), host and suffix; each may be null, which is no
     evidence. Other columns are kept, unless they bear a name of the result. A text is accepted if it
-    has letters and its best language has a probability of at least `least`. Texts without letters
+    has letters and its best language has a probability of at least `least`, against the other languages
+    and an unknown one. Texts without letters
     get a language from the other evidence, but are not accepted. If no document declares a language,
     there is nothing to learn from: language and confidence are null and texts are accepted.
     """
     kept = [c for c in docs.columns if c not in ("text", "language", "confidence", "accepted")]
     docs = docs.select(*kept, "text")
-    languages, table = learn_trigrams(docs)
+    languages, table, unlike = learn_trigrams(docs)
     if not languages:
         return docs.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"), F.lit(True).alias("accepted"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    weighed = docs.mapInArrow(partial(_likelihoods, table=table), f"{fields}, likelihoods array<double>, letters long")
+    weighed = docs.mapInArrow(partial(_likelihoods, table=table), f"{fields}, likelihoods array<double>, letters long, trigrams long")
     priors, whole = host_priors(docs, languages)
     priors = priors.select(F.col("host").alias("_host"), F.col("suffix").alias("_suffix"), F.col("prior").alias("_prior"))
     weighed = weighed.join(priors, F.col("host").eqNullSafe(F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_suffix")), "left")
@@ -139,8 +161,13 @@ def identify_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
     weighed = weighed.withColumn("_sums", F.transform("likelihoods", evidence)).withColumn("_best", F.array_max("_sums"))
     total = F.aggregate("_sums", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_best")))
-    language = F.element_at(codes, F.array_position("_sums", F.col("_best")).cast("int"))
-    return weighed.select(*kept, language.alias("language"), (1 / total).alias("confidence"), ((F.col("letters") > 0) & (1 / total >= least)).alias("accepted"))
+    place = F.array_position("_sums", F.col("_best")).cast("int")
+    said = F.when(F.array_contains(codes, F.col("declared")), wrong or 1 - DECLARED_RIGHT).otherwise(1.0)
+    unknown = TRIGRAM_WEIGHT * F.col("trigrams") * F.element_at(F.array(*map(F.lit, unlike.tolist())), place) + F.log(UNKNOWN_SHARE * said)
+    # Beyond e^700 a double ends; the confidence is 0 long before.
+    confidence = 1 / (total + F.exp(F.least(unknown - F.col("_best"), F.lit(700.0))))
+    accepted = (F.col("letters") > 0) & (unknown < F.col("_best")) & (confidence >= least)
+    return weighed.select(*kept, F.element_at(codes, place).alias("language"), confidence.alias("confidence"), accepted.alias("accepted"))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
