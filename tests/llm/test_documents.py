@@ -198,6 +198,18 @@ def test_texts_in_unknown_languages_are_not_accepted(spark, sf001):
     assert sum(found.values()) >= 0.99 * (len(found) - len(texts))
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_DOCS", 20)
+    draw = random.Random(8)
+    # Made-up languages: each has its own letters.
+    text = lambda letters: " ".join("".join(draw.choices(letters, k=4)) for _ in range(40))
+    rows = [(i, text("abcde"), "aa") for i in range(3000)] + [(3000 + i, text("vwxyz"), "vv") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string")
+    docs = docs.select("*", F.lit(None).cast("string").alias("host"), F.lit(None).cast("string").alias("suffix"))
+    found = language_id.identify_languages(docs).where("doc_id >= 3000").collect()
+    assert [row["language"] for row in found] == ["vv"] * 3
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -1,6 +1,6 @@
 """Identify the language of texts by weighing several kinds of evidence with Bayes' rule.
 
-- The text: a naive Bayes model of letter trigrams, learned from a sample of declared documents.
+- The text: a naive Bayes model of letter trigrams, learned from a sample of every declared language.
 - The language that the document's markup or metadata declares, which is sometimes wrong.
 - The address: what its host and its suffix usually hold. Hosts with few documents lean on their
   suffix, and rare suffixes on the whole corpus. All counts come from grouped aggregation.
@@ -23,8 +23,7 @@ from tidewater.llm.stored import stored
 from tidewater.llm.wordhash import slices, text_bytes
 from tidewater.sources.tables import read_table
 
-SAMPLE_DOCS = 8000  # declared documents to learn trigrams from, about
-MOST_LANGUAGES = 200
+SAMPLE_DOCS = 2000  # different texts to learn each language's trigrams from, about
 FEATURES = 1 << 15
 
 # Trigrams overlap, so they say less than independent ones would.
@@ -85,18 +84,21 @@ def _likelihoods(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterat
 def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, their log-probabilities of trigrams, and the average that marks a text as none of theirs.
 
-    They are learned from a sample drawn by a hash of the text.
+    Every declared language is learned, from all its texts or from a sample drawn by a hash of the text.
     """
-    declared = docs.where("declared is not null and text is not null")
-    share = min(1.0, SAMPLE_DOCS / max(1, declared.count()))
-    sample = declared.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = sample.select("declared", "text").mapInArrow(_count, "language string, feature long, found long")
+    declared = docs.where("declared is not null and text is not null").select("declared", "text")
+    sizes = declared.groupBy("declared").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = stored(sizes, "texts-by-language")
+    languages = sorted(row["declared"] for row in sizes.collect())
+    # A hash is a fraction of 2^63 here, so that the smallest share of the largest corpus can be drawn.
+    drawn = F.xxhash64("text").bitwiseAND(F.lit(2**63 - 1)) / F.lit(2.0**63) < SAMPLE_DOCS / F.col("texts")
+    sample = declared.join(F.broadcast(sizes), "declared").where((F.col("texts") <= SAMPLE_DOCS) | drawn).select("declared", "text").distinct()
+    counts = sample.mapInArrow(_count, "language string, feature long, found long")
     counts = stored(counts.groupBy("language", "feature").agg(F.sum("found").alias("found")), "trigrams")
-    common = counts.groupBy("language").agg(F.sum("found").alias("n")).orderBy(F.desc("n"), "language").limit(MOST_LANGUAGES)
-    languages = sorted(row["language"] for row in common.collect())
+    places = {language: i for i, language in enumerate(languages)}
     table = np.zeros((max(1, len(languages)), FEATURES))
-    for row in counts.where(F.col("language").isin(languages)).toLocalIterator():
-        table[languages.index(row["language"]), row["feature"]] = row["found"]
+    for row in counts.toLocalIterator():
+        table[places[row["language"]], row["feature"]] = row["found"]
     table[:, _BLANKS] = 0
     total = np.maximum(1, table.sum(axis=1, keepdims=True))
     # The more kinds of trigrams a language's sample has for its size, the more are still to come.
