@@ -210,6 +210,14 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert [row["language"] for row in found] == ["vv"] * 3
 
 
+def test_hosts_without_declared_pages_lean_on_their_suffix(spark):
+    rows = [("a.fr", "fr", "fr")] * 50 + [("b.com", "com", "en")] * 500 + [("c.fr", "fr", None), (None, "fr", None), ("d.org", "org", None)]
+    priors, whole = language_id.host_priors(spark.createDataFrame(rows, "host string, suffix string, declared string"), ["en", "fr"])
+    found = {(row["host"], row["suffix"]): row["prior"] for row in priors.collect()}
+    assert found["c.fr", "fr"][1] > 0.7 and found[None, "fr"] == pytest.approx(found["c.fr", "fr"])
+    assert found["d.org", "org"] == pytest.approx(whole)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -117,18 +117,22 @@ def _shares(above: Column) -> Column:
 
 def _counts(docs: DataFrame, keys: list[str], languages: list[str]) -> DataFrame:
     each = [F.count_if(F.col("declared") == language).cast("double") for language in languages]
-    known = docs.where("declared is not null").groupBy(*keys).agg(F.array(*each).alias("counts"))
+    known = docs.groupBy(*keys).agg(F.array(*each).alias("counts"))
     return known.withColumn("total", F.aggregate("counts", F.lit(0.0), lambda a, b: a + b))
 
 
 def host_priors(docs: DataFrame, languages: list[str]) -> tuple[DataFrame, list[float]]:
-    """(host, suffix, prior) by grouped aggregation, and the corpus's own shares for unknown hosts."""
+    """(host, suffix, prior) by grouped aggregation, and the corpus's own shares.
+
+    A host without declared documents has the shares of its suffix, and so have documents without host.
+    """
     row = _counts(docs, [], languages).first()
     whole = [(n + 1) / (row["total"] + len(languages)) for n in row["counts"]]
     start = F.array(*map(F.lit, whole))
     suffixes = _counts(docs.where("suffix is not null"), ["suffix"], languages)
     suffixes = suffixes.select("suffix", _shares(start).alias("above"))
-    hosts = _counts(docs.where("host is not null"), ["host", "suffix"], languages).join(suffixes, "suffix", "left")
+    own = docs.select("host", "suffix", F.when(F.col("host").isNotNull(), F.col("declared")).alias("declared"))
+    hosts = _counts(own, ["host", "suffix"], languages).join(suffixes, "suffix", "left")
     hosts = hosts.withColumn("above", F.coalesce("above", start))
     return hosts.select("host", "suffix", _shares(F.col("above")).alias("prior")), whole
 
