@@ -218,6 +218,20 @@ def test_hosts_without_declared_pages_lean_on_their_suffix(spark):
     assert found["d.org", "org"] == pytest.approx(whole)
 
 
+def test_lightly_edited_items_are_found(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/benchmark.parquet").where("size(split(text, ' ')) >= 20").orderBy("item_id").limit(20)
+    rows, edited = [], {}
+    for item, text in items.select("item_id", "text").collect():
+        words = text.split(" ")
+        for k in range(len(words) - 3):  # one or two changed words
+            changed = [("changed" if i == k or (k % 2 and i == (k + 9) % (len(words) - 3)) else w) for i, w in enumerate(words)]
+            edited[len(rows)] = item
+            rows.append((len(rows), " ".join(changed)))
+    found = decontamination.find_contamination(spark.createDataFrame(rows, EMPTY), items).collect()
+    assert len({(r["doc_id"], r["item_id"]) for r in found} & set(edited.items())) >= 0.95 * len(rows)
+    assert all(edited[r["doc_id"]] == r["item_id"] for r in found)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -3,7 +3,8 @@
 The items form a BM25 inverted index. Every passage of every document is a query against it. With
 block-max WAND a passage skips items that can't reach the threshold: first by the best score each
 of its words can give anywhere, then by the best within a block of items. Each retrieved item is
-verified: its question and its answer must both stand in the document.
+verified: its question and its answer must both stand in the document, where a changed, missing or
+added word costs no more than itself.
 """
 
 from __future__ import annotations
@@ -50,6 +51,24 @@ def _overlap(part: np.ndarray, doc: np.ndarray) -> float:
     return float(np.isin(_ngrams(part, n), _ngrams(doc, n)).mean()) if n else 1.0
 
 
+def _in_order(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the part's words that the passage has in the same order (longest common subsequence)."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(part.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    every = (1 << len(part)) - 1
+    free = every  # one bit for each word; those of the subsequence are cleared
+    for word in passage[np.isin(passage, part)].tolist():
+        met = free & places[word]
+        free = (free + met | free - met) & every
+    return 1 - free.bit_count() / len(part) if len(part) else 1.0
+
+
+def _stands(share: float, size: int, overlap: float) -> bool:
+    """Whether enough of a part is there; in a short one of three words or more, one may differ."""
+    return share >= overlap or (size >= 3 and round((1 - share) * size) <= 1)
+
+
 class ItemIndex:
     """BM25 postings of benchmark items, with the best score of each word and of each block."""
 
@@ -114,18 +133,22 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, overlap: float)
             inner = ~np.isin(np.arange(1, begins[-1] + 1), begins)  # a passage ends with its document
             most[:-1][inner] += most[1:][inner]
             rows: dict[str, list] = {name: [] for name in ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")}
-            found: dict[int, dict[int, float]] = {}
+            found: dict[int, dict[int, tuple[float, list[int]]]] = {}
             for i in np.flatnonzero((most[:-1] >= index.block_bar).any(axis=1)).tolist():
                 doc = int(np.searchsorted(begins, i, "right")) - 1
                 terms = np.unique(term[first[i] : first[min(i + 2, begins[doc + 1])]])
                 for item, score in index.retrieve(terms).items():
                     best = found.setdefault(doc, {})
-                    best[item] = max(score, best.get(item, 0.0))
+                    most_yet, passages = best.get(item, (0.0, []))
+                    best[item] = max(score, most_yet), [*passages, (i - begins[doc]) * index.half]
             for doc, items in found.items():
                 own = words.hashes[words.bounds[doc] : words.bounds[doc + 1]]
-                for item, score in items.items():
+                for item, (score, passages) in items.items():
                     shares = [_overlap(piece, own) for piece in index.parts[item]]
-                    if min(shares) >= overlap:
+                    if min(shares) < 1:
+                        near = [own[k : k + 2 * index.half] for k in passages]
+                        shares = [max(share, *(_in_order(piece, x) for x in near)) for share, piece in zip(shares, index.parts[item], strict=True)]
+                    if all(_stands(share, len(piece), overlap) for share, piece in zip(shares, index.parts[item], strict=True)):
                         for name, value in zip(rows, (part.column("doc_id")[doc].as_py(), index.ids[item], score, *shares), strict=True):
                             rows[name].append(value)
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
@@ -137,8 +160,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, share: float = 0.7, ov
 
     `docs` has doc_id and text, `items` item_id and text; other columns are ignored. Returns one row
     per document and item found: doc_id, item_id, score (the best passage's BM25 score),
-    question_overlap and answer_overlap (shares of their five-word sequences that the document has,
-    each at least `overlap`). Case and punctuation don't matter.
+    question_overlap and answer_overlap: the share of their words that a passage has in order, or of their
+    five-word sequences that the document has, whichever is more. Each is at least `overlap`, or a
+    single word of three or more differs. Case and punctuation don't matter.
 
     Items without words are left out; null and empty texts contain nothing. Repeated rows of `docs`
     are searched as often as they occur. Empty inputs give an empty result.
