@@ -117,6 +117,18 @@ def test_step_replay_stream_reads_every_file_once_whatever_its_name(spark, sf000
     assert replayed() == sorted(map(tuple, steps.collect()))
 
 
+def test_file_with_an_old_time_is_read_when_it_appears(tmp_path):
+    table = pa.table({"seq": [1]})
+    reader = StepReplaySource({"path": str(tmp_path)}).streamReader(None)
+    pq.write_table(table, tmp_path / "new.parquet")
+    first = reader.latestOffset()
+    pq.write_table(table, tmp_path / "restored.parquet")
+    os.utime(tmp_path / "restored.parquet", (1_000_000, 1_000_000))  # years before the other file
+    second = reader.latestOffset()
+    assert [part.path for part in reader.partitions(first, second)] == [str(tmp_path / "restored.parquet")]
+    assert reader.partitions(second, reader.latestOffset()) == []
+
+
 def test_changed_file_stops_the_step_replay_stream(tmp_path):
     file = tmp_path / "a.parquet"
     pq.write_table(pa.table({"seq": [1]}), file)

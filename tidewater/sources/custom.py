@@ -35,11 +35,6 @@ from tidewater.sources.tables import STEP_SCHEMA
 STEP_REPLAY_FORMAT = "step_replay"
 
 
-# How long after the newest file an older one may still appear, in nanoseconds: writers that run
-# side by side, or a job that publishes its files one by one, don't keep the order of their times.
-LATE_FILES = 3600 * 10**9
-
-
 @dataclass
 class RowGroupPartition(InputPartition):
     """One row group of a Parquet file below ``root``."""
@@ -92,9 +87,10 @@ class _StepReader(DataSourceReader):
 
 
 class _StepStreamReader(DataSourceStreamReader):
-    """An offset names the files of the last hour and stands for all older ones.
+    """An offset names every file there is, with its time; files stay in place once they are read.
 
-    ``since`` is the time from which files are named, ``files`` their times and paths.
+    So a file is read once whenever it appears, however old it is. Offsets of earlier versions named
+    only the files from the time ``since`` on; all older ones count as delivered.
     """
 
     def __init__(self, path: str, columns: list[str]):
@@ -102,22 +98,20 @@ class _StepStreamReader(DataSourceStreamReader):
         self.columns = columns
 
     def initialOffset(self):
-        return {"since": 0, "files": []}
+        return {"files": []}
 
     def latestOffset(self):
-        files = _files(self.path)
-        since = max(0, files[-1][0] - LATE_FILES) if files else 0
-        return {"since": since, "files": [[time, path] for time, path in files if time >= since]}
+        return {"files": [[time, path] for time, path in _files(self.path)]}
 
     def partitions(self, start, end):
         read = {path: time for time, path in start["files"]}
         ready = {path: time for time, path in end["files"]}
-        present = {path: time for time, path in _files(self.path) if time >= start["since"]}
+        present = {path: time for time, path in _files(self.path)}
         changed = sorted(path for time, path in [*start["files"], *end["files"]] if present.get(path, time) != time)
         missing = sorted(ready.keys() - read.keys() - present.keys())
         if changed or missing:
             raise ValueError(f"files must not change while they are read as a stream: {(changed + missing)[0]}")
-        new = [path for path, time in present.items() if path not in read and (path in ready or time < end["since"])]
+        new = [path for path, time in ready.items() if path not in read and time >= start.get("since", 0)]
         return _row_groups(self.path, new)
 
     def read(self, partition):
