@@ -232,6 +232,15 @@ def test_lightly_edited_items_are_found(spark, sf001):
     assert all(edited[r["doc_id"]] == r["item_id"] for r in found)
 
 
+def test_random_letters_without_digits_are_secrets(spark):
+    # Made-up keys.
+    keys = ["kJxQzVbnWmLpRtGhYcDfXs", "qzxvkjwpfhgtbnmrdlcyqs"]
+    words = ["AbstractSingletonProxyFactoryBean", "Rechtsschutzversicherungsgesellschaften", "src/main/java/org/apache/spark", "-" * 40]
+    rows = [(i, f"see {text} there") for i, text in enumerate(keys + words)]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, EMPTY), os.environ["TOKENIZER_DIR"]).collect()
+    assert sorted(r["doc_id"] for r in found if r["spans"]) == [0, 1]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     items = spark.createDataFrame([], "item_id long, text string")

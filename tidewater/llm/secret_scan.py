@@ -35,7 +35,7 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # Public by nature: digests in upper or lower case by their lengths, UUIDs, and numbers.
 _IDENTIFIER = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}"
-    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+|[A-Za-z+/_=-]+)"
+    r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_=-]+)"
 )
 
 
@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, tokenizer_dir: str, most_ratio: float = 2.0) -
 
     `docs` has doc_id (integer) and text; other columns are ignored. Kinds: `assign` (a value given
     to a name such as password), `access` (a cloud access key), `hex` (a long hexadecimal string)
-    and `random`: at least 20 unbroken characters, letters and digits, with fewer than `most_ratio`
+    and `random`: at least 20 unbroken characters, letters with or without digits, with fewer than `most_ratio`
     characters per token, which overlap no other find and are no digest, UUID or number.
 
     Null and empty texts have no spans. Repeated rows are scanned as often as they occur.
