@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,11 @@ def test_components_equal_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_ngrams_are_spread_evenly():
+    hashes = np.random.default_rng(4).integers(0, 2**64, 100_000, np.uint64)
+    assert np.bincount(ngram_join._partition(hashes, 50), minlength=50).max() < 2 * len(hashes) / 50
+
+
 def test_one_of_each_group_stays(docs):
     kept = ngram_join.keep_one_of_each(docs)
     texts = [row["text"] for row in kept.collect() if row["text"] and row["text"].strip()]

@@ -78,6 +78,12 @@ def _identify(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "set_id"])
 
 
+def _partition(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The partition of each n-gram: counted ones and the others are each spread over all of them."""
+    late = hashes >= COUNTED
+    return np.where(late, packed.by_range(hashes - np.uint64(COUNTED) * late, parts, 2**64 - COUNTED), packed.by_range(hashes, parts, COUNTED))
+
+
 def _deal_ngrams(batches: Iterator[pa.RecordBatch], n: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Send the counted n-grams of every set to the partition of their hash."""
     seen: set[int] = set()
@@ -99,7 +105,7 @@ def _deal_ngrams(batches: Iterator[pa.RecordBatch], n: int, percent: int, parts:
             hashes, owner = hashes[keep], owner[keep]
             if len(hashes):
                 yield packed.pack(
-                    packed.by_range(hashes, parts, COUNTED), parts, ngrams=hashes, sets=ids.view(np.uint64)[owner],
+                    _partition(hashes, parts), parts, ngrams=hashes, sets=ids.view(np.uint64)[owner],
                     sizes=sizes[owner].astype(np.int32), counted=counted[owner].astype(np.int32),
                 )
 
