@@ -56,6 +56,16 @@ def token_ids(text: str, folder: str) -> list[int]:
         return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
 
 
+def ordinary_ids(text: str, folder: str) -> list[int]:
+    """The token ids of a text in which the strings of special tokens are plain text."""
+    try:
+        return byte_pairs(folder).encode_ordinary(text)
+    except ValueError:
+        tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        tokenizer.encode_special_tokens = True
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def _cut(batches: Iterator[pa.RecordBatch], folder: str, length: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     """Tokenise documents and cut each into pieces of `length` ids and a rest."""
     for batch in batches:
