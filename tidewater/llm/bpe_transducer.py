@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from tidewater.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
+NO_MERGE = 1 << 31
+LONG_WORD = 100  # bytes
 
 # A word is in the lexicon if it makes up this share of all words, so there are at most 1 / share.
 LEXICON_SHARE = 2e-6
@@ -63,21 +66,25 @@ class Vocabulary:
         self.tokens = pa.array([names.get(i) for i in range(1 + max(names))])
         self.inner = [ids[letter] for letter in _byte_letters()]
         self.last = [ids[letter + WORD_END] for letter in _byte_letters()]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(data["model"]["merges"])}
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(data["model"]["merges"])}
+        self.merged = [ids[a + b] for a, b in data["model"]["merges"]]
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.library = Tokenizer.from_file(path)
 
-    def words(self, text: str) -> Iterator[str]:
+    def words(self, text: str) -> list[str]:
         """The words of a text in the form in which they are merged; special tokens stay as they are."""
-        for part in self.split_special.split(text) if "<|" in text else [text]:
-            if part in self.special:
-                yield part
-            elif not part.isascii() and any(unicodedata.category(c) == "Cn" for c in set(part)):
-                # Versions of Unicode differ in characters that Python doesn't know, so the library judges them.
-                part = self.library.normalizer.normalize_str(part)
-                yield from (part[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(part))
-            else:  # lower-casing goes letter by letter, without the form that a sigma has at a word's end
-                yield from WORD_PATTERN.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+        if "<|" in text:
+            parts = self.split_special.split(text)
+            return [word for part in parts for word in ([part] if part in self.special else self._words(part))]
+        return self._words(text)
+
+    def _words(self, text: str) -> list[str]:
+        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
+            # Versions of Unicode differ in characters that Python doesn't know, so the library judges them.
+            text = self.library.normalizer.normalize_str(text)
+            return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+        # Lower-casing goes letter by letter, without the form that a sigma has at a word's end.
+        return WORD_PATTERN.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def merge(self, word: str) -> list[int]:
         """The token ids of one word: the earliest merge that fits comes first, the leftmost of equals."""
@@ -85,22 +92,38 @@ class Vocabulary:
             return [self.special[word]]
         data = word.encode()
         ids = [self.inner[byte] for byte in data[:-1]] + [self.last[data[-1]]]
-        after = [*range(1, len(ids)), -1]
-        before = list(range(-1, len(ids) - 1))
-        waiting = [(*self.merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
+        return self._merge_long(ids) if len(ids) > LONG_WORD else self._merge_short(ids)
+
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        rank = self.ranks.get
+        ranks = [rank(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < NO_MERGE:
+            i = ranks.index(best)
+            ids[i : i + 2] = [self.merged[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), NO_MERGE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap of merges and links between tokens, for which length hardly matters."""
+        after, before = [*range(1, len(ids)), -1], list(range(-1, len(ids) - 1))
+        waiting = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapify(waiting)
         while waiting:
-            _, new, i, pair = heappop(waiting)
+            rank, i, pair = heappop(waiting)
             j = after[i]
             if j < 0 or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j], after[i] = new, -1, after[j]
+            ids[i], ids[j], after[i] = self.merged[rank], -1, after[j]
             if after[i] >= 0:
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right >= 0 and (ids[left], ids[right]) in self.merges:
+                if left >= 0 and right >= 0 and (ids[left], ids[right]) in self.ranks:
                     pair = ids[left], ids[right]
-                    heappush(waiting, (*self.merges[pair], left, pair))
+                    heappush(waiting, (self.ranks[pair], left, pair))
         return [i for i in ids if i >= 0]
 
 
@@ -109,7 +132,7 @@ def vocabulary(folder: str) -> Vocabulary:
     return Vocabulary(os.path.join(folder, VOCABULARY))
 
 
-@lru_cache(maxsize=1 << 17)
+@lru_cache(maxsize=1 << 16)
 def merged(word: str, folder: str) -> tuple[int, ...]:
     """The token ids of a word; a Python worker remembers recent ones."""
     return tuple(vocabulary(folder).merge(word))
@@ -195,8 +218,8 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _words(texts: pa.Array, folder: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of some texts, and how many each text has."""
     known = vocabulary(folder)
-    words = [list(known.words(text or "")) for text in texts.to_pylist()]
-    flat = pa.array([word for own in words for word in own], pa.string())
+    words = [known.words(text or "") for text in texts.to_pylist()]
+    flat = pa.array(list(chain.from_iterable(words)), pa.string())
     return flat.dictionary_encode(), np.array([len(own) for own in words], np.int64)
 
 
@@ -217,7 +240,7 @@ def _encode(batches: Iterator[pa.RecordBatch], folder: str, lexicon: str) -> Ite
             seen = places >= 0
             new = [merged(word, folder) for word in words.dictionary.filter(pa.array(~seen)).to_pylist()]
             # The ids of unseen words follow those of the lexicon.
-            ids = np.concatenate([known.ids, np.array([i for own in new for i in own], np.int32)])
+            ids = np.concatenate([known.ids, np.fromiter(chain.from_iterable(new), np.int32)])
             lengths, starts = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
             starts[seen], lengths[seen] = known.starts[places[seen]], np.diff(known.starts)[places[seen]]
             lengths[~seen] = [len(own) for own in new]
