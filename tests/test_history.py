@@ -17,6 +17,20 @@ def test_history_table_replaces_an_earlier_run(spark, sf0001, scratch):
     assert spark.read.parquet(f"{scratch}/invalid").count() == sensor.invalid_sensor_lines(spark, sf0001).count()
 
 
+def test_exported_files_hold_the_history_in_time_order(spark, sf0001, scratch):
+    lines = history.write_history_export(spark, sf0001, scratch, files=5).orderBy("file_no", "line_no").collect()
+    want = {(r["event_ms"], r["id"]): r["temperature"] for r in history.sensor_history_job(spark, sf0001).collect()}
+    parsed = [line["line"].split(", ") for line in lines]
+    assert [(int(ms), name) for name, ms, _ in parsed] == sorted(want)
+    assert all(repr(float(t)) == repr(want[int(ms), name]) for name, ms, t in parsed)
+    files = spark.read.text(scratch).select("_metadata.file_name", "_metadata.file_block_start", "value").collect()
+    texts: dict[str, list[str]] = {}
+    for name, _, value in files:
+        texts.setdefault(name, []).append(value)
+    assert [texts[name] for name in sorted(texts)] == [[r["line"] for r in lines if r["file_no"] == k] for k in range(1, 6)]
+    assert max(map(len, texts.values())) - min(map(len, texts.values())) <= 1
+
+
 def test_feed_coverage_equals_a_loop(spark, sf0001):
     want = {}
     feeds = [sensor.readings(spark, sf0001), topic.topic_readings_job(spark, sf0001)]

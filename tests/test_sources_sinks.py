@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators.numbering import number_rows
 from tidewater.plans import simulator, topic
-from tidewater.sinks import write_files, write_labelled_text
+from tidewater.sinks import cut_into_files, write_files, write_labelled_text
 from tidewater.sources import literal
 from tidewater.sources.custom import StepReplaySource, read_step_replay, read_step_replay_stream
 from tidewater.sources.tables import READING_SCHEMA, table_path
-from tidewater.sources.text import read_numbered_lines, read_text_lines
+from tidewater.sources.text import number_lines, read_numbered_lines, read_text_lines, read_text_split_lines
 from tidewater.streaming.sinks import append_files
 
 
@@ -84,6 +85,48 @@ def test_write_files_leaves_no_file_empty(spark, scratch, rows, partitions, file
     assert sorted(r[0] for r in spark.read.parquet(scratch).collect()) == list(range(rows))
 
 
+@pytest.mark.parametrize("width", [16, 64])
+def test_write_files_keeps_every_row_of_a_shuffled_input(spark, scratch, width):
+    keep = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        grouped = spark.range(200_000).groupBy((F.col("id") * 7 % 100_003).alias("k")).agg(F.count("*").alias("n"), F.max("id").alias("m"))
+        joined = grouped.join(spark.range(100_003).withColumnRenamed("id", "k"), "k")
+        for name, df in (("grouped", grouped), ("joined", joined)):
+            write_files(df, f"{scratch}/{name}", 7)
+            found = spark.read.parquet(f"{scratch}/{name}")
+            assert len(found.inputFiles()) == 7
+            assert found.count() == 100_003 and found.exceptAll(df).count() == 0
+    finally:
+        for name, value in keep.items():
+            spark.conf.set(name, value)
+
+
+def test_rows_are_numbered_in_sort_order(spark):
+    rows = spark.range(5000).select((F.col("id") * 37 % 5003).alias("k"), F.lit(None).cast("string").alias("x")).orderBy("k")
+    numbers = [row["n"] for row in number_rows(rows, "n").orderBy("k").collect()]
+    assert numbers == list(range(5000))
+    assert number_rows(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("rows, files", [(10, 4), (8, 8), (3, 5), (0, 2), (9, 1)])
+def test_rows_are_cut_into_equally_long_files(spark, rows, files):
+    found = cut_into_files(spark.range(rows), files).orderBy("id").collect()
+    lengths = [rows // files + (i < rows % files) for i in range(files)]
+    expected = [(i + 1, k + 1) for i, length in enumerate(lengths) for k in range(length)]
+    assert [(row["file_no"], row["line_no"]) for row in found] == expected
+
+
+def test_lines_that_lost_their_order_are_refused(spark, scratch):
+    spark.range(5000).select(F.col("id").cast("string")).coalesce(1).write.text(f"{scratch}/texts")
+    lines = read_text_split_lines(spark, f"{scratch}/texts")
+    assert number_lines(lines, 5).where("value + 5 != seq").count() == 0
+    assert number_lines(lines.where("value < 100")).count() == 100
+    with pytest.raises(ValueError, match="in order"):
+        number_lines(lines.repartition(7, "value"))
+
+
 def test_lines_of_equally_named_files_get_positions_of_their_own(spark, scratch):
     for folder, lines in (("a", ["1", "2"]), ("b", ["3", "4", "5"])):
         os.makedirs(os.path.join(_local(scratch), folder))

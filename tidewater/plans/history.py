@@ -6,12 +6,14 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.render import java_double_text
 from tidewater.operators import readings as parse
 from tidewater.operators import routing
 from tidewater.plans.quality import epoch_seconds, is_millis
 from tidewater.plans.sensor import SENSOR_LINES_CTE, readings
 from tidewater.plans.topic import topic_readings_job
-from tidewater.sinks import write_table
+from tidewater.session import work_path
+from tidewater.sinks import cut_into_files, write_cut_text, write_table
 from tidewater.sources.tables import sensor_lines
 
 DAY = 86400
@@ -46,6 +48,29 @@ def write_sensor_history(spark: SparkSession, tables_dir: str, history_path: str
         classified.unpersist()
 
 
+def history_lines(history: DataFrame, files: int) -> DataFrame:
+    """The history as text lines in time order, cut into ``files`` equally long files.
+
+    One row per line: ``file_no`` and ``line_no`` from 1, and ``line`` (``id, event_ms, temperature``), which
+    parses back into the same reading.
+    """
+    ordered = history.orderBy("event_ms", "id")
+    line = F.concat_ws(", ", "id", F.col("event_ms").cast("string"), java_double_text("temperature"))
+    return cut_into_files(ordered.select(line.alias("line")), files).select("file_no", "line_no", "line")
+
+
+def write_history_export(spark: SparkSession, tables_dir: str, path: str, files: int = 8) -> DataFrame:
+    """Write the clean history as exactly ``files`` text files, in time order across all of them."""
+    lines = history_lines(sensor_history_job(spark, tables_dir), files)
+    write_cut_text(lines, path, files)
+    return lines
+
+
+def history_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand the clean history over as eight equally long text files; returns their lines."""
+    return write_history_export(spark, tables_dir, work_path(spark, "history-export"))
+
+
 def feed_coverage(files: DataFrame, topic: DataFrame) -> DataFrame:
     """Per sensor and day: readings and highest temperature in each of two feeds."""
     feed = lambda rows, name: rows.select("id", "timestamp", "temperature", F.lit(name).alias("feed"))

@@ -20,7 +20,6 @@ from tidewater.sources.text import (
     read_text_lines,
     read_text_split_lines,
     read_text_split_stream,
-    read_text_stream,
 )
 
 __all__ = [
@@ -41,5 +40,4 @@ __all__ = [
     "read_text_lines",
     "read_text_split_lines",
     "read_text_split_stream",
-    "read_text_stream",
 ]

@@ -2,23 +2,23 @@
 
 A line's arrival position matters to the running aggregates, and Spark's text reader has
 no line number. Files are therefore read in splits with the split's start offset, and
-:func:`number_lines` numbers them: every split gets its line count and first row id from one
-small aggregation, the splits' running offsets place each line, and no file has to fit in
-one task. :func:`read_numbered_lines` does this in batch, and ``land_text_files`` (in
+:func:`number_lines` stores and numbers them: the splits' running line counts place each line,
+and no file has to fit in one task. :func:`read_numbered_lines` does this in batch, and ``land_text_files`` (in
 :mod:`tidewater.streaming.jobs`) does it per micro-batch of :func:`read_text_split_stream`.
 
 :func:`read_text_lines` gives a sortable position instead, without numbering:
-``(file path, split start, monotonically increasing id)``. :func:`read_text_stream` reads
-each arriving file whole, for small files only.
+``(file path, split start, monotonically increasing id)``.
 
 Lines split only at ``\\n``, so a trailing CR stays in the line as the source wrote it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.numbering import FILE, PLACE, earlier_rows, store_with_places
+
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of text files: ``source_file``, ``order`` (sortable struct), ``value``."""
@@ -68,30 +68,26 @@ def read_text_split_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(lines: DataFrame, start: int = 0) -> DataFrame:
     """Give split-read lines their arrival position ``seq`` (file path order, then line order).
 
-    ``lines`` has ``source_file``, ``block`` and ``value`` as read from text files (batch,
-    or one micro-batch of a stream). Each row gets ``monotonically_increasing_id``, which
-    runs without gaps through one split; one aggregation gives every split its line count
-    and first id, a window over those split rows (one per split, so a small table) turns the
-    counts into running offsets, and ``seq = start + offset + (id - first id)``. No file has
-    to fit in one task. Output: ``seq``, ``source_file``, ``value``.
+    ``lines`` has ``source_file``, ``block`` and ``value`` as read from text files (batch, or one
+    micro-batch of a stream). They are stored once, in the order in which they were read. One count
+    for each split then turns a line's place within its split into its position, so no file has to
+    fit in one task. Output: ``seq``, ``source_file``, ``value``.
+
+    Raises ``ValueError`` if the lines of a split no longer lie together, as after a shuffle: their
+    order is lost then.
     """
-    tagged = lines.withColumn("__row", F.monotonically_increasing_id())
-    splits = tagged.groupBy("source_file", "block").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first")
-    )
-    ordered = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "source_file",
-        "block",
-        "__first",
-        (F.lit(start) + F.coalesce(F.sum("__n").over(ordered), F.lit(0))).alias("__start"),
-    )
-    numbered = tagged.join(offsets, ["source_file", "block"])
-    return numbered.select(
-        (F.col("__start") + F.col("__row") - F.col("__first")).cast("bigint").alias("seq"),
-        "source_file",
-        "value",
+    placed = store_with_places(lines.select("source_file", "block", "value"), "numbered-lines")
+    splits = placed.groupBy("block").agg(
+        F.count("*").alias("__lines"), F.min(PLACE).alias("__first"), F.max(PLACE).alias("__last"),
+        F.min(FILE).alias("__from"), F.max(FILE).alias("__to"),
     )
+    torn = splits.where("__from != __to or __last - __first + 1 != __lines").first()
+    if torn is not None:
+        raise ValueError(f"lines must come straight from their files, in order: {torn['block']}")
+    starts = splits.select("block", "__first", (F.lit(start) + earlier_rows(splits, "block", "__lines")).alias("__start"))
+    numbered = placed.join(starts, "block")
+    seq = (F.col("__start") + F.col(PLACE) - F.col("__first")).cast("bigint")
+    return numbered.select(seq.alias("seq"), "source_file", "value")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -101,24 +97,3 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     word jobs read, so they run directly on raw files.
     """
     return number_lines(read_text_split_lines(spark, path))
-
-
-def read_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of arriving text files, one row per line.
-
-    Columns: ``source_file``, ``line_no`` (zero-based within the file), ``value``.
-    """
-    reader = spark.readStream.format("text").option("wholetext", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    whole = reader.load(path).select(F.col("_metadata.file_name").alias("source_file"), "value")
-    return whole.select(
-        "source_file",
-        F.posexplode(_file_lines(F.col("value"))).alias("line_no", "value"),
-    )
-
-
-def _file_lines(text):
-    # A file's lines: split at LF; a final LF ends the last line and adds no empty line.
-    body = F.when(text.endswith("\n"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
-    return F.when(text == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(body, "\n"))

@@ -339,15 +339,12 @@ def land_text_files(
         before = 0
         if batch_id > 0:
             before = s.read.parquet(sinks.batch_folder(totals, batch_id - 1)).first()["lines"]
-        lines = batch.persist()
-        try:
-            number_lines(lines, before).write.mode("overwrite").parquet(sinks.batch_folder(table_path, batch_id))
-            running = before + lines.count()
-            s.createDataFrame([(running,)], "lines bigint").coalesce(1).write.mode("overwrite").parquet(
-                sinks.batch_folder(totals, batch_id)
-            )
-        finally:
-            lines.unpersist()
+        landed = sinks.batch_folder(table_path, batch_id)
+        number_lines(batch, before).write.mode("overwrite").parquet(landed)
+        running = before + s.read.parquet(landed).count()
+        s.createDataFrame([(running,)], "lines bigint").coalesce(1).write.mode("overwrite").parquet(
+            sinks.batch_folder(totals, batch_id)
+        )
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
