@@ -13,7 +13,7 @@ from tidewater.operators import rolling
 from tidewater.operators import words as word_ops
 from tidewater.plans import sensor
 from tidewater.sources.tables import LINES_SCHEMA, MESSAGE_SCHEMA
-from tidewater.streaming import jobs, sinks
+from tidewater.streaming import jobs, sinks, totals
 
 # Two made-up sensors with a tie, a late timestamp, a NaN and a bad line, as text lines.
 EDGE_LINES = [
@@ -91,16 +91,28 @@ def test_upserts_equal_batch_totals(spark, scratch):
 
 
 def test_totals_survive_replays_and_compaction(spark, scratch, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_EVERY", 3)
+    monkeypatch.setattr(totals, "COMPACT_EVERY", 3)
     merge = lambda parts: parts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
-    for batch_id in [0, 1, 1, 2, 2, 3, 4, 5, 5, 6]:  # some batches are written, but not committed, and run again
+    table, last = totals.Totals(scratch, ["word"], merge, buckets=4), 13
+    assert table.read(spark) is None
+    for batch_id in [0, 1, 1, 2, 2, 3, 4, 5, 5, *range(6, last + 1), last]:  # some batches are run again
         counts = spark.createDataFrame([("all", 1), (f"only {batch_id}", 1)], "word string, cnt bigint")
-        sinks.write_totals(counts, scratch, batch_id, merge)
-    got = {r["word"]: r["cnt"] for r in sinks.read_totals(spark, scratch, merge).collect()}
-    assert got == {"all": 7} | {f"only {n}": 1 for n in range(7)}
-    # A batch writes its own keys only, unless it compacts.
-    assert spark.read.parquet(sinks.batch_folder(scratch, 6)).count() == 2
-    assert spark.read.parquet(sinks.batch_folder(scratch, 5)).count() == 7
+        earlier = table.exchange(counts, batch_id)
+        known = {} if earlier is None else {r["word"]: r["cnt"] for r in earlier.collect()}
+        assert known.get("all", 0) == batch_id and f"only {batch_id}" not in known
+        got = {r["word"]: r["cnt"] for r in table.read(spark).collect()}
+        assert got == {"all": batch_id + 1} | {f"only {n}": 1 for n in range(batch_id + 1)}
+
+
+def test_a_batch_reads_the_buckets_of_its_own_keys_only(spark, scratch):
+    merge = lambda parts: parts.groupBy("k").agg(F.max("v").alias("v"))
+    table = totals.Totals(scratch, ["k"], merge, buckets=50)
+    many = spark.range(20_000).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    assert table.exchange(many, 0) is None and table.exchange(many.limit(0), 1).count() == 0
+    earlier = table.exchange(many.where("k = 7"), 2)
+    assert earlier.where("k = 7").count() == 1 and earlier.count() < 20_000 / 25
+    plan = earlier._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_retries_are_dropped_across_a_restart(spark, scratch):

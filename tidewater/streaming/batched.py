@@ -5,8 +5,8 @@ scanned with the same skew-safe running aggregate as the batch jobs, and seeded
 key's totals from before the batch. Two things are written per batch ``N``:
 
 * the output rows, to ``out/batch_id=N`` (overwrite);
-* the totals of the batch's own keys, to ``state/batch_id=N`` (overwrite); they are merged when
-  a later batch reads them (:func:`tidewater.streaming.sinks.totals_before`).
+* the totals of the batch's own keys, to ``state/batch_id=N`` (overwrite), in buckets by key
+  (:mod:`tidewater.streaming.totals`); a later batch reads and merges the buckets of its own keys.
 
 A batch replayed after a failure reads the same older state and rewrites the same
 folders, so every output row is written once. Earlier totals are joined to the batch by key,
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators.rolling import Rolling
 from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS
 from tidewater.streaming import sinks
+from tidewater.streaming.totals import BUCKETS, Totals
 
 
 def rolling_stream(
@@ -37,17 +38,22 @@ def rolling_stream(
     checkpoint: str,
     trigger: dict | None = None,
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Run ``spec_for(prepare(batch))`` over every micro-batch, carrying per-key state."""
+    """Run ``spec_for(prepare(batch))`` over every micro-batch, carrying per-key state.
+
+    ``buckets`` is the number of buckets of the totals (see :class:`tidewater.streaming.totals.Totals`).
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch).persist()
         try:
             spec = spec_for(rows)
-            earlier = sinks.totals_before(batch.sparkSession, state_path, batch_id, spec.merge)
-            out = spec.apply(rows, hot_key_rows, initial=earlier)
+            # No key of a small micro-batch can be hot, so its key sizes need no look.
+            may_be_hot = hot_key_rows is not None and rows.count() > hot_key_rows
+            earlier = Totals(state_path, spec.keys, spec.merge, buckets).exchange(spec.state(rows), batch_id)
+            out = spec.apply(rows, hot_key_rows if may_be_hot else None, initial=earlier)
             out.write.mode("overwrite").parquet(sinks.batch_folder(out_path, batch_id))
-            sinks.write_totals(spec.state(rows), state_path, batch_id, spec.merge)
         finally:
             rows.unpersist()
 

@@ -39,6 +39,7 @@ from tidewater.sources.tables import LINES_SCHEMA, STEP_SCHEMA
 from tidewater.sources.text import number_lines, read_text_split_stream
 from tidewater.sources.topic import decode_records
 from tidewater.streaming import batched, sinks, state
+from tidewater.streaming.totals import Totals, keep_totals
 
 TOPIC_ORDER = ["partition", "offset"]
 
@@ -229,7 +230,8 @@ def ingest_sent_once(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sent = sinks.totals_before(batch.sparkSession, stamps_path, batch_id, DataFrame.distinct)
+        stamps = batch.select(PRODUCER_STAMP).dropna().distinct()
+        sent = Totals(stamps_path, PRODUCER_STAMP[:-1], DataFrame.distinct).exchange(stamps, batch_id)
         first = mark_retries(batch).where("NOT retry")
         fresh = first if sent is None else first.join(sent, PRODUCER_STAMP, "left_anti")
         classified = topic_classified(fresh).persist()
@@ -240,8 +242,6 @@ def ingest_sent_once(
             rejected.write.mode("overwrite").parquet(sinks.batch_folder(quarantine_path, batch_id))
         finally:
             classified.unpersist()
-        stamps = batch.select(PRODUCER_STAMP).dropna().distinct()
-        sinks.write_totals(stamps, stamps_path, batch_id, DataFrame.distinct)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -251,14 +251,18 @@ def _sum_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
 
 
+def _word_totals(path: str) -> Totals:
+    return Totals(path, ["word"], _sum_counts)
+
+
 def upsert_word_totals(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep ``word``, ``cnt`` totals up to date; read them with :func:`read_word_totals`."""
     counts = lambda batch: word_ops.word_counts(word_ops.tokenize(batch, keep=()))
-    return sinks.keep_totals(lines, table_path, checkpoint, counts, _sum_counts, trigger)
+    return keep_totals(lines, _word_totals(table_path), checkpoint, counts, trigger)
 
 
 def read_word_totals(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return sinks.read_totals(spark, table_path, _sum_counts)
+    return _word_totals(table_path).read(spark)
 
 
 def _hottest(rows: DataFrame) -> DataFrame:
@@ -268,13 +272,17 @@ def _hottest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(best.alias("b")).select("id", "b.row.seq", "b.row.timestamp", "b.row.temperature")
 
 
+def _hottest_totals(path: str) -> Totals:
+    return Totals(path, ["id"], _hottest)
+
+
 def upsert_hottest(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep each sensor's hottest reading; it changes only when a strictly hotter one arrives."""
-    return sinks.keep_totals(lines, table_path, checkpoint, lambda batch: _hottest(readings(batch)), _hottest, trigger)
+    return keep_totals(lines, _hottest_totals(table_path), checkpoint, lambda batch: _hottest(readings(batch)), trigger)
 
 
 def read_hottest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    return sinks.read_totals(spark, table_path, _hottest)
+    return _hottest_totals(table_path).read(spark)
 
 
 def _by_hour(rows: DataFrame) -> DataFrame:
@@ -296,14 +304,18 @@ def _merge_hours(hours: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_totals(path: str) -> Totals:
+    return Totals(path, ["id", "hour_start"], _merge_hours)
+
+
 def upsert_hourly_summary(lines: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep temperatures per sensor and UTC hour of the readings' own time, however late they arrive."""
-    return sinks.keep_totals(lines, table_path, checkpoint, lambda batch: _by_hour(readings(batch)), _merge_hours, trigger)
+    return keep_totals(lines, _hourly_totals(table_path), checkpoint, lambda batch: _by_hour(readings(batch)), trigger)
 
 
 def read_hourly_summary(spark: SparkSession, table_path: str) -> DataFrame | None:
     """``id``, ``hour_start`` in epoch seconds, ``readings``, ``min_temp``, ``mean_temp``, ``max_temp``."""
-    hours = sinks.read_totals(spark, table_path, _merge_hours)
+    hours = _hourly_totals(table_path).read(spark)
     mean = (F.col("total") / F.col("readings")).alias("mean_temp")
     return None if hours is None else hours.select("id", "hour_start", "readings", "min_temp", mean, "max_temp")
 

@@ -5,10 +5,8 @@
 * :func:`write_batches` ``foreachBatch`` writers that put each micro-batch into its own
   ``batch_id=N`` folder with overwrite: a batch replayed after a restart replaces its own
   output, so every row is written once. Several tables can be fed from one read.
-* :func:`keep_totals` keyed tables of totals. A micro-batch writes the totals of its own rows
-  only, again to a folder of its own, and readers merge them. Every ``COMPACT_EVERY``-th batch
-  writes the totals of all rows so far instead, so a reader never needs more folders than that.
 
+Keyed tables of totals are in :mod:`tidewater.streaming.totals`.
 Folders starting with ``_`` (such as ``_totals``) are ignored by Spark's file readers.
 """
 
@@ -21,11 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
 
-# A longer interval rewrites old totals less often and leaves readers more folders to merge.
-COMPACT_EVERY = 20
-
-Merge = Callable[[DataFrame], DataFrame]
-
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -90,7 +83,8 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path).drop(BATCH_COLUMN)
 
 
-def _hadoop_children(spark: SparkSession, path: str) -> list[str]:
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -99,41 +93,8 @@ def _hadoop_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a batch finished writing to ``folder``."""
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
-def totals_before(spark: SparkSession, path: str, batch_id: int, merge: Merge) -> DataFrame | None:
-    """Totals over all micro-batches before ``batch_id``; ``None`` before the first."""
-    first = max(0, batch_id // COMPACT_EVERY * COMPACT_EVERY - 1)
-    folders = [batch_folder(path, n) for n in range(first, batch_id)]
-    return merge(spark.read.parquet(*folders)) if folders else None
-
-
-def write_totals(totals: DataFrame, path: str, batch_id: int, merge: Merge) -> None:
-    """Write the totals of one micro-batch. A replay of the batch replaces them."""
-    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
-        earlier = totals_before(totals.sparkSession, path, batch_id, merge)
-        totals = totals if earlier is None else merge(earlier.unionByName(totals))
-    totals.write.mode("overwrite").parquet(batch_folder(path, batch_id))
-
-
-def read_totals(spark: SparkSession, path: str, merge: Merge) -> DataFrame | None:
-    """Totals over all micro-batches written so far; ``None`` if there are none."""
-    prefix = f"{BATCH_COLUMN}="
-    ids = [int(name[len(prefix):]) for name in _hadoop_children(spark, path) if name.startswith(prefix)]
-    newest = next((n for n in sorted(ids, reverse=True) if _committed(spark, batch_folder(path, n))), None)
-    return None if newest is None else totals_before(spark, path, newest + 1, merge)
-
-
-def keep_totals(
-    stream: DataFrame, path: str, checkpoint: str, summarise: Merge, merge: Merge, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep totals per key at ``path``: ``summarise`` gives a micro-batch's, ``merge`` combines several."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_totals(summarise(batch), path, batch_id, merge)
-
-    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
