@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.numbering import number_rows
 from tidewater.plans import simulator, topic
 from tidewater.sinks import cut_into_files, write_files, write_labelled_text
-from tidewater.sources import literal
+from tidewater.sources import file_log, literal
 from tidewater.sources.custom import StepReplaySource, read_step_replay, read_step_replay_stream
 from tidewater.sources.tables import READING_SCHEMA, table_path
 from tidewater.sources.text import number_lines, read_numbered_lines, read_text_lines, read_text_split_lines
@@ -148,7 +148,7 @@ def test_step_replay_stream_reads_every_file_once_whatever_its_name(spark, sf000
     low, high = steps.where("seq < 100"), steps.where("seq >= 100")
 
     def replayed():
-        stream = read_step_replay_stream(spark, f"{scratch}/steps")
+        stream = read_step_replay_stream(spark, f"{scratch}/steps", f"{scratch}/log")
         append_files(stream, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
         return sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
 
@@ -162,7 +162,8 @@ def test_step_replay_stream_reads_every_file_once_whatever_its_name(spark, sf000
 
 def test_file_with_an_old_time_is_read_when_it_appears(tmp_path):
     table = pa.table({"seq": [1]})
-    reader = StepReplaySource({"path": str(tmp_path)}).streamReader(None)
+    source = StepReplaySource({"path": str(tmp_path), "log": str(tmp_path / "_log")})
+    reader = source.streamReader(None)
     pq.write_table(table, tmp_path / "new.parquet")
     first = reader.latestOffset()
     pq.write_table(table, tmp_path / "restored.parquet")
@@ -170,12 +171,28 @@ def test_file_with_an_old_time_is_read_when_it_appears(tmp_path):
     second = reader.latestOffset()
     assert [part.path for part in reader.partitions(first, second)] == [str(tmp_path / "restored.parquet")]
     assert reader.partitions(second, reader.latestOffset()) == []
+    # A restarted query, and one whose last offset named its files.
+    again = source.streamReader(None)
+    assert again.latestOffset() == second
+    assert [part.path for part in again.partitions(first, second)] == [str(tmp_path / "restored.parquet")]
+    assert again.partitions({"files": [[1, str(tmp_path / name)] for name in ("new.parquet", "restored.parquet")]}, second) == []
+
+
+def test_offsets_do_not_grow_with_the_number_of_files(tmp_path, monkeypatch):
+    monkeypatch.setattr(file_log, "SNAPSHOT_EVERY", 4)
+    log = file_log.FileLog(str(tmp_path))
+    files = {}
+    for n in range(11):
+        files |= {f"{n}-{k}": k for k in range(n + 1)}
+        assert log.add(files) == log.add(files) == n + 1
+    again = file_log.FileLog(str(tmp_path))
+    assert (again.known, again.last) == (files, 11) and again.entry(2) == {"1-0": 0, "1-1": 1}
 
 
 def test_changed_file_stops_the_step_replay_stream(tmp_path):
     file = tmp_path / "a.parquet"
     pq.write_table(pa.table({"seq": [1]}), file)
-    reader = StepReplaySource({"path": str(tmp_path)}).streamReader(None)
+    reader = StepReplaySource({"path": str(tmp_path), "log": str(tmp_path / "_log")}).streamReader(None)
     read = reader.latestOffset()
     assert len(reader.partitions(reader.initialOffset(), read)) == 1
     os.utime(file, (1, 1))

@@ -8,7 +8,7 @@ in the query checkpoint so a restart resumes where it stopped.
 :class:`StepReplaySource` is the producer behind the simulated-sensor jobs: it replays a
 recorded random walk (``seq``, ``id``, ``timestamp``, ``start``, ``step``) stored as Parquet,
 one partition per row group, yielding Arrow record batches. As a stream it delivers every file
-once, by modification time and whatever its name, and opens only files that are new.
+once, whatever its name and age, and opens only files that are new (:mod:`tidewater.sources.file_log`).
 Turning steps into levels is Spark's work (``operators.rolling.running_level``). The path is a
 plain path or a URI that pyarrow can open on the driver and on executors, such as a shared
 mount, HDFS or S3.
@@ -30,6 +30,7 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
+from tidewater.sources.file_log import FileLog
 from tidewater.sources.tables import STEP_SCHEMA
 
 STEP_REPLAY_FORMAT = "step_replay"
@@ -87,32 +88,27 @@ class _StepReader(DataSourceReader):
 
 
 class _StepStreamReader(DataSourceStreamReader):
-    """An offset names every file there is, with its time; files stay in place once they are read.
+    """An offset is the number of an entry in the log of delivered files.
 
-    So a file is read once whenever it appears, however old it is. Offsets of earlier versions named
-    only the files from the time ``since`` on; all older ones count as delivered.
+    So a file is read once whenever it appears, however old it is, and offsets don't grow with the
+    number of files. Offsets of earlier versions named all files there were; these count as delivered.
     """
 
-    def __init__(self, path: str, columns: list[str]):
+    def __init__(self, path: str, columns: list[str], log: str):
         self.path = path
         self.columns = columns
+        self.log = FileLog(log)
 
     def initialOffset(self):
-        return {"files": []}
+        return {"entry": 0}
 
     def latestOffset(self):
-        return {"files": [[time, path] for time, path in _files(self.path)]}
+        return {"entry": self.log.add({path: time for time, path in _files(self.path)})}
 
     def partitions(self, start, end):
-        read = {path: time for time, path in start["files"]}
-        ready = {path: time for time, path in end["files"]}
-        present = {path: time for time, path in _files(self.path)}
-        changed = sorted(path for time, path in [*start["files"], *end["files"]] if present.get(path, time) != time)
-        missing = sorted(ready.keys() - read.keys() - present.keys())
-        if changed or missing:
-            raise ValueError(f"files must not change while they are read as a stream: {(changed + missing)[0]}")
-        new = [path for path, time in ready.items() if path not in read and time >= start.get("since", 0)]
-        return _row_groups(self.path, new)
+        delivered = {path for _, path in start.get("files", [])}
+        entries = [self.log.entry(number) for number in range(start.get("entry", 0) + 1, end["entry"] + 1)]
+        return _row_groups(self.path, sorted(path for entry in entries for path in entry if path not in delivered))
 
     def read(self, partition):
         yield from _read_row_group(partition, self.columns)
@@ -143,7 +139,9 @@ class StepReplaySource(DataSource):
         return _StepReader(self.options["path"], self._columns())
 
     def streamReader(self, schema):
-        return _StepStreamReader(self.options["path"], self._columns())
+        if "log" not in self.options:
+            raise ValueError("a stream needs the option log: a shared folder of its own for the list of delivered files")
+        return _StepStreamReader(self.options["path"], self._columns(), self.options["log"])
 
 
 def register_source(spark: SparkSession, source_cls: type[DataSource]) -> str:
@@ -158,7 +156,11 @@ def read_step_replay(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format(STEP_REPLAY_FORMAT).option("path", path).load()
 
 
-def read_step_replay_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Streaming read of recorded steps through the plug-in source."""
+def read_step_replay_stream(spark: SparkSession, path: str, log: str) -> DataFrame:
+    """Streaming read of recorded steps through the plug-in source.
+
+    ``log`` is a folder for the list of delivered files. Every query has its own, beside its checkpoint,
+    and keeps it when it starts again.
+    """
     register_source(spark, StepReplaySource)
-    return spark.readStream.format(STEP_REPLAY_FORMAT).option("path", path).load()
+    return spark.readStream.format(STEP_REPLAY_FORMAT).option("path", path).option("log", log).load()
