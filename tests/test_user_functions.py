@@ -38,6 +38,31 @@ def test_user_fold_matches_rolling_reduce(spark, sf001):
     assert got == want
 
 
+def test_merged_folds_equal_sequential_ones(spark, sf0001):
+    readings = sensor.readings(spark, sf0001)
+    fold = lambda **how: udf.fold_by_key(readings, "id", "seq", user.keep_max_temperature, user.READING_SCHEMA, **how)
+    want = sorted(map(norm, fold().collect()))
+    for tasks in (1, 7, 60):  # the hot sensor's readings end up in several stretches
+        assert sorted(map(norm, fold(merge=user.keep_max_temperature, num_partitions=tasks).collect())) == want
+
+
+def test_longest_rise_equals_a_loop(spark, sf001):
+    longest, current = {}, {}
+    for r in sensor.readings(spark, sf001).orderBy("seq").collect():
+        last = current.get(r["id"])
+        first, n = (last[0], last[1] + 1) if last and r["temperature"] > last[2] else (r["seq"], 1)
+        current[r["id"]] = (first, n, r["temperature"])
+        if n > longest.get(r["id"], (0, 0, 0))[2]:
+            longest[r["id"]] = (first, r["seq"], n)
+    for width in ("3", "40"):
+        kept = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+        try:
+            assert {r[0]: tuple(r)[1:] for r in user.user_aggregate_by_sensor(spark, sf001).collect()} == longest
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", kept)
+
+
 def test_user_tags_and_comap(spark, sf001):
     tagged = user.user_tag_readings(spark, sf001)
     assert tagged.count() == sensor.select_high(spark, sf001).count()

@@ -9,10 +9,11 @@ never on the driver:
 * :func:`filter_rows`    keep rows where a predicate holds
 * :func:`tag_rows`       attach a list of tags chosen per row
 * :func:`fold_by_key`    left fold per key in arrival order, emitting the running result
+* :func:`aggregate_by_key`  one result per key from a function that merges neighbouring stretches
 
 A fold with an arbitrary function is sequential within a key: the key's rows are streamed
-through one task in order, a batch at a time, with only the accumulator kept. Associative
-folds (sum, max, ...) belong in :mod:`tidewater.operators.rolling`, which splits hot keys.
+through one task in order, a batch at a time, with only the accumulator kept. If the caller can
+also merge the results of two stretches, a hot key's rows are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidewater.operators.numbering import FILE, PLACE, store_with_places
+
 RowFn = Callable[[dict], Any]
 
 
@@ -108,6 +111,28 @@ def tag_rows(df: DataFrame, tagger: Column | Callable[[dict], Iterable[str]], na
     return df.mapInArrow(apply, schema)
 
 
+def _fold(rows: Iterator[pa.RecordBatch], key: str, fn: Callable[[dict, dict], dict], struct: T.StructType, every: bool) -> Iterator[pa.RecordBatch]:
+    """Fold sorted rows key by key; emit the accumulator after every row, or after a key's last one."""
+    names = struct.fieldNames()
+    current: Any = object()
+    acc: dict | None = None
+    for batch in rows:
+        out = []
+        for row in batch.to_pylist():
+            if acc is None or row[key] != current:
+                if acc is not None and not every:
+                    out.append(acc)
+                current = row[key]
+                acc = {n: row.get(n) for n in names}
+            else:
+                acc = {n: value for n, value in fn(acc, row).items() if n in names}
+            if every:
+                out.append(acc)
+        yield _batch(out, struct)
+    if acc is not None and not every:
+        yield _batch([acc], struct)
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -115,32 +140,85 @@ def fold_by_key(
     fn: Callable[[dict, dict], dict],
     schema: T.StructType | str,
     num_partitions: int | None = None,
+    merge: Callable[[dict, dict], dict] | None = None,
 ) -> DataFrame:
     """Left fold per ``key`` in ``order``: the first row passes through, then
     ``acc = fn(acc, row)``; every row emits the accumulator as a dict matching ``schema``.
 
     Rows are hash-partitioned by key and sorted within partitions, then streamed through
     ``mapInArrow`` keeping only the current key's accumulator.
+
+    With ``merge`` a key's rows are folded in stretches of the order, each by a task of its own, so
+    a hot key is no bottleneck. ``merge(earlier, later)`` gives the accumulator over two neighbouring
+    stretches from those of each. ``schema`` must then hold the key. Needs ``spark.checkpoint.dir``.
     """
     orders = [order] if isinstance(order, str) else list(order)
     struct = _as_struct(schema)
+    if merge is None:
+        parts = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
+        return parts.sortWithinPartitions(key, *orders).mapInArrow(lambda rows: _fold(rows, key, fn, struct, True), struct)
+
+    ranges = df.repartitionByRange(*([num_partitions] if num_partitions else []), key, *orders)
+    folded = ranges.sortWithinPartitions(key, *orders).mapInArrow(lambda rows: _fold(rows, key, fn, struct, True), struct)
+    # Every task writes one file, so a file holds one stretch of a key at most.
+    placed = store_with_places(folded, "folded-stretches")
     names = struct.fieldNames()
-    parts = df.repartition(num_partitions, key) if num_partitions else df.repartition(key)
-    sorted_parts = parts.sortWithinPartitions(key, *orders)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key: Any = object()
-        acc: dict | None = None
-        for batch in batches:
+    ends = placed.groupBy(key, FILE).agg(F.max_by(F.struct(*names), PLACE).alias("end"))
+    several = Window.partitionBy(key)
+    ends = ends.withColumn("stretches", F.count("*").over(several)).where("stretches > 1").select("end.*", FILE)
+    carry_schema = T.StructType([*struct.fields, ends.schema[FILE]])
+
+    def carried(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What a key's earlier stretches give, for each of its stretches but the first."""
+        current, acc = None, None
+        for batch in rows:
             out = []
             for row in batch.to_pylist():
-                k = row[key]
-                if acc is None or k != current_key:
-                    current_key = k
-                    acc = {n: row.get(n) for n in names}
+                file = row.pop(FILE)
+                if acc is not None and row[key] == current:
+                    out.append(acc | {FILE: file})
+                    acc = merge(acc, row)
                 else:
-                    acc = fn(acc, row)
-                out.append({n: acc.get(n) for n in names})
+                    current, acc = row[key], row
+            yield _batch(out, carry_schema)
+
+    carry = ends.repartition(key).sortWithinPartitions(key, FILE).mapInArrow(carried, carry_schema)
+    carry = carry.select(F.col(key).alias("__key"), F.col(FILE).alias("__stretch"), F.struct(*names).alias("__carry"))
+    joined = placed.join(carry, F.col(key).eqNullSafe(F.col("__key")) & (F.col(FILE) == F.col("__stretch")), "left")
+
+    def merged(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            out = []
+            for row in batch.to_pylist():
+                earlier = row.pop("__carry")
+                out.append(row if earlier is None else merge(earlier, row))
             yield _batch(out, struct)
 
-    return sorted_parts.mapInArrow(apply, struct)
+    return joined.select(*names, "__carry").mapInArrow(merged, struct)
+
+
+def aggregate_by_key(
+    df: DataFrame, key: str, order: list[str] | str, single: Callable[[dict], dict], merge: Callable[[dict, dict], dict], schema: T.StructType | str
+) -> DataFrame:
+    """One result per ``key``: ``single(row)`` for one row, ``merge(earlier, later)`` for neighbouring stretches.
+
+    Both return a dict matching ``schema``, which holds the key. The result may depend on the order of
+    the rows, but not on where stretches are cut: ``merge`` must be associative. A key's rows are cut
+    into ranges of the order; each range gives one row to the last step, so a hot key is no bottleneck.
+    """
+    orders = [order] if isinstance(order, str) else list(order)
+    struct = _as_struct(schema)
+    placed = T.StructType([*struct.fields, T.StructField("__from", df.select(F.struct(*orders)).schema[0].dataType)])
+    names = struct.fieldNames()
+
+    def single_rows(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            yield _batch([single(row) | {"__from": {o: row[o] for o in orders}} for row in batch.to_pylist()], placed)
+
+    def keep_start(earlier: dict, later: dict) -> dict:
+        return merge(earlier, later) | {"__from": earlier["__from"]}
+
+    ranges = df.repartitionByRange(key, *orders).sortWithinPartitions(key, *orders)
+    stretches = ranges.mapInArrow(lambda rows: _fold(single_rows(rows), key, keep_start, placed, False), placed)
+    gathered = stretches.repartition(key).sortWithinPartitions(key, "__from")
+    return gathered.mapInArrow(lambda rows: _fold(rows, key, keep_start, placed, False), placed).select(*names)

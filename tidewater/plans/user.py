@@ -89,6 +89,32 @@ def dead_band(last: dict, row: dict, width: float = 5.0) -> dict:
     return dict(row) if moved else last | {"seq": row["seq"]}
 
 
+def one_reading(row: dict) -> dict:
+    """The rises within a single reading: itself. ``rise`` is the longest, ``start`` and ``end`` are those at the edges."""
+    own = {"first_seq": row["seq"], "last_seq": row["seq"], "readings": 1}
+    return {"id": row["id"], "first": row["temperature"], "last": row["temperature"], "readings": 1, "start": own, "end": own, "rise": own}
+
+
+def join_rises(a: dict, b: dict) -> dict:
+    """The longest rise over two neighbouring stretches of readings; it may run from one into the other."""
+    rises = b["first"] > a["last"]
+    across = {"first_seq": a["end"]["first_seq"], "last_seq": b["start"]["last_seq"], "readings": a["end"]["readings"] + b["start"]["readings"]}
+    found = [a["rise"], *([across] if rises else []), b["rise"]]
+    return {
+        "id": a["id"],
+        "first": a["first"],
+        "last": b["last"],
+        "readings": a["readings"] + b["readings"],
+        "start": across if rises and a["start"]["readings"] == a["readings"] else a["start"],
+        "end": across if rises and b["end"]["readings"] == b["readings"] else b["end"],
+        "rise": max(found, key=lambda rise: (rise["readings"], -rise["first_seq"])),
+    }
+
+
+_RISE = "struct<first_seq: bigint, last_seq: bigint, readings: bigint>"
+RISES_SCHEMA = f"id string, first double, last double, readings bigint, start {_RISE}, end {_RISE}, rise {_RISE}"
+
+
 def temperature_band(row: dict) -> list[str]:
     """``["high"]`` above 30 degrees, else ``["low"]``."""
     return [routing.HIGH] if is_hot(row) else [routing.LOW]
@@ -122,6 +148,19 @@ def user_fold_by_sensor(
     return udf.fold_by_key(readings(spark, tables_dir), "id", "seq", fn, schema)
 
 
+def user_aggregate_by_sensor(
+    spark: SparkSession,
+    tables_dir: str,
+    single: Callable[[dict], dict] = one_reading,
+    merge: Callable[[dict, dict], dict] = join_rises,
+    schema: str = RISES_SCHEMA,
+    result: str = "rise",
+) -> DataFrame:
+    """Per sensor, a Python aggregate whose results over neighbouring stretches can be merged: here the longest rise."""
+    found = udf.aggregate_by_key(readings(spark, tables_dir), "id", "seq", single, merge, schema)
+    return found.select("id", f"{result}.*")
+
+
 def user_tag_readings(
     spark: SparkSession, tables_dir: str, tagger: Callable[[dict], Iterable[str]] = temperature_band, selected: tuple[str, ...] = (routing.HIGH,)
 ) -> DataFrame:
