@@ -11,9 +11,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from tidewater.plans import collection, history, quality, sensor, simulator, words
+from tidewater.plans import collection, history, intervals, quality, retries, sensor, simulator, words
 
-TABLES = ["sensor_lines", "text_lines", "sensor_messages", "sensor_readings", "sensor_steps"]
+TABLES = ["sensor_lines", "text_lines", "sensor_messages", "sensor_readings", "sensor_steps", "producer_messages"]
 
 CASES = {
     "sensor_file_ingest": (sensor.sensor_file_ingest, sensor.SENSOR_FILE_INGEST_SQL),
@@ -43,6 +43,10 @@ CASES = {
     "word_count_by_file": (words.word_count_by_file, words.WORD_COUNT_BY_FILE_SQL),
     "file_keywords": (words.file_keywords, words.FILE_KEYWORDS_SQL),
     "sensor_history_job": (history.sensor_history_job, history.SENSOR_HISTORY_SQL),
+    "sensor_outages": (intervals.sensor_outages, intervals.SENSOR_OUTAGES_SQL),
+    "daily_temperature_job": (intervals.daily_temperature_job, intervals.DAILY_TEMPERATURE_SQL),
+    "lost_sends": (retries.lost_sends, retries.LOST_SENDS_SQL),
+    "set_phrases": (words.set_phrases, words.SET_PHRASES_SQL),
     "running_word_count": (words.running_word_count, words.RUNNING_WORD_COUNT_SQL),
     "simulated_walk_job": (simulator.simulated_walk_job, simulator.SIMULATED_WALK_SQL),
     "simulated_rolling_max": (simulator.simulated_rolling_max, simulator.SIMULATED_ROLLING_MAX_SQL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import java_split
 from tidewater.operators import sketches
 from tidewater.operators import words as word_ops
 from tidewater.sinks import write_table, write_text
@@ -48,6 +49,32 @@ def file_keywords(spark: SparkSession, tables_dir: str, most: int = 10) -> DataF
     return ranked.select("source_file", "rank", "word", "cnt", "score")
 
 
+def phrases(lines: DataFrame, most: int) -> DataFrame:
+    """The ``most`` pairs of neighbouring words that occur together most beyond chance.
+
+    A pair scores its count times the logarithm of how much more often it occurs than its words would
+    meet by chance (its share of the log-likelihood ratio).
+    """
+    words = java_split(F.col("value"), word_ops.WORD_SEPARATOR)
+    neighbours = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
+    pairs = lines.select(F.inline(neighbours)).where("first_word != '' and second_word != ''")
+    counts = pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("cnt"))
+    left = counts.groupBy("first_word").agg(F.sum("cnt").alias("left"))
+    right = counts.groupBy("second_word").agg(F.sum("cnt").alias("right"))
+    total = left.select(F.sum("left")).scalar()
+    chance = F.col("left").cast("double") * F.col("right")
+    score = F.col("cnt") * F.log(F.col("cnt").cast("double") * total / chance)
+    scored = counts.join(left, "first_word").join(right, "second_word").withColumn("score", score)
+    order = [F.round("score", 6).desc(), F.col("first_word"), F.col("second_word")]
+    best = scored.orderBy(*order).limit(most)  # the ranking below sees these rows only
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "first_word", "second_word", "cnt", "score")
+
+
+def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thousand strongest set phrases of the text files."""
+    return phrases(text_lines(spark, tables_dir), 1000)
+
+
 def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word occurrence with how often the word has occurred so far."""
     return word_ops.running_word_count(tokenize_words(spark, tables_dir))
@@ -100,6 +127,18 @@ SELECT source_file, rank, word, cnt, score FROM (
   SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY round(score, 6) DESC, word)::INTEGER AS rank FROM scored)
 WHERE rank <= 10"""
 
+SET_PHRASES_SQL = TEXT_WORDS_CTE + """,
+pairs AS (
+  SELECT a.word AS first_word, b.word AS second_word, count(*)::BIGINT AS cnt
+  FROM words a JOIN words b ON a.seq = b.seq AND b.pos = a.pos + 1
+  WHERE a.word != '' AND b.word != '' GROUP BY a.word, b.word),
+scored AS (
+  SELECT first_word, second_word, cnt, cnt * ln(cnt::DOUBLE * sum(cnt) OVER ()
+    / (sum(cnt) OVER (PARTITION BY first_word)::DOUBLE * sum(cnt) OVER (PARTITION BY second_word))) AS score
+  FROM pairs)
+SELECT row_number() OVER (ORDER BY round(score, 6) DESC, first_word, second_word)::INTEGER AS rank, *
+FROM scored ORDER BY rank LIMIT 1000"""
+
 RUNNING_WORD_COUNT_SQL = TEXT_WORDS_CTE + """
 SELECT seq, pos, word, count(*) OVER (
   PARTITION BY word ORDER BY seq, pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS cnt
