@@ -106,6 +106,28 @@ def connect_feeds(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def usual_ranges(history: DataFrame, least: int = 20) -> DataFrame:
+    """Per sensor ``usual``, the median of its finite temperatures, and ``spread``, the median distance from it.
+
+    Sensors with fewer than ``least`` such readings, or without any spread, have no range.
+    """
+    finite = history.where(~F.isnan("temperature") & (F.abs("temperature") < float("inf"))).select("id", "temperature")
+    middle = finite.groupBy("id").agg(F.median("temperature").alias("usual"), F.count("*").alias("readings"))
+    away = finite.join(middle.where(F.col("readings") >= least), "id")
+    spread = away.groupBy("id", "usual").agg(F.median(F.abs(F.col("temperature") - F.col("usual"))).alias("spread"))
+    return spread.where("spread > 0")
+
+
+def unusual_readings(records: DataFrame, ranges: DataFrame, most: float = 6.0) -> DataFrame:
+    """Topic readings more than ``most`` spreads away from what is usual for their sensor.
+
+    ``ranges`` comes from :func:`usual_ranges`. Store it first: every micro-batch reads it.
+    """
+    deviation = F.abs(F.col("temperature") - F.col("usual")) / F.col("spread")
+    judged = topic_readings(records).where(~F.isnan("temperature")).join(ranges, "id").withColumn("deviation", deviation)
+    return judged.where(F.round("deviation", 6) > most).select(*TOPIC_ORDER, "id", "timestamp", "temperature", "usual", "deviation")
+
+
 # -- stateful jobs --------------------------------------------------------------------------
 
 
