@@ -3,14 +3,16 @@
 E-mail and IP addresses, card and phone numbers are found by their form. Masking them may not be
 enough: a word that occurs almost only near one address reveals it. The corpus tells which words do.
 For a word t and a protected value e, the numbers of texts with t near e and with t anywhere estimate
-how much of the information in e the word discloses:
+how surely t discloses e, that is the chance P(e | t) that a text with t holds e:
 
-    disclosure = log(P(e | t) / P(e)) / -log(P(e))
+    disclosure = together / (everywhere + doubt)
 
-It is 0 for an unrelated word and near 1 for one that never occurs without e. The estimate is smoothed,
-so a name that stands once beside an address counts, and one that stands there often counts more.
-Exact copies of a text count once. Words above a threshold are generalised, and above a higher one
-removed, in the documents that hold e.
+Rare words stand near any value by chance, and most of them once in the corpus. The doubt is the number
+of such words that chance alone puts near a value. Where words that occur once are common, one of them
+proves nothing; where they are the exception, as a name in plain reports, it does. A second text with
+both removes the doubt. The estimate doesn't change with the size of the corpus. Exact copies of a text
+count once. Words above a threshold are generalised, and above a higher one removed, in the documents
+that hold e.
 """
 
 from __future__ import annotations
@@ -38,8 +40,12 @@ _WORD = r"\p{L}++"
 
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 CONTEXT_CHARS = 100
-# For so many texts counts what is known of a value before any text with the word is seen.
-PRIOR_TEXTS = 0.2
+# The doubt that remains however clear the case: so many texts with the word and without the value.
+LEAST_DOUBT = 0.2
+# Words that disclose a value so surely are generalised, or removed.
+GENERALISE, REMOVE = 0.8, 0.95
+# A long list of finds is summed up in blocks of this length.
+BLOCK = 256
 
 
 def _digits(found: Column) -> Column:
@@ -60,36 +66,87 @@ def _is_phone(found: Column) -> Column:
     return F.length(_digits(found)).between(9, 15)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value several times and computes it once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running_sum(lengths: Column) -> Column:
+    """For every number in an array, the sum up to it.
+
+    An array is copied when it grows. Within blocks, and from block to block, copies stay short, so the
+    time is in proportion to the length.
+    """
+
+    def grown(values: Column, start: Column) -> Column:
+        begin = F.struct(start.alias("sum"), F.array().cast("array<int>").alias("sums"))
+        add = lambda done, x: F.struct((done["sum"] + x).alias("sum"), F.array_append(done["sums"], done["sum"] + x).alias("sums"))
+        return F.aggregate(values, begin, add, lambda done: done["sums"])
+
+    def over(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, x: total + x))
+        before = F.concat(F.array(F.lit(0)), grown(totals, F.lit(0)))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), grown))
+
+    last = F.call_function("div", F.size(lengths) - 1, F.lit(BLOCK)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(lengths, k * BLOCK + 1, F.lit(BLOCK)))
+    return F.when(F.size(lengths) > 0, _once(blocks, over)).otherwise(F.array().cast("array<int>"))
+
+
+def _finds(text: Column, pattern: str) -> Column:
+    """Every match with the text before it, since the last match, and the text after it, up to the next."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+
+    def joined(gaps: Column) -> Column:
+        after = F.slice(gaps, F.lit(2), F.size(gaps))
+        return F.zip_with(
+            F.arrays_zip(F.slice(gaps, F.lit(1), F.size(gaps) - 1).alias("before"), after.alias("after")), found,
+            lambda gap, match: F.struct(gap["before"].alias("before"), match.alias("match"), gap["after"].alias("after")),
+        )
+
+    return _once(F.split(text, pattern, -1), joined)
+
+
 def _spans(text: Column, pattern: str, kind: Callable[[Column], Column]) -> Column:
     """Spans of all matches for which `kind` gives a kind. Their places follow from the gaps between them."""
-    gaps = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(gaps, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans_of.SPANS).alias("spans"))
 
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
-        span = F.struct(kind(x["match"]).alias("kind"), begin.alias("start"), end.alias("end"))
-        spans = F.when(kind(x["match"]).isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+    def placed(finds: Column) -> Column:
+        ends = _running_sum(F.transform(finds, lambda x: F.length(x["before"]) + F.length(x["match"])))
+        spans = F.zip_with(finds, ends, lambda x, end: F.struct(
+            kind(x["match"]).alias("kind"), (end - F.length(x["match"])).alias("start"), end.alias("end")
+        ))
+        return F.filter(spans, lambda s: s["kind"].isNotNull())
 
-    return F.aggregate(steps, start, step, lambda done: done["spans"])
+    return _once(_finds(text, pattern), placed)
 
 
-def known_spans(text: Column) -> Column:
-    """Spans of e-mail and IP addresses, card and phone numbers in a text."""
-    none = F.array().cast(spans_of.SPANS)
-    # Most texts hold no candidate, which the cheaper test shows.
-    rules = [
+def _known_kinds(text: Column) -> list[tuple[str, str, Column, Callable[[Column], Column]]]:
+    """Each kind with its pattern, a cheap test that most texts fail, and the rule for its matches."""
+    return [
         ("email", _EMAIL, F.contains(text, F.lit("@")), lambda found: found.isNotNull()),
         ("ip", _IP, text.rlike(r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]"), lambda found: found.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
         ("card", _CARD, text.rlike(r"[0-9](?:[\x20-]?+[0-9]){11}"), _is_card),
         ("phone", _PHONE, F.contains(text, F.lit("+")), _is_phone),
     ]
+
+
+def known_spans(text: Column) -> Column:
+    """Spans of e-mail and IP addresses, card and phone numbers in a text."""
+    none = F.array().cast(spans_of.SPANS)
     found = [
         F.when(likely, _spans(text, pattern, lambda m, k=kind, v=valid: F.when(v(m), F.lit(k)))).otherwise(none)
-        for kind, pattern, likely, valid in rules
+        for kind, pattern, likely, valid in _known_kinds(text)
+    ]
+    return F.concat(*found)
+
+
+def known_values(text: Column) -> Column:
+    """The protected values in a text, each with the words around it."""
+    none = F.array().cast("array<struct<value: string, words: array<string>>>")
+    value = lambda x: F.struct(x["match"].alias("value"), _nearby(x).alias("words"))
+    found = [
+        F.when(likely, F.transform(F.filter(_finds(text, pattern), lambda x: valid(x["match"])), value)).otherwise(none)
+        for _, pattern, likely, valid in _known_kinds(text)
     ]
     return F.concat(*found)
 
@@ -99,12 +156,14 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
 
 
-def _nearby(text: Column, span: Column) -> Column:
-    """The words around a span, in lower case; words cut by the window's edge are left out."""
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
-    before = F.when(span["start"] > CONTEXT_CHARS, F.regexp_replace(before, r"^\p{L}*+", "")).otherwise(before)
-    after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
+def _nearby(find: Column) -> Column:
+    """The words around a match, up to its neighbours, in lower case; words cut by the window's edge are left out."""
+    before = F.when(
+        F.length(find["before"]) > CONTEXT_CHARS, F.regexp_replace(F.substring(find["before"], -CONTEXT_CHARS, CONTEXT_CHARS), r"^\p{L}*+", "")
+    ).otherwise(find["before"])
+    after = F.when(
+        F.length(find["after"]) > CONTEXT_CHARS, F.regexp_replace(F.substring(find["after"], 1, CONTEXT_CHARS), r"(?<!\p{L})\p{L}++$", "")
+    ).otherwise(find["after"])
     return _words(F.concat(before, F.lit(" "), after))
 
 
@@ -122,20 +181,19 @@ def revealing_words(docs: DataFrame, found: DataFrame, least: float) -> DataFram
     values = found.select("value", "copy").distinct().groupBy("value").agg(F.count("*").alias("value_texts"))
     known = pairs.join(words, "word").join(stored(values, "texts-by-value"), "value")
     texts = docs.select(F.xxhash64("text")).distinct().count()
-    chance = F.col("value_texts") / F.lit(texts + 1)
-    share = (F.col("together") + PRIOR_TEXTS * chance) / (F.col("everywhere") + PRIOR_TEXTS)
-    return known.select("value", "word", (1 - F.log(share) / F.log(chance)).alias("disclosure")).where(F.col("disclosure") >= least)
+    # How many words that occur in one text only chance puts near a value.
+    once = words.agg(F.count_if(F.col("everywhere") == 1) / F.sum("everywhere")).first()[0] or 0.0
+    by_chance = once * (found.agg(F.avg(F.size("words"))).first()[0] or 0.0)
+    doubt = LEAST_DOUBT + by_chance * F.pow(F.col("value_texts") / F.lit(max(1, texts)), F.col("together") - 1)
+    disclosure = F.col("together") / (F.col("everywhere") + doubt)
+    return known.select("value", "word", disclosure.alias("disclosure")).where(F.col("disclosure") >= least)
 
 
 def _revealing_by_document(docs: DataFrame, least: float) -> DataFrame:
     """(doc_id, revealing): for documents with protected values, a map from revealing words to their disclosure."""
     text = F.col("text")
-    value = lambda s: F.struct(
-        F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("value"), _nearby(text, s).alias("words")
-    )
-    places = docs.select("doc_id", "text", known_spans(text).alias("places")).select(
-        "doc_id", F.xxhash64("text").alias("copy"), F.transform("places", value).alias("places"),
-        F.when(F.size("places") > 0, _words(text)).alias("own_words"),
+    places = docs.select("doc_id", "text", known_values(text).alias("places")).select(
+        "doc_id", F.xxhash64("text").alias("copy"), "places", F.when(F.size("places") > 0, _words(text)).alias("own_words")
     )
     places = stored(places, "protected-values").where(F.size("places") > 0)
     found = places.select("doc_id", "copy", F.inline("places"))
@@ -148,7 +206,21 @@ def _revealing_by_document(docs: DataFrame, least: float) -> DataFrame:
     return stored(held, "revealing-by-document")
 
 
-def with_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float = 0.98) -> DataFrame:
+def _with_revealing(docs: DataFrame, generalise: float) -> DataFrame:
+    """Add the map `_revealing` to documents: the words that disclose a value held there. Null where there are none."""
+    own = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    held = _revealing_by_document(own, generalise).select(
+        F.col("doc_id").alias("_held_by"), F.col("revealing").alias("_revealing")
+    )
+    return docs.join(held, docs["doc_id"].cast("long") == held["_held_by"], "left").drop("_held_by")
+
+
+def _word_kind(remove: float) -> Callable[[Column], Column]:
+    disclosure = lambda word: F.try_element_at("_revealing", F.lower(word))
+    return lambda word: F.when(disclosure(word) >= remove, F.lit("removed")).when(disclosure(word).isNotNull(), F.lit("general"))
+
+
+def with_personal_data(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """Add a column `spans` to documents: where personal data and the words that reveal it stand.
 
     `docs` has doc_id (integer) and text; a column `spans` of its own is replaced. Spans are (kind,
@@ -159,42 +231,38 @@ def with_personal_data(docs: DataFrame, generalise: float = 0.9, remove: float =
     that share a doc_id share the values whose revealing words are looked for. An empty table gives
     an empty result.
     """
-    own = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    held = _revealing_by_document(own, generalise).select(
-        F.col("doc_id").alias("_held_by"), F.col("revealing").alias("_revealing")
-    )
-    disclosure = lambda word: F.try_element_at("_revealing", F.lower(word))
-    kind = lambda word: F.when(disclosure(word) >= remove, F.lit("removed")).when(disclosure(word).isNotNull(), F.lit("general"))
-    text = F.coalesce(docs["text"], F.lit(""))
-    none = F.array().cast(spans_of.SPANS)
-    words = F.when(F.col("_revealing").isNotNull(), _spans(text, _WORD, kind)).otherwise(none)
-    joined = docs.join(held, docs["doc_id"].cast("long") == held["_held_by"], "left")
-    return joined.withColumn("spans", F.concat(known_spans(text), words)).drop("_held_by", "_revealing")
-
+    text, none = F.coalesce("text", F.lit("")), F.array().cast(spans_of.SPANS)
+    words = F.when(F.col("_revealing").isNotNull(), _spans(text, _WORD, _word_kind(remove))).otherwise(none)
+    return _with_revealing(docs, generalise).withColumn("spans", F.concat(known_spans(text), words)).drop("_revealing")
 
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with its spans replaced by their kind in brackets; removed words leave nothing."""
-    begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
-    def step(done: Column, s: Column) -> Column:
-        # Spans of different kinds may overlap: what a later one adds goes with the earlier one.
-        label = F.when(s["kind"] == "removed", F.lit("")).otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        added = F.when(s["start"] >= done["at"], F.concat(done["text"], between, label)).otherwise(done["text"])
-        return F.struct(added.alias("text"), F.greatest(done["at"], s["end"]).alias("at"))
-
-    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans_of.in_order(spans, KINDS), begin, step, rest)).otherwise(text)
+def _replaced(text: Column, pattern: str, label: Callable[[Column], Column]) -> Column:
+    """The text with every match replaced for which `label` gives a text."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    piece = lambda gap, match: F.concat(gap, F.coalesce(label(match), match, F.lit("")))
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), found, piece), "")
 
 
-def remove_personal_data(docs: DataFrame) -> DataFrame:
+def remove_personal_data(docs: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """Documents with personal data and revealing words replaced in `text`, and `n_chars` to match.
 
-    All rows and columns of `docs` are kept. Texts without finds, null ones too, stay as they are.
+    Values and generalised words become their kind in brackets; removed words leave nothing. Where kinds
+    overlap, the first of e-mail, IP, card and phone is replaced. All rows and columns of `docs` are kept.
+    Texts without finds, null ones too, stay as they are.
     """
-    clean = with_personal_data(docs).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    clean = _with_revealing(docs, generalise).withColumn("_original", F.col("text"))
+    text = F.col("text")
+    for kind, pattern, likely, valid in _known_kinds(text):
+        masked = _replaced(text, pattern, lambda m, k=kind, v=valid: F.when(v(m), F.lit(f"[{k}]")))
+        clean = clean.withColumn("text", F.when(likely, masked).otherwise(text))
+    kind = _word_kind(remove)
+    label = lambda word: F.when(kind(word) == "removed", F.lit("")).when(kind(word) == "general", F.lit("[general]"))
+    # The labels of values are no words of the text.
+    words = rf"\[(?:{'|'.join(KNOWN_KINDS)})\]|{_WORD}"
+    clean = clean.withColumn("text", F.when(F.col("_revealing").isNotNull(), _replaced(text, words, label)).otherwise(text))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+        changed = ~text.eqNullSafe(F.col("_original"))
+        clean = clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return clean.select(docs.columns)
 
 
