@@ -1,14 +1,13 @@
 """Approximate word statistics in bounded memory.
 
-* :func:`approx_distinct` estimates the number of distinct values with HyperLogLog++
-  (Spark's ``approx_count_distinct``); each task keeps a fixed-size register array, tasks are
-  coalesced to one per core, and the partial sketches merge in one small final step.
+* :func:`approx_distinct` estimates the number of distinct values with HyperLogLog sketches. Each
+  task keeps one of fixed size. They merge in two steps, first in groups of tasks, so that no task
+  merges the sketches of a whole large input.
 * :func:`heavy_hitters` finds values with at least a ``threshold`` share of all rows with a
   Misra-Gries summary (Misra and Gries 1982; mergeable summaries, Agarwal et al. 2012). Every
   task keeps at most ``k = ceil(1/error)`` counters while it streams its Arrow batches
   (counted and merged with Arrow's C++ kernels, so words never become Python objects), and
-  emits them; tasks are coalesced to one per core, so there are as many summaries as cores,
-  not input splits. The summaries merge by adding counters in one small aggregation. Each
+  emits them. The summaries merge by adding counters in one small aggregation. Each
   estimate is at most the true count and at most ``error * N`` below it, so reporting
   estimates of at least ``(threshold - error) * N`` returns every value with share
   ``threshold`` and none below ``threshold - error``.
@@ -24,19 +23,18 @@ from pyspark.sql import functions as F
 
 from tidewater.session import ensure_context_checkpoint
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps a 5% error bound at 5 sigma.
-DISTINCT_RSD = 0.01
+# Sketches have 2 ** 14 registers (16 KB) and a standard error of 0.8 %, so 5 % are 6 of them.
+REGISTERS_LOG2 = 14
+# So many tasks at most merge the sketches of all tasks, before a last one merges theirs.
+MERGERS = 1000
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = DISTINCT_RSD, name: str = "distinct_words") -> DataFrame:
-    """One row: ``name`` = HyperLogLog++ estimate of distinct values of ``column`` (double).
-
-    The final merge runs in one task, one partial sketch (about 13 KB at 1%) per upstream
-    task; coalescing the scan to one task per core (no shuffle) keeps that merge at cores x
-    13 KB however many splits the input has.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.select(column).coalesce(cores).agg(F.approx_count_distinct(column, rsd).cast("double").alias(name))
+def approx_distinct(df: DataFrame, column: str, name: str = "distinct_words") -> DataFrame:
+    """One row: ``name`` = estimate of the number of distinct values of ``column`` (double); nulls don't count."""
+    merger = F.pmod(F.spark_partition_id(), F.lit(MERGERS)).alias("merger")
+    sketches = df.select(column, merger).groupBy("merger").agg(F.hll_sketch_agg(column, F.lit(REGISTERS_LOG2)).alias("sketch"))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.agg(F.coalesce(merged, F.lit(0)).cast("double").alias(name))
 
 
 def _misra_gries(capacity: int):
@@ -101,11 +99,7 @@ def heavy_hitters(
     ensure_context_checkpoint(df.sparkSession)
     capacity = math.ceil(1.0 / error - 1e-9)
     value_type = df.schema[column].dataType.simpleString()
-    # One summary per core rather than per input split: coalescing (no shuffle) lets each task
-    # read many splits in turn, so the merge shuffle holds at most ``capacity + 1`` rows per
-    # core however many splits the input has, while every core still scans.
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    summaries = df.select(column).coalesce(cores).mapInArrow(
+    summaries = df.select(column).mapInArrow(
         _misra_gries(capacity), f"value {value_type}, cnt bigint, seen bigint"
     )
     merged = (

@@ -81,7 +81,7 @@ def running_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words (1% standard error)."""
+    """Estimated number of distinct words (0.8% standard error)."""
     words = word_ops.tokenize(text_lines(spark, tables_dir), keep=())
     return sketches.approx_distinct(words, "word", name="distinct_words")
 
