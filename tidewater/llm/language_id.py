@@ -25,6 +25,7 @@ from tidewater.sources.tables import read_table
 
 SAMPLE_DOCS = 2000  # different texts to learn each language's trigrams from, about
 FEATURES = 1 << 15
+CELLS = 1 << 22  # trigrams times languages that are looked up at once
 
 # Trigrams overlap, so they say less than independent ones would.
 TRIGRAM_WEIGHT = 0.2
@@ -71,14 +72,17 @@ def _likelihoods(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterat
             data, _ = text_bytes(part.column("text"))
             ends = np.append(0, np.cumsum(_LETTER[data] != 32))[offsets]
             told = np.diff(np.append(0, np.cumsum(grams != _BLANKS))[offsets])
-            sums = []
-            for row in table:
-                total = np.append(0.0, np.cumsum(row[grams], dtype=np.float64))[offsets]
-                sums.append(TRIGRAM_WEIGHT * np.diff(total))
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(np.stack(sums, axis=1).ravel()), len(table)).cast(pa.list_(pa.float64()))
+            owner = np.repeat(np.arange(part.num_rows), np.diff(offsets))
+            sums = np.zeros((part.num_rows, table.shape[1]))
+            step = max(1, CELLS // table.shape[1])
+            for start in range(0, len(grams), step):  # all languages at once, for a stretch of letters
+                own = owner[start : start + step]
+                first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                sums[own[first]] += np.add.reduceat(table[grams[start : start + step]], first, axis=0, dtype=np.float64)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array((TRIGRAM_WEIGHT * sums).ravel()), table.shape[1]).cast(pa.list_(pa.float64()))
             names = [name for name in part.schema.names if name != "text"]
             arrays = [*(part.column(name) for name in names), lists, pa.array(np.diff(ends), pa.int64()), pa.array(told, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, [*names, "likelihoods", "letters", "trigrams"])
+            yield pa.RecordBatch.from_arrays(arrays, [*names, "_likelihoods", "_letters", "_trigrams"])
 
 
 def learn_trigrams(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -116,8 +120,12 @@ def _shares(above: Column) -> Column:
 
 
 def _counts(docs: DataFrame, keys: list[str], languages: list[str]) -> DataFrame:
-    each = [F.count_if(F.col("declared") == language).cast("double") for language in languages]
-    known = docs.groupBy(*keys).agg(F.array(*each).alias("counts"))
+    """How many documents of each group declare each language, in the order of `languages`."""
+    each = docs.groupBy(*keys, "declared").agg(F.count("*").cast("double").alias("n"))
+    pair = F.when(F.col("declared").isNotNull(), F.struct("declared", "n"))
+    known = each.groupBy(*keys).agg(F.map_from_entries(F.collect_list(pair)).alias("found"))
+    counts = F.transform(F.array(*map(F.lit, languages)), lambda code: F.coalesce(F.try_element_at("found", code), F.lit(0.0)))
+    known = known.select(*keys, counts.alias("counts"))
     return known.withColumn("total", F.aggregate("counts", F.lit(0.0), lambda a, b: a + b))
 
 
@@ -153,7 +161,7 @@ def identify_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
     if not languages:
         return docs.select(*kept, F.lit(None).cast("string").alias("language"), F.lit(None).cast("double").alias("confidence"), F.lit(True).alias("accepted"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    weighed = docs.mapInArrow(partial(_likelihoods, table=table), f"{fields}, likelihoods array<double>, letters long, trigrams long")
+    weighed = docs.mapInArrow(partial(_likelihoods, table=np.ascontiguousarray(table.T)), f"{fields}, _likelihoods array<double>, _letters long, _trigrams long")
     priors, whole = host_priors(docs, languages)
     priors = priors.select(F.col("host").alias("_host"), F.col("suffix").alias("_suffix"), F.col("prior").alias("_prior"))
     weighed = weighed.join(priors, F.col("host").eqNullSafe(F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_suffix")), "left")
@@ -165,14 +173,14 @@ def identify_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
         said = F.when(F.array_contains(codes, F.col("declared")), F.when(F.element_at(codes, i + 1) == F.col("declared"), DECLARED_RIGHT).otherwise(wrong))
         return likelihood + F.log(F.element_at(prior, i + 1)) + F.log(F.coalesce(said, F.lit(1.0)))
 
-    weighed = weighed.withColumn("_sums", F.transform("likelihoods", evidence)).withColumn("_best", F.array_max("_sums"))
+    weighed = weighed.withColumn("_sums", F.transform("_likelihoods", evidence)).withColumn("_best", F.array_max("_sums"))
     total = F.aggregate("_sums", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("_best")))
     place = F.array_position("_sums", F.col("_best")).cast("int")
     said = F.when(F.array_contains(codes, F.col("declared")), wrong or 1 - DECLARED_RIGHT).otherwise(1.0)
-    unknown = TRIGRAM_WEIGHT * F.col("trigrams") * F.element_at(F.array(*map(F.lit, unlike.tolist())), place) + F.log(UNKNOWN_SHARE * said)
+    unknown = TRIGRAM_WEIGHT * F.col("_trigrams") * F.element_at(F.array(*map(F.lit, unlike.tolist())), place) + F.log(UNKNOWN_SHARE * said)
     # Beyond e^700 a double ends; the confidence is 0 long before.
     confidence = 1 / (total + F.exp(F.least(unknown - F.col("_best"), F.lit(700.0))))
-    accepted = (F.col("letters") > 0) & (unknown < F.col("_best")) & (confidence >= least)
+    accepted = (F.col("_letters") > 0) & (unknown < F.col("_best")) & (confidence >= least)
     return weighed.select(*kept, F.element_at(codes, place).alias("language"), confidence.alias("confidence"), accepted.alias("accepted"))
 
 
