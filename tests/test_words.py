@@ -85,3 +85,15 @@ def test_heavy_hitters_with_tiny_capacity_bounds_error(spark):
     assert "x" in got and "y" in got
     for w, est in got.items():
         assert exact[w] - 0.01 * total <= est <= exact[w]
+
+
+def test_crowded_words_hold_every_common_word_whole(spark):
+    rows = [(i, word) for i, word in enumerate(["a"] * 9 + ["b"] * 4 + ["c"] * 4 + [None] * 7 + [""])]
+    words = spark.createDataFrame(rows, "seq bigint, word string")
+    assert word_ops.crowded_words(words, 9) is None
+    for groups in (1, 3, 1 << 20):
+        found = [tuple(row) for row in word_ops.crowded_words(words, 5, groups).select("seq", "word").collect()]
+        kept = {word for _, word in found}
+        assert {"a", None} <= kept
+        assert sorted(found) == [row for row in rows if row[1] in kept]
+    assert kept == {"a", None}

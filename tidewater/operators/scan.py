@@ -14,7 +14,8 @@ be cut into ``seq`` ranges and scanned in parallel:
    values. As ``seq`` is unique, no bucket can hold more than ``hot_key_rows`` rows, however
    the key's rows cluster in time; a dense key (a third of all rows) gets about
    ``OVERSPLIT * count / hot_key_rows`` buckets, a sparse one up to ``span / hot_key_rows``.
-   Every other key is one bucket. The hot-key table joins by broadcast.
+   Every other key is one bucket. The hot-key table joins by broadcast if it has at most
+   ``broadcast_carry_rows`` rows.
 3. **Carry.** For hot keys only, each bucket's total is aggregated and accumulated over the
    key's earlier buckets. That table has at most ``sum(buckets)`` rows, known exactly on
    the driver before it is built; it is broadcast when that is at most
@@ -107,7 +108,8 @@ def running(
 
     ``key_sizes`` is an optional cheaper input for the key-size pass: any DataFrame with the
     key columns and the first order column that holds every row of ``df`` (it may hold more,
-    such as unparsed lines). Bucket layout only affects speed, never results.
+    such as unparsed lines, and may lack keys that are surely not hot). Bucket layout only affects
+    speed, never results.
 
     ``cut_within`` names an integral first order column whose values keep buckets of their own, such
     as a topic's partition: hot keys are then cut along the second order column, the offset.
@@ -137,9 +139,11 @@ def running(
         schema=", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
         + f", {_LO} bigint, {_WIDTH} bigint",
     )
+    if len(hot) <= broadcast_carry_rows:
+        hot_df = F.broadcast(hot_df)
     bucket = F.expr(f"(`{cut_col}` - {_LO}) div {_WIDTH}")
     outer = F.lit(0) if cut_within is None else F.col(cut_within)
-    bucketed = _null_safe_join(base, F.broadcast(hot_df), keys, "left").withColumn(
+    bucketed = _null_safe_join(base, hot_df, keys, "left").withColumn(
         _BUCKET,
         F.struct(
             F.when(F.col(_WIDTH).isNull(), 0).otherwise(outer).cast("bigint").alias("outer"),

@@ -55,6 +55,9 @@ STEP_SCHEMA = T.StructType(
     ]
 )
 
+# Smaller scans than this many splits are dealt to this many tasks.
+SMALL_SCAN_TASKS = 8
+
 SCHEMAS = {
     "sensor_lines": LINES_SCHEMA,
     "text_lines": LINES_SCHEMA,
@@ -74,16 +77,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer splits than cores.
+    """Deal the rows of a small scan to ``SMALL_SCAN_TASKS`` tasks.
 
-    Parsing text is CPU-bound and runs where the rows are read. A large input has far more
-    splits than cores and is returned unchanged; a small file with one row group would be
-    parsed by a single task, so its rows are dealt round-robin to all cores first.
+    Parsing text is CPU-bound and runs where the rows are read, so a small file with one row group
+    would be parsed by a single task. A scan with as many splits or more (about 1 GB with Spark's
+    default split size) is returned unchanged, whatever the size of the cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= SMALL_SCAN_TASKS:
         return df
-    return df.repartition(cores)
+    return df.repartition(SMALL_SCAN_TASKS)
 
 
 def sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
