@@ -17,6 +17,7 @@ from tidewater.llm import (
     decontamination,
     language_id,
     ngram_join,
+    packed,
     personal_data,
     repeated_windows,
     secret_scan,
@@ -88,6 +89,16 @@ def test_repeats_are_those_of_earlier_documents(docs):
     assert {row[0]: tuple(row)[1:] for row in repeated_windows.remove_repeats(docs).collect()} == expected
 
 
+def test_results_do_not_depend_on_packed_partitions(docs, monkeypatch):
+    jobs = (ngram_join.similar_components, repeated_windows.remove_repeats)
+    expected = [sorted(job(docs).collect()) for job in jobs]
+    monkeypatch.setattr(packed, "PART_BYTES", 500)
+    assert packed.partitions(docs) > 100
+    for tasks in (3, 1000):
+        monkeypatch.setattr(packed, "MOST_TASKS", tasks)
+        assert [sorted(job(docs).collect()) for job in jobs] == expected
+
+
 def test_pieces_hold_every_token_once(docs):
     folder = os.environ["TOKENIZER_DIR"]
     pieces = sequence_packing.pack_documents(docs, folder, length=64).collect()

@@ -87,6 +87,7 @@ def _partition(hashes: np.ndarray, parts: int) -> np.ndarray:
 def _deal_ngrams(batches: Iterator[pa.RecordBatch], n: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Send the counted n-grams of every set to the partition of their hash."""
     seen: set[int] = set()
+    dealt = packed.Gatherer(parts, lambda x: _partition(x["ngrams"], parts))
     for batch in batches:
         for part in slices(batch, "text"):
             hashes, bounds, ids = ngram_sets(part.column("text"), n)
@@ -103,49 +104,51 @@ def _deal_ngrams(batches: Iterator[pa.RecordBatch], n: int, percent: int, parts:
             place = np.arange(len(hashes)) - bounds[owner]
             keep = fresh[owner] & (place < taken[owner])
             hashes, owner = hashes[keep], owner[keep]
-            if len(hashes):
-                yield packed.pack(
-                    _partition(hashes, parts), parts, ngrams=hashes, sets=ids.view(np.uint64)[owner],
-                    sizes=sizes[owner].astype(np.int32), counted=counted[owner].astype(np.int32),
-                )
+            yield from dealt.add(
+                ngrams=hashes, sets=ids.view(np.uint64)[owner],
+                sizes=sizes[owner].astype(np.int32), counted=counted[owner].astype(np.int32),
+            )
+    yield from dealt.rest()
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Count the sets of every n-gram; send those in several sets to the partition of their set."""
-    x = packed.unpack(batches, ngrams=np.uint64, sets=np.uint64, sizes=np.int32, counted=np.int32)
-    order = np.argsort(x["ngrams"])
-    ngrams = x["ngrams"][order]
-    repeated = np.zeros(len(ngrams), bool)
-    repeated[1:] = ngrams[1:] == ngrams[:-1]
-    repeated[:-1] |= repeated[1:]
-    order = order[repeated]
-    order = order[np.lexsort((x["sets"][order], x["ngrams"][order]))]
-    x = {name: values[order] for name, values in x.items()}
-    first = np.ones(len(order), bool)  # a set can arrive from several tasks
-    first[1:] = (x["ngrams"][1:] != x["ngrams"][:-1]) | (x["sets"][1:] != x["sets"][:-1])
-    x = {name: values[first] for name, values in x.items()}
-    _, index, counts = np.unique(x["ngrams"], return_inverse=True, return_counts=True)
-    x["found"] = counts[index].astype(np.int32)
-    x = {name: values[x["found"] > 1] for name, values in x.items()}
-    for chunk in packed.in_chunks(x):
-        yield packed.pack(chunk["sets"] % np.uint64(parts), parts, **chunk)
+    for rows in packed.each_partition(batches):
+        x = packed.unpack(rows, ngrams=np.uint64, sets=np.uint64, sizes=np.int32, counted=np.int32)
+        order = np.argsort(x["ngrams"])
+        ngrams = x["ngrams"][order]
+        repeated = np.zeros(len(ngrams), bool)
+        repeated[1:] = ngrams[1:] == ngrams[:-1]
+        repeated[:-1] |= repeated[1:]
+        order = order[repeated]
+        order = order[np.lexsort((x["sets"][order], x["ngrams"][order]))]
+        x = {name: values[order] for name, values in x.items()}
+        first = np.ones(len(order), bool)  # a set can arrive from several tasks
+        first[1:] = (x["ngrams"][1:] != x["ngrams"][:-1]) | (x["sets"][1:] != x["sets"][:-1])
+        x = {name: values[first] for name, values in x.items()}
+        _, index, counts = np.unique(x["ngrams"], return_inverse=True, return_counts=True)
+        x["found"] = counts[index].astype(np.int32)
+        x = {name: values[x["found"] > 1] for name, values in x.items()}
+        for chunk in packed.in_chunks(x):
+            yield packed.pack(chunk["sets"] % np.uint64(parts), parts, **chunk)
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The shared n-grams within each set's prefix."""
-    x = packed.unpack(batches, ngrams=np.uint64, sets=np.uint64, sizes=np.int32, counted=np.int32, found=np.int32)
-    late = x["ngrams"] >= COUNTED
-    order = np.lexsort((x["ngrams"], np.where(late, 0, x["found"]), late, x["sets"]))
-    x = {name: values[order] for name, values in x.items()}
-    late = late[order]
-    sets, index, shared = np.unique(x["sets"], return_inverse=True, return_counts=True)
-    early = np.bincount(index, ~late, minlength=len(sets)).astype(np.int64)
-    start = np.cumsum(shared) - shared
-    alone = x["counted"] - early[index]  # counted n-grams of this set only; they come first
-    place = np.arange(len(index)) - start[index] + alone
-    keep = late | (place < prefix_length(x["sizes"].astype(np.int64), percent))
-    arrays = [pa.array(x["ngrams"][keep].view(np.int64)), pa.array(x["sets"][keep].view(np.int64))]
-    yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id"])
+    for rows in packed.each_partition(batches):
+        x = packed.unpack(rows, ngrams=np.uint64, sets=np.uint64, sizes=np.int32, counted=np.int32, found=np.int32)
+        late = x["ngrams"] >= COUNTED
+        order = np.lexsort((x["ngrams"], np.where(late, 0, x["found"]), late, x["sets"]))
+        x = {name: values[order] for name, values in x.items()}
+        late = late[order]
+        sets, index, shared = np.unique(x["sets"], return_inverse=True, return_counts=True)
+        early = np.bincount(index, ~late, minlength=len(sets)).astype(np.int64)
+        start = np.cumsum(shared) - shared
+        alone = x["counted"] - early[index]  # counted n-grams of this set only; they come first
+        place = np.arange(len(index)) - start[index] + alone
+        keep = late | (place < prefix_length(x["sizes"].astype(np.int64), percent))
+        arrays = [pa.array(x["ngrams"][keep].view(np.int64)), pa.array(x["sets"][keep].view(np.int64))]
+        yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id"])
 
 
 class Trie:
@@ -284,14 +287,10 @@ def shingle_sets(docs: DataFrame, n: int = 5) -> DataFrame:
 def candidate_edges(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """(a, b) set ids that connect all sets sharing an n-gram within their prefixes."""
     parts = packed.partitions(docs)
-    shared = (
-        docs.select("text")
-        .mapInArrow(partial(_deal_ngrams, n=n, percent=percent, parts=parts), packed.schema("ngrams", "sets", "sizes", "counted"))
-        .repartitionById(parts, "part")
-        .mapInArrow(partial(_count_ngrams, parts=parts), packed.schema("ngrams", "sets", "sizes", "counted", "found"))
-        .repartitionById(parts, "part")
-        .mapInArrow(partial(_prefixes, percent=percent), "ngram long, set_id long")
-    ).checkpoint()
+    columns = ["ngrams", "sets", "sizes", "counted"]
+    dealt = docs.select("text").mapInArrow(partial(_deal_ngrams, n=n, percent=percent, parts=parts), packed.schema(*columns))
+    counted = packed.exchange(dealt, parts).mapInArrow(partial(_count_ngrams, parts=parts), packed.schema(*columns, "found"))
+    shared = packed.exchange(counted, parts).mapInArrow(partial(_prefixes, percent=percent), "ngram long, set_id long").checkpoint()
     first = shared.groupBy("ngram").agg(F.min("set_id").alias("a"))
     return shared.join(first, "ngram").where("a < set_id").select("a", F.col("set_id").alias("b")).distinct()
 

@@ -45,6 +45,7 @@ def _settled(docs: np.ndarray, places: np.ndarray, parts: int) -> Iterator[pa.Re
 
 
 def _deal_windows(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    fresh = packed.Gatherer(parts, lambda x: packed.by_range(x["hashes"], parts))
     for batch in batches:
         for part in slices(batch, "text"):
             words = words_of(part.column("text"))
@@ -53,37 +54,38 @@ def _deal_windows(batches: Iterator[pa.RecordBatch], length: int, parts: int) ->
             docs, places = part.column("doc_id").to_numpy()[owner], (starts - words.bounds[owner]).astype(np.int32)
             known = _repeats(hashes, docs)
             yield from _settled(docs[known], places[known], parts)
-            hashes, docs, places = hashes[~known], docs[~known], places[~known]
-            if len(hashes):
-                yield packed.pack(packed.by_range(hashes, parts), parts, hashes=hashes, docs=docs, places=places)
+            yield from fresh.add(hashes=hashes[~known], docs=docs[~known], places=places[~known])
+    yield from fresh.rest()
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Compare the windows of one hash range; pass on what is settled already."""
-    open_windows = []
-    for batch in batches:
-        settled = pa.compute.equal(pa.compute.binary_length(batch.column("hashes")), 0)
-        yield batch.filter(settled)
-        open_windows.append(batch.filter(pa.compute.invert(settled)))
-    x = packed.unpack(open_windows, hashes=np.uint64, docs=np.int64, places=np.int32)
-    repeated = _repeats(x["hashes"], x["docs"])
-    yield from _settled(x["docs"][repeated], x["places"][repeated], parts)
+    """Compare the windows of each hash range; pass on what is settled already."""
+    for rows in packed.each_partition(batches):
+        open_windows = []
+        for batch in rows:
+            settled = pa.compute.equal(pa.compute.binary_length(batch.column("hashes")), 0)
+            yield batch.filter(settled)
+            open_windows.append(batch.filter(pa.compute.invert(settled)))
+        x = packed.unpack(open_windows, hashes=np.uint64, docs=np.int64, places=np.int32)
+        repeated = _repeats(x["hashes"], x["docs"])
+        yield from _settled(x["docs"][repeated], x["places"][repeated], parts)
 
 
 def _merge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Merge each document's repeated windows into maximal intervals of words."""
-    x = packed.unpack(batches, docs=np.int64, places=np.int32)
-    order = np.lexsort((x["places"], x["docs"]))
-    docs, places = x["docs"][order], x["places"][order]
-    begins = np.ones(len(docs), bool)
-    begins[1:] = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + length)
-    first = np.flatnonzero(begins)
-    last = np.append(first[1:], len(docs))[: len(first)] - 1
-    docs, starts, ends = docs[first], places[first], places[last] + length
-    ids, at = np.unique(docs, return_index=True)
-    offsets = pa.array(np.append(at, len(docs)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (starts, ends)]
-    yield pa.RecordBatch.from_arrays([pa.array(ids), *lists], ["doc_id", "starts", "ends"])
+    for rows in packed.each_partition(batches):
+        x = packed.unpack(rows, docs=np.int64, places=np.int32)
+        order = np.lexsort((x["places"], x["docs"]))
+        docs, places = x["docs"][order], x["places"][order]
+        begins = np.ones(len(docs), bool)
+        begins[1:] = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + length)
+        first = np.flatnonzero(begins)
+        last = np.append(first[1:], len(docs))[: len(first)] - 1
+        docs, starts, ends = docs[first], places[first], places[last] + length
+        ids, at = np.unique(docs, return_index=True)
+        offsets = pa.array(np.append(at, len(docs)), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (starts, ends)]
+        yield pa.RecordBatch.from_arrays([pa.array(ids), *lists], ["doc_id", "starts", "ends"])
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +113,13 @@ def repeated_intervals(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     parts = packed.partitions(docs)
     columns = packed.schema("hashes", "docs", "places")
-    return (
+    windows = (
         docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
         .mapInArrow(partial(_deal_windows, length=length, parts=parts), columns)
-        .repartitionById(parts, "part")
-        .mapInArrow(partial(_find_repeats, parts=parts), columns)
-        .repartitionById(parts, "part")
-        .mapInArrow(partial(_merge, length=length), "doc_id long, starts array<int>, ends array<int>")
     )
+    repeats = packed.exchange(windows, parts).mapInArrow(partial(_find_repeats, parts=parts), columns)
+    intervals = "doc_id long, starts array<int>, ends array<int>"
+    return packed.exchange(repeats, parts).mapInArrow(partial(_merge, length=length), intervals)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

@@ -236,7 +236,7 @@ def read_warc(archives: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
     """
     ranges = archives.select("path", "bytes", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(range_bytes))).alias("start"))
     ranges = ranges.select("path", "start", F.least("bytes", F.col("start") + range_bytes).alias("end"))
-    return ranges.repartition(packed.partitions(ranges)).mapInArrow(_read, RECORDS)
+    return ranges.repartition(packed.shuffle_width(ranges.sparkSession)).mapInArrow(_read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
