@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 import random
 
 from pyspark.sql import functions as F
@@ -42,3 +43,22 @@ def test_archives_hold_every_page_whatever_the_ranges(spark):
             original = {0: 1, 7: 8}.get(i)
             assert found[i]["to"] == original and found[i]["payload_bytes"] == len(payload or b"")
             assert found[i]["payload"] == (None if original else bytearray(payload or b""))
+
+
+def test_one_read_serves_many_records():
+    class Counted(io.BytesIO):
+        reads = 0
+
+        def read(self, size=-1):
+            self.reads += 1
+            return super().read(size)
+
+    record = b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n"
+    member = gzip.compress(record)
+    archive = b"damaged \x1f\x8b" + member * 500 + b"\x1f\x8b\x08 damaged too" + member * 500 + b"\x1f\x8b"
+    for cuts in ([0, len(archive)], [0, 9, 11, 5000, 5001, len(archive) // 2, len(archive)]):
+        file = Counted(archive)
+        ranges = list(zip(cuts, cuts[1:]))
+        found = [place for start, end in ranges for place, _ in warc.scan_range(file, start, end, window=100)]
+        assert len(found) == len(set(found)) == 1000
+        assert file.reads < 6 * len(ranges)

@@ -121,10 +121,30 @@ def record_number(urn: Column) -> Column:
     return F.substring_index(urn, ":", -1).try_cast("long")
 
 
+class Stretches:
+    """Reads a range of a file in long stretches, each of which serves many records.
+
+    Nothing beyond the range's end is read ahead, only what its last record asks for.
+    """
+
+    def __init__(self, file: pa.NativeFile, end: int, ahead: int = 4 << 20) -> None:
+        self.file, self.end, self.ahead = file, end, ahead
+        self.start, self.data = 0, b""
+
+    def read(self, position: int, size: int, least: int = 1) -> bytes:
+        """Up to `size` bytes from `position` on; fewer than `least` only at the end of the file."""
+        at = position - self.start
+        if at < 0 or at + least > len(self.data):
+            self.file.seek(position)
+            self.data = self.file.read(max(size, min(self.ahead, self.end - position)))
+            self.start, at = position, 0
+        return self.data[at : at + size]
+
+
 class Member:
     """Decodes one gzip member of a file from a position on."""
 
-    def __init__(self, file: pa.NativeFile, position: int, step: int = 1 << 16) -> None:
+    def __init__(self, file: Stretches, position: int, step: int = 1 << 14) -> None:
         self.file, self.step = file, step
         self.inflater = zlib.decompressobj(wbits=31)
         self.read_to = position
@@ -134,8 +154,7 @@ class Member:
         """Decode another stretch; false at the end of the member or of the file."""
         if self.inflater.eof:
             return False
-        self.file.seek(self.read_to)
-        raw = self.file.read(self.step)
+        raw = self.file.read(self.read_to, self.step)
         self.read_to += len(raw)
         self.step = min(2 * self.step, 1 << 24)
         self.data += self.inflater.decompress(raw)
@@ -146,7 +165,7 @@ class Member:
         return self.read_to - len(self.inflater.unused_data)
 
 
-def _open_record(file: pa.NativeFile, position: int) -> Member | None:
+def _open_record(file: Stretches, position: int) -> Member | None:
     """The member at `position` if it decodes and begins with a WARC header."""
     member = Member(file, position)
     try:
@@ -189,19 +208,19 @@ def _parse(data: bytes) -> dict:
 
 def scan_range(file: pa.NativeFile, start: int, end: int, window: int = 1 << 20) -> Iterator[tuple[int, dict]]:
     """Position and content of every record that starts in [start, end)."""
-    position = start
+    position, stretches, overlap = start, Stretches(file, end), len(GZIP_MAGIC) - 1
     while position < end:
-        file.seek(position)
-        found = file.read(min(window, end - position) + len(GZIP_MAGIC) - 1).find(GZIP_MAGIC)
+        data = stretches.read(position, min(window, end - position) + overlap, len(GZIP_MAGIC))
+        found = data.find(GZIP_MAGIC)
         if found < 0:
-            position += window
+            position += max(1, len(data) - overlap)
             continue
         position += found
-        member = _open_record(file, position)
+        member = _open_record(stretches, position)
         while member:
             yield position, _parse(member.data)
             position = member.end
-            member = _open_record(file, position) if position < end else None
+            member = _open_record(stretches, position) if position < end else None
             if member is None:
                 position -= 1  # not a record right here: look for the next one
         position += 1
