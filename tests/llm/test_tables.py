@@ -6,13 +6,17 @@ import gzip
 import io
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import top_k_search, warc
 from tidewater.session import work_path
 
 
-def test_best_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize(("most_vectors", "most_queries"), [(8192, 8192), (70, 2)])
+def test_best_vectors_equal_brute_force(spark, monkeypatch, most_vectors, most_queries):
+    monkeypatch.setattr(top_k_search, "BLOCK_VECTORS", most_vectors)
+    monkeypatch.setattr(top_k_search, "BLOCK_QUERIES", most_queries)
     draw = random.Random(5)
     rows = [(i, [draw.randint(-3, 3) / 4 for _ in range(6)], "x") for i in range(300)]
     odd = [(900, None, "x"), (901, [None, 1.0], "x"), (902, [float("nan")] * 6, "x"), (903, [], "x")]

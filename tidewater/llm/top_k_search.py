@@ -1,7 +1,7 @@
 """Exact search for the vectors with the highest inner products, by no-random-access aggregation.
 
-Every component of the vectors is a list sorted by value, made once for a block of vectors. For a
-query, each list's largest gains and losses stand at its two ends. All lists are read inwards from
+Every component of the vectors is a list sorted by value, made for a block of vectors and read by
+thousands of queries. For a query, each list's largest gains and losses stand at its two ends. All lists are read inwards from
 there down to a common level: no entry left unread can add or take more than that level. This
 bounds every vector's score from below and above. Reading stops when few vectors can still reach
 the best k; only these get their final scores.
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tidewater.sources.tables import read_table
 
-# Vectors and queries that one task compares at a time.
+# Vectors and queries that one task compares at a time. The data that travels is least if both are
+# alike; with so many queries, sorting a block's lists costs next to nothing.
 BLOCK_VECTORS = 8192
-BLOCK_QUERIES = 512
+BLOCK_QUERIES = 8192
 
 # Reading stops once this part of a block's vectors is left; comparing them is cheaper then.
 ENOUGH = 16
@@ -132,7 +133,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     they occur. Shorter vectors are filled up with zeros; scores must fit 52 bits. A query with
     fewer than k candidates gets them all, and empty inputs give an empty result.
 
-    Queries and vectors meet in blocks: every vector travels once for each block of queries.
+    Queries and vectors meet in blocks: every vector travels once for each block of queries, and
+    every query once for each block of vectors.
     """
     vector_blocks = 1 + vectors.count() // BLOCK_VECTORS
     query_blocks = 1 + queries.count() // BLOCK_QUERIES
