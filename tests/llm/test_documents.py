@@ -167,6 +167,27 @@ def test_random_strings_are_secrets_and_words_are_not(spark):
     assert found == {1: [("assign", 2, 28)], 2: [("random", 4, 24)], 3: [], 4: [], 5: []}
 
 
+def test_known_credentials_equal_plain_search():
+    either = lambda name: "".join(f"[{c}{c.upper()}]" for c in name)
+    names = "|".join([*map(either, ("password", "passwd", "secret", "token")), either("api") + "_?" + either("key")])
+    rules = {
+        "assign": (f"({names})[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", lambda m: len(m[2]) >= 6),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    }
+    draw = random.Random(8)
+    # Made-up fragments of credentials, mixed at random.
+    bits = ["password", "PassWd", "SECRET", "to\u212aen", "token", "api_key", "ApiKey", "=", ":", " ", "'", '"', "\t", "é", "😀", "-", "G", "AKIA", "A7" * 8, "0a" * 6, "f", "x9.y"]
+    finds = 0
+    for _ in range(20_000):
+        text = "".join(draw.choices(bits, k=draw.randint(0, 14)))
+        own = [(kind, m.start(), m.end()) for kind, (rule, valid) in rules.items() for m in re.finditer(rule, text) if valid(m)]
+        found = secret_scan.find_spans(text, list, 2.0)
+        assert [span for span in found if span[0] != "random"] == own, text
+        finds += len(own)
+    assert finds > 1000  # the fragments do form credentials
+
+
 def test_contaminated_documents_are_found(spark, sf001):
     items = spark.read.parquet(f"{sf001}/benchmark.parquet")
     table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
