@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -67,6 +68,40 @@ def test_components_equal_all_pairs(docs):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_family_of_near_copies_is_joined_quickly():
+    draw = np.random.default_rng(5)
+    base = draw.integers(0, 2**40, 45)
+    family = set()
+    while len(family) < 2000:  # made-up copies with up to two changed words and a cut end
+        words = base[: 45 - draw.integers(4)].copy()
+        words[draw.integers(0, len(words), draw.integers(3))] = draw.integers(300)
+        family.add(frozenset(zlib.crc32(words[k : k + 5].tobytes()) for k in range(len(words) - 4)))
+    sets = [np.array(sorted(ngrams), np.uint64) for ngrams in family]
+    start = time.process_time()
+    links = ngram_join.similar_links(sets, 80)
+    assert time.process_time() - start < 5
+    values, index = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes = np.array([len(ngrams) for ngrams in sets])
+    holds = np.zeros((len(sets), len(values)), np.float32)
+    holds[np.repeat(np.arange(len(sets)), sizes), index] = 1
+    shared = holds @ holds.T
+    similar = 100 * shared >= 80 * (sizes[:, None] + sizes - shared)
+    assert all(similar[b].sum() > 1 for _, b in links)
+
+    def smallest(linked):
+        group = np.arange(len(sets))
+        while True:
+            new = np.where(linked, group, len(sets)).min(1)
+            if (new == group).all():
+                return group.tolist()
+            group = new
+
+    found = np.eye(len(sets), dtype=bool)
+    for a, b in links:
+        found[a, b] = found[b, a] = True
+    assert smallest(found) == smallest(similar)
+
+
 def test_ngrams_are_spread_evenly():
     hashes = np.random.default_rng(4).integers(0, 2**64, 100_000, np.uint64)
     assert np.bincount(ngram_join._partition(hashes, 50), minlength=50).max() < 2 * len(hashes) / 50

@@ -7,9 +7,9 @@ The join never compares all pairs:
 2. N-grams get one global order, rare ones first. Two similar sets must share an n-gram among the
    first few of each (the prefix filter), and most sets are dropped here, because their first
    n-grams occur nowhere else.
-3. Sets that share such n-grams form candidate groups. A group's sets are stored in a trie whose
-   paths are the ordered n-grams. A set walks it once, counting the overlap that whole subtrees
-   share, and leaves subtrees whose remaining length can't reach the threshold.
+3. Sets that share such n-grams form candidate groups. A group's sets are kept by families, as
+   their few differences from what most of the family hold. A set looks up its own differences
+   there, and passes by families that are too far away.
 
 Only links that join separate groups are kept, so a family of near copies gives one link per
 member, not all pairs.
@@ -39,6 +39,9 @@ COUNTED = 3 * 2**61
 # A candidate group's n-grams are compared in blocks of about this many.
 BLOCK_NGRAMS = 1 << 20
 
+# Less than any room for differences.
+TAKEN = -(2**62)
+
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of every text in ascending order, where each text's begin, set ids.
@@ -151,97 +154,112 @@ def _prefixes(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays(arrays, ["ngram", "set_id"])
 
 
-class Trie:
-    """Ordered n-gram sets as paths; sets that begin alike share the path's beginning.
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions of several ranges, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+class Families:
+    """N-gram sets as differences from what most sets of their family hold.
 
-    A node is one stretch of path without a fork. It knows the shortest and the longest set below
-    it and how many of these are still free, that is, in no component yet.
+    Near copies differ in a few n-grams, so a set is compared with a whole family by looking up only
+    its own differences. Every set is compared with every family, unless the family's base is too
+    far away: two sets differ by at least the difference of their distances to the base.
     """
 
-    def __init__(self, paths: list[np.ndarray], percent: int) -> None:
-        self.paths, self.percent = paths, percent
-        self.width = 1 + max(int(p[-1]) for p in paths)
-        self.nodes: list[dict] = []
-        self.home = [0] * len(paths)  # the node where each set ends
-        order = sorted(range(len(paths)), key=lambda i: paths[i].astype(">u4").tobytes())
-        waiting = [(order, 0, -1)]
-        while waiting:
-            members, depth, parent = waiting.pop()
-            first, last = paths[members[0]], paths[members[-1]]
-            most = min(len(first), len(last))
-            forks = np.flatnonzero(first[depth:most] != last[depth:most])
-            end = depth + int(forks[0]) if len(forks) else most
-            lengths = [len(paths[i]) for i in members]
-            node = {
-                "steps": first[depth:end], "end": end, "parent": parent, "below": [], "sets": [],
-                "shortest": min(lengths), "longest": max(lengths), "free": len(members),
-            }
-            if parent >= 0:
-                self.nodes[parent]["below"].append(len(self.nodes))
-            branches: dict[int, list[int]] = {}
-            for i in members:
-                if len(paths[i]) == end:
-                    node["sets"].append(i)
-                    self.home[i] = len(self.nodes)
-                else:
-                    branches.setdefault(int(paths[i][end]), []).append(i)
-            waiting += [(branch, end, len(self.nodes)) for branch in branches.values()]
-            self.nodes.append(node)
-
-    def take(self, i: int) -> None:
-        """Set i belongs to a component now; searches pass it by."""
-        at = self.home[i]
-        self.nodes[at]["sets"].remove(i)
-        while at >= 0:
-            self.nodes[at]["free"] -= 1
-            at = self.nodes[at]["parent"]
-
-    def similar(self, i: int) -> list[int]:
+    def __init__(self, ngrams: np.ndarray, sizes: np.ndarray, percent: int) -> None:
+        """`ngrams` holds the numbered n-grams of all sets, set after set; `sizes` their lengths."""
+        self.percent, self.width = percent, int(ngrams.max()) + 1
+        self.ngrams, self.sizes = ngrams, sizes
+        self.bounds = np.append(0, np.cumsum(sizes))
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        family = self._families(owner)
+        self.members = np.argsort(family, kind="stable")
+        self.first = np.searchsorted(family[self.members], np.arange(family.max() + 2))
+        place = np.empty(len(sizes), np.int64)
+        place[self.members] = np.arange(len(sizes))
+        # A family's base: the n-grams of more than half of its sets.
+        held, counts = np.unique(family[owner] * self.width + ngrams, return_counts=True)
+        held = held[2 * counts > np.diff(self.first)[held // self.width]]
+        self.base = held % self.width
+        self.base_bounds = np.searchsorted(held // self.width, np.arange(len(self.first)))
+        order = np.argsort(self.base, kind="stable")
+        self.base_family = (held // self.width)[order]
+        self.base_start = np.searchsorted(self.base[order], np.arange(self.width + 1))
+        # Every set's differences from its base, to be looked up by family and n-gram.
+        starts, ends = self.base_bounds[family], self.base_bounds[family + 1]
+        expected = np.repeat(np.arange(len(sizes)), ends - starts) * self.width + self.base[_ranges(starts, ends)]
+        differences = np.setxor1d(owner * self.width + ngrams, expected, assume_unique=True)
+        sets = differences // self.width
+        keys = family[sets] * self.width + differences % self.width
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.places = keys[order], place[sets[order]]
+        self.place, self.family = place, family
+        away = np.bincount(place[sets], minlength=len(sizes))
+        self.farthest = np.maximum.reduceat(away, self.first[:-1])
+        self.room = (100 - percent) * sizes[self.members] - (100 + percent) * away
+        self.free = np.ones(len(sizes), bool)
+        self.left = np.diff(self.first)
+
+    def _families(self, owner: np.ndarray) -> np.ndarray:
+        """Each set's family: the sets that share half of their n-grams with its first one."""
+        order = np.argsort(self.ngrams, kind="stable")
+        holders, start = owner[order], np.searchsorted(self.ngrams[order], np.arange(self.width + 1))
+        family = np.full(len(self.sizes), -1)
+        count = 0
+        for i in range(len(family)):
+            if family[i] < 0:
+                path = self.ngrams[self.bounds[i] : self.bounds[i + 1]]
+                near, shared = np.unique(holders[_ranges(start[path], start[path + 1])], return_counts=True)
+                near = near[2 * shared >= np.maximum(self.sizes[near], len(path))]
+                family[near[family[near] < 0]] = count
+                count += 1
+        return family
+
+    def take(self, sets: np.ndarray) -> None:
+        """These sets belong to a component now; searches pass them by."""
+        self.free[sets] = False
+        self.room[self.place[sets]] = TAKEN
+        np.subtract.at(self.left, self.family[sets], 1)
+
+    def similar(self, i: int) -> np.ndarray:
         """The free sets that are similar to set i."""
-        path, percent = self.paths[i], self.percent
-        has = np.zeros(self.width, np.int32)
-        has[path] = 1
-        found, waiting = [], [(0, 0)]
-        while waiting:
-            at, shared = waiting.pop()
-            node = self.nodes[at]
-            if not node["free"]:
-                continue
-            steps = node["steps"]
-            shared += int(has[steps].sum())
-            ahead = len(path) - int(np.searchsorted(path, steps[-1], "right")) if len(steps) else len(path)
-            most = shared + min(ahead, node["longest"] - node["end"])
-            if most * (100 + percent) < percent * (len(path) + node["shortest"]):
-                continue
-            if shared * (100 + percent) >= percent * (len(path) + node["end"]):
-                found += node["sets"]
-            waiting += [(child, shared) for child in node["below"]]
-        return found
+        path, percent = self.ngrams[self.bounds[i] : self.bounds[i + 1]], self.percent
+        in_base = self.base_family[_ranges(self.base_start[path], self.base_start[path + 1])]
+        distance = len(path) + np.diff(self.base_bounds) - 2 * np.bincount(in_base, minlength=len(self.left))
+        near = (distance - self.farthest) * percent <= (100 - percent) * len(path)
+        found = [np.zeros(0, np.int64)]
+        for k in np.flatnonzero(near & (self.left > 0)).tolist():
+            start, end = self.first[k], self.first[k + 1]
+            own = np.setxor1d(path, self.base[self.base_bounds[k] : self.base_bounds[k + 1]], assume_unique=True) + k * self.width
+            places = self.places[_ranges(np.searchsorted(self.keys, own), np.searchsorted(self.keys, own, "right"))]
+            # Similar: (100 + percent) * differences <= (100 - percent) * both sizes. Differences that
+            # both sets have from the base are none between them.
+            room = self.room[start:end] + 2 * (100 + percent) * np.bincount(places - start, minlength=end - start)
+            close = np.flatnonzero(room >= (100 + percent) * len(own) - (100 - percent) * len(path))
+            found.append(self.members[start + close])
+        return np.concatenate(found)
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Links that connect the components of similar sets: one for each set but a component's first."""
-        free = [True] * len(self.paths)
-        for first in range(len(self.paths)):
-            if not free[first]:
+        for first in range(len(self.sizes)):
+            if not self.free[first]:
                 continue
-            free[first] = False
-            self.take(first)
+            self.take(np.array([first]))
             waiting = [first]
             while waiting:
-                for other in self.similar(waiting.pop()):
-                    free[other] = False
-                    self.take(other)
+                others = self.similar(waiting.pop())
+                self.take(others)
+                for other in others.tolist():
                     yield first, other
                     waiting.append(other)
 
 
 def similar_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Join sets of n-gram hashes; frequent n-grams lead the paths, so that near copies share them."""
-    values, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(values), np.int64)
-    rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-    edges = np.cumsum([len(s) for s in sets])[:-1]
-    return list(Trie([np.sort(path) for path in np.split(rank[index], edges)], percent).links())
+    """Join sets of distinct n-gram hashes: links that connect all similar ones."""
+    _, ngrams = np.unique(np.concatenate(sets), return_inverse=True)
+    return list(Families(ngrams, np.array([len(s) for s in sets]), percent).links())
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
