@@ -102,6 +102,12 @@ def test_large_family_of_near_copies_is_joined_quickly():
     assert smallest(found) == smallest(similar)
 
 
+def test_groups_of_many_small_sets_are_joined_in_blocks(docs, monkeypatch):
+    expected = sorted(ngram_join.similar_components(docs).collect())
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 2)
+    assert sorted(ngram_join.similar_components(docs).collect()) == expected
+
+
 def test_ngrams_are_spread_evenly():
     hashes = np.random.default_rng(4).integers(0, 2**64, 100_000, np.uint64)
     assert np.bincount(ngram_join._partition(hashes, 50), minlength=50).max() < 2 * len(hashes) / 50

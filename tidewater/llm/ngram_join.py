@@ -36,8 +36,8 @@ from tidewater.sources.tables import read_table
 # still has far more counted n-grams than its prefix needs.
 COUNTED = 3 * 2**61
 
-# A candidate group's n-grams are compared in blocks of about this many.
-BLOCK_NGRAMS = 1 << 20
+# A candidate group is compared in blocks of about so many n-grams and sets at most.
+BLOCK_NGRAMS, BLOCK_SETS = 1 << 20, 10_000
 
 # Less than any room for differences.
 TAKEN = -(2**62)
@@ -330,7 +330,8 @@ def similar_components(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFr
     candidates = connected_components(edges, "a", "b").select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
     classes = known.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     chosen = classes.join(candidates, "set_id")
-    blocks = chosen.groupBy("candidates").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.sum("size") / BLOCK_NGRAMS, F.count("*") / BLOCK_SETS)).cast("int")
+    blocks = chosen.groupBy("candidates").agg(blocks.alias("blocks"))
     chosen = chosen.join(blocks, "candidates").select("doc_id", "set_id", "candidates", "blocks")
     # A group of several blocks is joined block against block, every pair of blocks in its own task.
     sets = (
