@@ -13,7 +13,7 @@ from tidewater.operators import rolling
 from tidewater.operators import words as word_ops
 from tidewater.plans import sensor
 from tidewater.sources.tables import LINES_SCHEMA, MESSAGE_SCHEMA
-from tidewater.streaming import jobs, sinks, totals
+from tidewater.streaming import jobs, sinks, state, totals
 
 # Two made-up sensors with a tie, a late timestamp, a NaN and a bad line, as text lines.
 EDGE_LINES = [
@@ -338,3 +338,13 @@ def test_session_configure_sets_scale_settings(spark):
             if v is not None:
                 spark.conf.set(k, v)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_folds_hand_on_results_in_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state, "FOLD_ROWS", 2)
+    stage(spark, lines_rows(EDGE_LINES), LINES_SCHEMA, f"{scratch}/in", [5])
+    lines = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+    hotter = lambda last, row: row if row["temperature"] > last["temperature"] else last | {"seq": row["seq"]}
+    run(jobs.fold_readings(lines, hotter), f"{scratch}/out", f"{scratch}/checkpoint")
+    found = spark.read.parquet(f"{scratch}/out").where("id = 'a'").orderBy("seq").collect()
+    assert [(r["seq"], r["timestamp"], r["temperature"]) for r in found] == [(0, 10, 5.0), (1, 11, 9.0), (3, 11, 9.0), (5, 11, 9.0)]

@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+# Results of a fold that are held before they are handed on.
+FOLD_ROWS = 100_000
+
+
 def _arrays(chunks: Iterator[pd.DataFrame], cols: list[str], order: list[str]) -> dict[str, np.ndarray]:
     """The key's rows of this micro-batch as NumPy arrays, sorted by ``order``."""
     parts = list(chunks)
@@ -79,12 +83,6 @@ def _restore_nan(df: DataFrame, cols: list[str], doubles: list[str]) -> DataFram
     )
 
 
-def _py(v):
-    if isinstance(v, np.generic):
-        return v.item()
-    return v
-
-
 def fold_state(
     df: DataFrame,
     key: str,
@@ -106,16 +104,15 @@ def fold_state(
 
     def step(key_values, chunks, state):
         rows = _arrays(chunks, cols, order)
-        n = len(rows[cols[0]])
         acc = json.loads(state.get[0]) if state.exists else None
-        out = []
-        for i in range(n):
-            row = {c: _py(rows[c][i]) for c in cols}
-            acc = {k: row.get(k) for k in names} if acc is None else fn(acc, row)
-            out.append({k: acc.get(k) for k in names})
+        for start in range(0, len(rows[cols[0]]), FOLD_ROWS):
+            out = []
+            for values in zip(*(rows[c][start : start + FOLD_ROWS].tolist() for c in cols), strict=True):
+                row = dict(zip(cols, values, strict=True))
+                acc = {k: row.get(k) for k in names} if acc is None else fn(acc, row)
+                out.append([acc.get(k) for k in names])
+            yield _add_nan_flags(pd.DataFrame(out, columns=names), doubles)
         state.update((json.dumps(acc),))
-        frame = pd.DataFrame(out, columns=names)
-        yield _add_nan_flags(frame, doubles)
 
     result = df.groupBy(key).applyInPandasWithState(
         step, out_schema, "acc string", "append", GroupStateTimeout.NoTimeout
