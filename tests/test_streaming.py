@@ -348,3 +348,13 @@ def test_folds_hand_on_results_in_parts(spark, scratch, monkeypatch):
     run(jobs.fold_readings(lines, hotter), f"{scratch}/out", f"{scratch}/checkpoint")
     found = spark.read.parquet(f"{scratch}/out").where("id = 'a'").orderBy("seq").collect()
     assert [(r["seq"], r["timestamp"], r["temperature"]) for r in found] == [(0, 10, 5.0), (1, 11, 9.0), (3, 11, 9.0), (5, 11, 9.0)]
+
+
+def test_folders_are_written_without_sorting(spark, scratch):
+    stage(spark, lines_rows(EDGE_LINES), LINES_SCHEMA, f"{scratch}/in", [])
+    lines = spark.readStream.schema(LINES_SCHEMA).parquet(f"{scratch}/in/*")
+    spark.conf.unset(sinks.OPEN_WRITERS)
+    sinks.append_files(jobs.split_merge(lines), f"{scratch}/out", f"{scratch}/checkpoint", partition_by=["label"]).awaitTermination()
+    assert int(spark.conf.get(sinks.OPEN_WRITERS)) >= 4
+    batch = jobs.split_merge(spark.read.schema(LINES_SCHEMA).parquet(f"{scratch}/in/*"))
+    assert bag(spark.read.parquet(f"{scratch}/out").select(batch.columns)) == bag(batch)
