@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewater.operators import sketches
+from tidewater.operators import scan, sketches
 from tidewater.operators import words as word_ops
 from tidewater.plans import words as word_plans
 
@@ -97,3 +97,12 @@ def test_crowded_words_hold_every_common_word_whole(spark):
         assert {"a", None} <= kept
         assert sorted(found) == [row for row in rows if row[1] in kept]
     assert kept == {"a", None}
+
+
+def test_running_count_sorts_few_rows_at_a_time(spark, monkeypatch):
+    lines = spark.createDataFrame([(i, f"a b{i % 7} a") for i in range(60)], "seq long, value string")
+    expected = sorted(word_ops.running_word_count(word_ops.tokenize(lines)).collect())
+    monkeypatch.setattr(scan, "TASK_ROWS", 5)
+    counted = word_ops.running_word_count(word_ops.tokenize(lines))
+    assert counted.rdd.getNumPartitions() == 36
+    assert sorted(counted.collect()) == expected

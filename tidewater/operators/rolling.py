@@ -44,10 +44,12 @@ class Rolling:
         hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
         key_sizes: DataFrame | None = None,
         initial: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> DataFrame:
         """Rows of ``df`` with the running values, continuing from ``initial`` if given."""
         out = running(
-            df, self.keys, self.order, self.aggs, hot_key_rows, key_sizes=key_sizes, initial=initial, cut_within=self.cut_within
+            df, self.keys, self.order, self.aggs, hot_key_rows,
+            key_sizes=key_sizes, initial=initial, cut_within=self.cut_within, tasks=tasks,
         )
         return self.finish(out)
 
@@ -192,10 +194,11 @@ def running_count(
     name: str = "cnt",
     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     key_sizes: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``name``: rows of the key so far (matching ``condition`` if given)."""
     df, keys = resolve_keys(df, key)
-    return count_spec([*df.columns, name], keys, order, condition, name).apply(df, hot_key_rows, key_sizes)
+    return count_spec([*df.columns, name], keys, order, condition, name).apply(df, hot_key_rows, key_sizes, tasks=tasks)
 
 
 def running_level(

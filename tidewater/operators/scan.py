@@ -31,7 +31,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Rows one task scans for one key before the key is cut into buckets.
@@ -41,6 +41,8 @@ DEFAULT_HOT_KEY_ROWS = 4_000_000
 BROADCAST_CARRY_ROWS = 200_000
 # Hot keys are cut at least this many times finer than their row count alone requires.
 OVERSPLIT = 4
+# Rows that a task sorts for all its keys together, about.
+TASK_ROWS = 2_000_000
 
 _BUCKET = "__bucket"
 _LO = "__lo"
@@ -99,6 +101,7 @@ def running(
     key_sizes: DataFrame | None = None,
     initial: DataFrame | None = None,
     cut_within: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``df`` with one column per aggregate in ``aggs``, computed per key in ``order``.
 
@@ -114,6 +117,9 @@ def running(
     ``cut_within`` names an integral first order column whose values keep buckets of their own, such
     as a topic's partition: hot keys are then cut along the second order column, the offset.
 
+    ``tasks`` is the number of partitions that rows are sorted in (see :func:`tasks_for`); by default
+    Spark chooses it from the compressed size, which says little about repetitive rows.
+
     ``initial`` optionally holds each key's aggregate over rows that came before ``df`` (the
     key columns plus one column per aggregate name, as :func:`totals` returns); it is
     combined into every row of its key. Streams use it to continue from earlier batches.
@@ -129,7 +135,7 @@ def running(
     sizes_from = base if key_sizes is None else key_sizes
     hot = _hot_keys(sizes_from, keys, cut_col, hot_key_rows, cut_within) if hot_key_rows else []
     if not hot:
-        scanned = _window_scan(base, keys, order, aggs, inputs).select(*cols, *[a.name for a in aggs])
+        scanned = _window_scan(base, keys, order, aggs, inputs, tasks).select(*cols, *[a.name for a in aggs])
         return _with_initial(scanned, initial, keys, aggs, cols)
 
     spark = df.sparkSession
@@ -169,7 +175,7 @@ def running(
     if carry_rows <= broadcast_carry_rows:
         carry = F.broadcast(carry)
 
-    scanned = _window_scan(bucketed.drop(_LO, _WIDTH), [*keys, _BUCKET], order, aggs, inputs)
+    scanned = _window_scan(bucketed.drop(_LO, _WIDTH), [*keys, _BUCKET], order, aggs, inputs, tasks)
     joined = _null_safe_join(scanned, carry, [*keys, _BUCKET], "left")
     combined = joined.select(
         *cols,
@@ -189,6 +195,13 @@ def _with_initial(scanned: DataFrame, initial: DataFrame | None, keys: list[str]
     )
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """Partitions that hold about ``TASK_ROWS`` rows each; None if the rows fit into one."""
+    if rows <= TASK_ROWS:
+        return None
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+
+
 def totals(df: DataFrame, keys: list[str], aggs: list[RunningAgg]) -> DataFrame:
     """Each key's aggregate over all rows of ``df``: the keys, then one column per aggregate.
 
@@ -202,7 +215,9 @@ def merge_totals(parts: DataFrame, keys: list[str], aggs: list[RunningAgg]) -> D
     return parts.groupBy(*keys).agg(*[_agg(a.kind, F.col(a.name)).alias(a.name) for a in aggs])
 
 
-def _window_scan(df: DataFrame, partition: list[str], order: list[str], aggs: list[RunningAgg], inputs: dict[str, str]) -> DataFrame:
+def _window_scan(df: DataFrame, partition: list[str], order: list[str], aggs: list[RunningAgg], inputs: dict[str, str], tasks: int | None) -> DataFrame:
+    if tasks:
+        df = df.repartition(tasks, *partition)
     w = Window.partitionBy(*partition).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

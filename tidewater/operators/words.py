@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import java_split
-from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS
+from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS, tasks_for
 from tidewater.operators.rolling import running_count
 
 WORD_SEPARATOR = " "
@@ -44,7 +44,8 @@ def running_word_count(words: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_
     crowded = None if hot_key_rows is None else crowded_words(words.select("word", "seq"), hot_key_rows)
     if crowded is None:
         hot_key_rows = None
-    counted = running_count(words, "word", ["seq", "pos"], name="cnt", hot_key_rows=hot_key_rows, key_sizes=crowded)
+    tasks = tasks_for(words.sparkSession, words.count())
+    counted = running_count(words, "word", ["seq", "pos"], name="cnt", hot_key_rows=hot_key_rows, key_sizes=crowded, tasks=tasks)
     return counted.select("seq", "pos", "word", "cnt")
 
 

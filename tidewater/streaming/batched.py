@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.rolling import Rolling
-from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS
+from tidewater.operators.scan import DEFAULT_HOT_KEY_ROWS, tasks_for
 from tidewater.streaming import sinks
 from tidewater.streaming.totals import BUCKETS, Totals
 
@@ -50,9 +50,10 @@ def rolling_stream(
         try:
             spec = spec_for(rows)
             # No key of a small micro-batch can be hot, so its key sizes need no look.
-            may_be_hot = hot_key_rows is not None and rows.count() > hot_key_rows
+            count = rows.count()
+            may_be_hot = hot_key_rows is not None and count > hot_key_rows
             earlier = Totals(state_path, spec.keys, spec.merge, buckets).exchange(spec.state(rows), batch_id)
-            out = spec.apply(rows, hot_key_rows if may_be_hot else None, initial=earlier)
+            out = spec.apply(rows, hot_key_rows if may_be_hot else None, initial=earlier, tasks=tasks_for(batch.sparkSession, count))
             out.write.mode("overwrite").parquet(sinks.batch_folder(out_path, batch_id))
         finally:
             rows.unpersist()
