@@ -77,6 +77,8 @@ def test_ingest_writes_every_line_once_across_restart(spark, scratch):
     bad = sinks.read_batches(spark, quarantine)
     assert good.count() == 7 and bad.count() == 1
     assert bad.first()["reason"] == "too_few_fields"
+    rejected = [row for row in rows if row[0] == bad.first()["seq"]]
+    assert bad.select("seq", "source_file", "value").collect() == rejected
     assert good.select("seq").distinct().count() == 7
 
 

@@ -215,9 +215,10 @@ def ingest_sensor_lines(lines: DataFrame, readings_path: str, quarantine_path: s
     One read per micro-batch feeds both tables; every line lands in exactly one of them,
     once, across restarts.
     """
-    classified = parse.classify_lines(lines)
+    # Each micro-batch is cached for its two writes, with the texts of invalid lines only.
+    text = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("source_file", "value")}
     return sinks.write_batches(
-        classified,
+        parse.classify_lines(lines).withColumns(text),
         {
             readings_path: lambda b: b.where(F.col("reason").isNull()).select("seq", "id", "timestamp", "temperature"),
             quarantine_path: lambda b: b.where(F.col("reason").isNotNull()).select("seq", "source_file", "value", "reason"),
