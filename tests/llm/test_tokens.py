@@ -53,6 +53,24 @@ def test_long_and_short_words_merge_alike():
         assert known._merge_short(list(ids)) == known._merge_long(list(ids))
 
 
+def test_words_merged_together_equal_single_ones():
+    known, draw = bpe_transducer.vocabulary(FOLDER), random.Random(3)
+    words = ["".join(draw.choices("aeinrsté!", k=draw.randint(1, 30))) for _ in range(500)]
+    words += ["a", "the", "<|endoftext|>", "ab" * 300, "中"]
+    for chosen in (words, words[:1], ["<|endoftext|>"], []):
+        tokens, counts = known.merge_all(pa.array(chosen, pa.string()))
+        each = [known.merge(word) for word in chosen]
+        assert counts.tolist() == [len(own) for own in each]
+        assert tokens.tolist() == [token for own in each for token in own]
+
+
+def test_ascii_texts_have_the_same_words():
+    draw = random.Random(5)
+    for _ in range(2000):
+        text = "".join(draw.choices([*map(chr, range(128)), "'s", "'re", "'LL", "''"], k=20)).lower()
+        assert bpe_transducer.ASCII_PATTERN.findall(text) == bpe_transducer.WORD_PATTERN.findall(text)
+
+
 def test_transducer_knows_its_words_only():
     words = [b"tap", b"taps", b"top", b"tops", b"t", "é".encode()]
     table = bpe_transducer.Transducer(bpe_transducer.Transducer.compiled({word: (i, i) for i, word in enumerate(words)}))

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -36,9 +37,12 @@ from tidewater.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The same for lower-case ASCII texts, in which the standard library finds words faster.
+ASCII_PATTERN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 WORD_END = "</w>"
 NO_MERGE = 1 << 31
 LONG_WORD = 100  # bytes
+DECODED_AT_ONCE = 1 << 19  # tokens
 
 # A word is in the lexicon if it makes up this share of all words, so there are at most 1 / share.
 LEXICON_SHARE = 2e-6
@@ -68,8 +72,17 @@ class Vocabulary:
         self.last = [ids[letter + WORD_END] for letter in _byte_letters()]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(data["model"]["merges"])}
         self.merged = [ids[a + b] for a, b in data["model"]["merges"]]
+        # For many words at once: merged tokens, and pairs as numbers in ascending order with their ranks.
+        self.merged_tokens = np.array(self.merged, np.int64)
+        pairs = np.array([(a << 32 | b, rank) for (a, b), rank in self.ranks.items()], np.int64).reshape(-1, 2)
+        self.pairs, self.pair_ranks = pairs[np.argsort(pairs[:, 0])].T.copy()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.library = Tokenizer.from_file(path)
+        self.path = path
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The library's own tokenizer, loaded for the first text that needs it."""
+        return Tokenizer.from_file(self.path)
 
     def words(self, text: str) -> list[str]:
         """The words of a text in the form in which they are merged; special tokens stay as they are."""
@@ -79,7 +92,9 @@ class Vocabulary:
         return self._words(text)
 
     def _words(self, text: str) -> list[str]:
-        if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text)):
+        if text.isascii():
+            return ASCII_PATTERN.findall(text.lower())
+        if any(unicodedata.category(c) == "Cn" for c in set(text)):
             # Versions of Unicode differ in characters that Python doesn't know, so the library judges them.
             text = self.library.normalizer.normalize_str(text)
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
@@ -126,18 +141,56 @@ class Vocabulary:
                     heappush(waiting, (self.ranks[pair], left, pair))
         return [i for i in ids if i >= 0]
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        found = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[found] == pairs, self.pair_ranks[found], NO_MERGE)
+
+    def merge_all(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of many words, one word after the other, and how many each word has.
+
+        As :meth:`merge`, but all words make their next merge together. Very long words and special
+        tokens are merged one by one.
+        """
+        data, offsets = text_bytes(words)
+        sizes = np.diff(offsets)
+        tokens, alive = np.array(self.inner)[data], np.ones(len(data), bool)
+        tokens[offsets[1:] - 1] = np.array(self.last)[data[offsets[1:] - 1]]
+        alone = (sizes > LONG_WORD) | pc.is_in(words, pa.array(self.special, pa.string())).to_numpy(zero_copy_only=False)
+        for i in np.flatnonzero(alone).tolist():
+            own = self.merge(words[i].as_py())
+            tokens[offsets[i] : offsets[i] + len(own)] = own
+            alive[offsets[i] + len(own) : offsets[i + 1]] = False
+
+        # Tokens of the words that may have merges left: their places, ids, and ranks with the next one.
+        left = sizes[~alone]
+        places = _ranges(offsets[:-1][~alone], left)
+        ids = tokens[places]
+        ranks = np.append(self._ranks(ids[:-1], ids[1:]), NO_MERGE)[: len(ids)]
+        ranks[np.cumsum(left) - 1] = NO_MERGE
+        while len(left):
+            ends = np.cumsum(left)
+            best = np.minimum.reduceat(ranks * len(ranks) + np.arange(len(ranks)), ends - left)
+            rank, at = np.divmod(best, len(ranks))
+            fits = rank < NO_MERGE
+            rank, at, first, last = rank[fits], at[fits], (ends - left)[fits], ends[fits] - 1
+            ids[at] = tokens[places[at]] = self.merged_tokens[rank]
+            alive[places[at + 1]] = False
+            ranks[at] = NO_MERGE
+            before, after = at[at > first], at[at + 1 < last]
+            ranks[before - 1] = self._ranks(ids[before - 1], ids[before])
+            ranks[after] = self._ranks(ids[after], ids[after + 2])
+            stay = np.repeat(fits, left)
+            stay[at + 1] = False
+            places, ids, ranks, left = places[stay], ids[stay], ranks[stay], left[fits] - 1
+        return tokens[alive], np.diff(np.append(0, np.cumsum(alive))[offsets])
+
 
 @lru_cache(maxsize=2)
 def vocabulary(folder: str) -> Vocabulary:
     return Vocabulary(os.path.join(folder, VOCABULARY))
 
 
-@lru_cache(maxsize=1 << 16)
-def merged(word: str, folder: str) -> tuple[int, ...]:
-    """The token ids of a word; a Python worker remembers recent ones."""
-    return tuple(vocabulary(folder).merge(word))
-
-
 class Transducer:
     """A minimal acyclic automaton from words to token ids, laid out as one array of 32-bit integers."""
 
@@ -238,12 +291,12 @@ def _encode(batches: Iterator[pa.RecordBatch], folder: str, lexicon: str) -> Ite
             words, counts = _words(part.column("text"), folder)
             places = known.find(words.dictionary)
             seen = places >= 0
-            new = [merged(word, folder) for word in words.dictionary.filter(pa.array(~seen)).to_pylist()]
+            new, new_lengths = vocabulary(folder).merge_all(words.dictionary.filter(pa.array(~seen)))
             # The ids of unseen words follow those of the lexicon.
-            ids = np.concatenate([known.ids, np.fromiter(chain.from_iterable(new), np.int32)])
+            ids = np.concatenate([known.ids, new.astype(np.int32)])
             lengths, starts = np.zeros(len(places), np.int64), np.zeros(len(places), np.int64)
             starts[seen], lengths[seen] = known.starts[places[seen]], np.diff(known.starts)[places[seen]]
-            lengths[~seen] = [len(own) for own in new]
+            lengths[~seen] = new_lengths
             starts[~seen] = len(known.ids) + np.cumsum(lengths[~seen]) - lengths[~seen]
             index = words.indices.to_numpy()
             tokens = ids[_ranges(starts[index], lengths[index])]
@@ -255,9 +308,10 @@ def _encode(batches: Iterator[pa.RecordBatch], folder: str, lexicon: str) -> Ite
 def _decode(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     tokens = vocabulary(folder).tokens
     for batch in batches:
-        ids = batch.column("ids")
-        lists = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
-        yield batch.append_column("decoded", pc.binary_join(lists, " "))
+        for part in slices(batch, "ids", DECODED_AT_ONCE):
+            ids = part.column("ids")
+            lists = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens.take(ids.flatten()))
+            yield part.append_column("decoded", pc.binary_join(lists, " "))
 
 
 def frequent_words(docs: DataFrame, tokenizer_dir: str, share: float = LEXICON_SHARE) -> DataFrame:
@@ -275,7 +329,8 @@ def compile_lexicon(docs: DataFrame, tokenizer_dir: str, share: float = LEXICON_
     """
     spark = docs.sparkSession
     words = [row["word"] for row in frequent_words(docs, tokenizer_dir, share).collect()]
-    data = Transducer.compiled({word.encode(): merged(word, tokenizer_dir) for word in words})
+    known = vocabulary(tokenizer_dir)
+    data = Transducer.compiled({word.encode(): tuple(known.merge(word)) for word in words})
     name = f"lexicon-{uuid.uuid4().hex}"
     path = f"{checkpoint_root(spark)}/tidewater/{name}"
     store, target = fs.FileSystem.from_uri(path)
